@@ -1,0 +1,319 @@
+"""Plain-SQL statements of what the planning queries return.
+
+Each constant is a standalone query over the raw extract tables, registered as
+views under their own names (``dispo_export``, ``group_master``, ...). They are
+written in a portable SQL dialect (run with DuckDB in the tests) as a second,
+independent statement of each query's result: the Spark plans are optimised
+differently (pre-aggregation, multiplicities instead of fan-out copies), and the
+tests compare both on the same data.
+
+The planning week is derived the same way as in the queries: the first week of
+the disposition export.
+"""
+
+from __future__ import annotations
+
+# ---- shared fragments ----------------------------------------------------
+
+_MONDAY_OF_LABEL = (
+    "CAST(date_trunc('week', make_date(CAST(regexp_extract({c}, 'W(\\d+)\\.(\\d{{4}})', 2) AS INTEGER), 1, 4)) AS DATE)"
+    " + 7 * (CAST(regexp_extract({c}, 'W(\\d+)\\.(\\d{{4}})', 1) AS INTEGER) - 1)"
+)
+
+_CALENDAR = f"""
+weeks AS (
+  SELECT DISTINCT {_MONDAY_OF_LABEL.format(c='week_label')} AS week_start
+  FROM dispo_export WHERE regexp_matches(week_label, 'W\\d+\\.\\d{{4}}')
+),
+cal AS (SELECT min(week_start) AS as_of, max(week_start) AS horizon_end FROM weeks)"""
+
+_CLEAN_DISPO = f"""
+dcells AS (
+  SELECT DISTINCT ON (src_file, src_row, col_idx)
+         src_file, src_row, col_idx, codenumber, figure, week_label, qty_text
+  FROM dispo_export
+),
+drows AS (
+  SELECT src_file, src_row FROM dcells GROUP BY src_file, src_row
+  HAVING count(codenumber) + count(figure) + count(qty_text) > 0
+),
+clean_dispo AS (
+  SELECT c.src_file, c.src_row,
+         replace(c.codenumber, '''', '') AS codenumber,
+         replace(c.figure, '''', '') AS measure,
+         {_MONDAY_OF_LABEL.format(c='c.week_label')} AS week_start,
+         CASE WHEN c.qty_text IS NULL OR trim(replace(c.qty_text, '''', '')) = '' THEN CAST(0 AS BIGINT)
+              ELSE CAST(trunc(CAST(trim(replace(c.qty_text, '''', '')) AS DECIMAL(38, 10))) AS BIGINT)
+         END AS qty
+  FROM dcells c JOIN drows r ON c.src_file = r.src_file AND c.src_row = r.src_row
+)"""
+
+_MAPPING = """
+mapping AS (
+  SELECT DISTINCT group_code, component, codenumber, group_description, group_status FROM group_master
+),
+dwg AS (
+  SELECT c.src_file, c.src_row, c.codenumber, m.group_code, m.group_description,
+         c.measure, c.week_start, c.qty
+  FROM clean_dispo c LEFT JOIN mapping m ON c.codenumber = m.codenumber
+),
+group_rows AS (
+  SELECT DISTINCT group_code, group_description FROM group_master WHERE group_code IS NOT NULL
+)"""
+
+_LINES = """
+pcells AS (
+  SELECT DISTINCT ON (src_file, src_row, col_idx) *
+  FROM supply_plan
+  WHERE factory = 'CZ' AND week_header >= (SELECT as_of FROM cal)
+    AND qty IS NOT NULL AND qty <> 0
+),
+comp_groups AS (
+  SELECT DISTINCT component, group_code FROM group_master WHERE component IS NOT NULL
+),
+tag_kinds AS (
+  SELECT 'confirmed' AS kind, ': C' AS frag UNION ALL SELECT 'requested', ':B'
+),
+lines AS (
+  SELECT k.kind, g.group_code, p.component, p.supplier, p.week_header AS etd_week, p.qty,
+         CAST(NULL AS VARCHAR) AS status, CAST(NULL AS VARCHAR) AS shipment_id,
+         CAST(NULL AS VARCHAR) AS comment, CAST(NULL AS DATE) AS eta_week,
+         CAST(NULL AS BOOLEAN) AS in_sap, p.src_file, p.src_row
+  FROM pcells p
+  JOIN tag_kinds k ON contains(p.date_tag, k.frag)
+  JOIN comp_groups g ON g.component = p.component
+)"""
+
+
+def _flows(dedupe: bool) -> str:
+    if dedupe:
+        src = """
+cn_groups AS (
+  SELECT DISTINCT codenumber, group_code, group_description FROM group_master
+  WHERE codenumber IS NOT NULL AND group_code IS NOT NULL
+),
+dfacts AS (
+  SELECT g.group_code, g.group_description, c.measure, c.week_start, c.qty
+  FROM clean_dispo c JOIN cn_groups g ON c.codenumber = g.codenumber
+),"""
+        keys = "group_code, group_description"
+        join_stock = "USING (group_code, group_description)"
+        join_d = "USING (group_code, group_description, week_start)"
+    else:
+        src = """
+dfacts AS (
+  SELECT group_code, measure, week_start, qty FROM dwg WHERE group_code IS NOT NULL
+),"""
+        keys = "group_code"
+        join_stock = "USING (group_code)"
+        join_d = "USING (group_code, week_start)"
+    return f"""{src}
+stock AS (
+  SELECT {keys}, sum(qty) AS stock FROM dfacts
+  WHERE measure = 'Stock' AND week_start = (SELECT as_of FROM cal) GROUP BY {keys}
+),
+dflows AS (
+  SELECT {keys}, week_start,
+         sum(CASE WHEN measure = 'NetForecast' THEN qty END) AS forecast,
+         sum(CASE WHEN measure = 'CustOrders CDD' THEN qty END) AS orders_cdd,
+         sum(CASE WHEN measure = 'CustOrders RDD' THEN qty END) AS orders_rdd
+  FROM dfacts GROUP BY {keys}, week_start
+),
+sflows AS (
+  SELECT group_code, etd_week AS week_start,
+         sum(CASE WHEN kind = 'confirmed' THEN qty END) AS confirmed,
+         sum(CASE WHEN kind = 'requested' THEN qty END) AS requested
+  FROM lines WHERE group_code IS NOT NULL GROUP BY group_code, etd_week
+),
+grid AS (SELECT g.group_code, g.group_description, w.week_start FROM group_rows g, weeks w),
+flows AS (
+  SELECT group_code, group_description, week_start,
+         CAST(coalesce(s.stock, 0) AS BIGINT) AS stock,
+         CAST(coalesce(d.forecast, 0) AS BIGINT) AS forecast,
+         CAST(coalesce(d.orders_cdd, 0) AS BIGINT) AS orders_cdd,
+         CAST(coalesce(d.orders_rdd, 0) AS BIGINT) AS orders_rdd,
+         CAST(coalesce(f.confirmed, 0) AS DOUBLE) AS confirmed,
+         CAST(coalesce(f.requested, 0) AS DOUBLE) AS requested
+  FROM grid
+  LEFT JOIN stock s {join_stock}
+  LEFT JOIN dflows d {join_d}
+  LEFT JOIN sflows f USING (group_code, week_start)
+)"""
+
+
+_BALANCES = """
+scen AS (
+  SELECT * FROM (VALUES ('Forecast_confirmed'), ('Forecast_requested'), ('Healthy_stock_forecast'),
+                        ('Orders_CDD_confirmed'), ('Orders_RDD_confirmed')) t(scenario)
+),
+net AS (
+  SELECT f.group_code, f.group_description, f.week_start, f.stock, s.scenario,
+         CASE s.scenario
+           WHEN 'Forecast_confirmed' THEN f.confirmed - f.forecast - f.orders_rdd
+           WHEN 'Forecast_requested' THEN f.requested - f.forecast - f.orders_rdd
+           WHEN 'Orders_CDD_confirmed' THEN f.confirmed - f.orders_cdd
+           WHEN 'Orders_RDD_confirmed' THEN f.confirmed - f.orders_rdd
+         END AS net
+  FROM flows f, scen s
+),
+bal AS (
+  SELECT group_code, group_description, scenario, week_start,
+         CASE WHEN scenario <> 'Healthy_stock_forecast' THEN
+           CAST(stock + sum(net) OVER (PARTITION BY group_code, group_description, scenario
+                                       ORDER BY week_start
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE)
+         END AS balance
+  FROM net
+),
+balances AS (
+  SELECT group_code, group_description, scenario, week_start,
+         'W' || CAST(weekofyear(week_start) AS VARCHAR) || '.' || CAST(year(week_start) AS VARCHAR) AS week_label,
+         balance,
+         balance < 0 AS is_negative,
+         coalesce(min(CASE WHEN week_start < (SELECT as_of FROM cal) + 7 * 19 THEN balance END)
+                  OVER (PARTITION BY group_code, group_description, scenario) < 0, false) AS negative_balance,
+         CAST(NULL AS VARCHAR) AS comments
+  FROM bal
+)"""
+
+
+def _with(*parts: str) -> str:
+    return "WITH " + ",".join(p.strip("\n") for p in parts)
+
+
+# ---- disposition ---------------------------------------------------------
+
+CLEAN_DISPOSITION_SQL = _with(_CLEAN_DISPO) + """
+SELECT src_file, src_row, codenumber, measure, week_start, qty FROM clean_dispo"""
+
+DISPOSITION_WITH_GROUPS_SQL = _with(_CLEAN_DISPO, _MAPPING) + """
+SELECT src_file, src_row, codenumber, group_code, group_description, measure, week_start, qty
+FROM dwg"""
+
+PLANNED_RECEIPTS_SQL = _with(_CLEAN_DISPO, _MAPPING) + """
+SELECT codenumber, group_code, group_description, week_start AS eta_week, qty
+FROM dwg WHERE measure = 'Supply LP' AND qty <> 0"""
+
+OPENING_STOCK_BY_GROUP_SQL = _with(_CALENDAR, _CLEAN_DISPO, _MAPPING) + """
+SELECT g.group_code, g.group_description, CAST(coalesce(s.stock, 0) AS BIGINT) AS stock
+FROM group_rows g LEFT JOIN (
+  SELECT group_code, sum(qty) AS stock FROM dwg
+  WHERE measure = 'Stock' AND week_start = (SELECT as_of FROM cal) GROUP BY group_code
+) s USING (group_code)"""
+
+SCENARIO_GRID_SQL = _with(_CALENDAR) + """
+SELECT g.group_code, g.group_description, s.scenario, w.week_start
+FROM (SELECT DISTINCT group_code, group_description FROM group_master WHERE group_code IS NOT NULL) g,
+     (VALUES ('Forecast_confirmed'), ('Forecast_requested'), ('Healthy_stock_forecast'),
+             ('Orders_CDD_confirmed'), ('Orders_RDD_confirmed')) s(scenario),
+     weeks w"""
+
+# ---- supply schedule -----------------------------------------------------
+
+BUILD_SUPPLY_SCHEDULE_SQL = _with(_CALENDAR, _LINES) + """
+SELECT * FROM lines"""
+
+UNCOUNTED_SUPPLY_SQL = _with(_CALENDAR, _LINES) + """
+SELECT kind, group_code, component, supplier, etd_week, qty, src_file, src_row, 'after_horizon' AS reason
+FROM lines WHERE etd_week > (SELECT horizon_end FROM cal)
+UNION ALL
+SELECT kind, group_code, component, supplier, etd_week, qty, src_file, src_row, 'no_group'
+FROM lines WHERE group_code IS NULL"""
+
+_LOOKUP = """
+placed AS (
+  SELECT group_code, component, codenumber, group_description, group_status, min(src_row) AS first_row
+  FROM group_master GROUP BY ALL
+),
+lookup AS (
+  SELECT component, arg_max_null(codenumber, first_row) AS codenumber
+  FROM placed WHERE component IS NOT NULL GROUP BY component
+),
+labelled AS (
+  SELECT l.kind, l.group_code, l.component, l.supplier, l.etd_week,
+         'W' || CAST(weekofyear(l.etd_week) AS VARCHAR) || '.' || CAST(year(l.etd_week) AS VARCHAR) AS week_label,
+         k.codenumber, l.qty, l.src_file, l.src_row
+  FROM lines l LEFT JOIN lookup k ON l.component = k.component
+)"""
+
+LABEL_SUPPLY_SCHEDULE_SQL = _with(_CALENDAR, _LINES, _LOOKUP) + """
+SELECT * FROM labelled"""
+
+LEGACY_WEEK_LABEL_MISMATCH_SQL = _with(_CALENDAR, _LINES, _LOOKUP) + """
+SELECT kind, etd_week, week_label,
+       'W' || CAST(weekofyear(etd_week) AS VARCHAR) || '.' || CAST(isoyear(etd_week) AS VARCHAR) AS iso_label,
+       count(*) AS n_lines, sum(qty) AS qty
+FROM labelled
+GROUP BY kind, etd_week, week_label
+HAVING week_label <> iso_label"""
+
+COMPONENT_CODENUMBER_LOOKUP_SQL = """
+WITH placed AS (
+  SELECT group_code, component, codenumber, group_description, group_status, min(src_row) AS first_row
+  FROM group_master GROUP BY ALL
+)
+SELECT component, arg_max_null(codenumber, first_row) AS codenumber,
+       count(DISTINCT codenumber) AS n_codenumbers
+FROM placed WHERE component IS NOT NULL GROUP BY component"""
+
+SUPPLY_PLAN_REJECTS_SQL = _with(_CALENDAR) + """
+, rows_ AS (
+  SELECT src_file, src_row,
+         any_value(component) AS component, any_value(factory) AS factory,
+         any_value(date_tag) AS date_tag, any_value(supplier) AS supplier,
+         bool_or(week_header >= (SELECT as_of FROM cal) AND qty IS NOT NULL AND qty <> 0) AS has_qty
+  FROM supply_plan GROUP BY src_file, src_row
+),
+judged AS (
+  SELECT r.*,
+    CASE
+      WHEN r.factory IS NULL OR r.factory <> 'CZ' THEN 'factory'
+      WHEN r.date_tag IS NULL OR NOT (contains(r.date_tag, ': C') OR contains(r.date_tag, ':B')) THEN 'tag'
+      WHEN NOT EXISTS (SELECT 1 FROM group_master g WHERE g.component = r.component) THEN 'no_group'
+      WHEN NOT coalesce(r.has_qty, false) THEN 'no_quantity'
+    END AS reason
+  FROM rows_ r
+)
+SELECT src_file, src_row, component, factory, date_tag, supplier, reason
+FROM judged WHERE reason IS NOT NULL"""
+
+# ---- balances ------------------------------------------------------------
+
+WEEKLY_FLOWS_SQL = _with(_CALENDAR, _CLEAN_DISPO, _MAPPING, _LINES, _flows(False)) + """
+SELECT * FROM flows"""
+
+PROJECTED_BALANCES_SQL = _with(_CALENDAR, _CLEAN_DISPO, _MAPPING, _LINES, _flows(False),
+                               _BALANCES) + """
+SELECT * FROM balances"""
+
+PROJECTED_BALANCES_DEDUPE_SQL = _with(_CALENDAR, _CLEAN_DISPO, _MAPPING, _LINES, _flows(True),
+                                      _BALANCES) + """
+SELECT * FROM balances"""
+
+_FLAGS = """
+flags AS (
+  SELECT group_code, group_description, scenario,
+         bool_or(negative_balance) AS negative_balance,
+         min(CASE WHEN week_start < (SELECT as_of FROM cal) + 7 * 19 THEN balance END) AS min_balance_19,
+         min(CASE WHEN balance < 0 THEN week_start END) AS first_short_week,
+         max(CASE WHEN week_start = (SELECT horizon_end FROM cal) THEN balance END) AS closing_balance
+  FROM balances GROUP BY group_code, group_description, scenario
+)"""
+
+SHORTAGE_FLAGS_SQL = _with(_CALENDAR, _CLEAN_DISPO, _MAPPING, _LINES, _flows(False), _BALANCES,
+                           _FLAGS) + """
+SELECT * FROM flags"""
+
+SHORTAGE_FLAGS_AS_SAVED_SQL = _with(_CALENDAR, _CLEAN_DISPO, _MAPPING, _LINES, _flows(False),
+                                    _BALANCES) + """
+SELECT group_code, group_description, scenario,
+       coalesce(min(CASE WHEN week_start < (SELECT as_of FROM cal) + 14 THEN balance END) < 0, false)
+         AS negative_balance
+FROM balances GROUP BY group_code, group_description, scenario"""
+
+SHORT_GROUP_COMPONENTS_SQL = _with(_CALENDAR, _CLEAN_DISPO, _MAPPING, _LINES, _flows(False),
+                                   _BALANCES, _FLAGS) + """
+SELECT f.group_code, f.group_description, p.component, p.codenumber, f.first_short_week, f.min_balance_19
+FROM flags f
+JOIN (SELECT DISTINCT group_code, component, codenumber FROM group_master) p ON p.group_code = f.group_code
+WHERE f.scenario = 'Forecast_confirmed' AND f.negative_balance"""
