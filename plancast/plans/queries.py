@@ -11,15 +11,23 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from plancast.functions.calendar import add_months
+from plancast.operators import attach, audit, cleaning, demand, edits, overview, purchasing, reshape
 from plancast.operators import balances as bal
-from plancast.operators import cleaning
+from plancast.operators import master as master_ops
 from plancast.operators import supply as sup
 from plancast.plans.context import planning_context
 from plancast.sources.tables import (
+    ATTACH_EXPORT,
     DISPO_EXPORT,
     GROUP_MASTER,
+    OPTION_FORECAST,
+    PO_REQUESTS,
+    SCHEDULE_EDITS,
     SUPPLY_PLAN,
+    VENDOR_CODES,
     read_extract,
 )
 
@@ -129,3 +137,225 @@ def short_group_components(spark: SparkSession, data_dir: str, as_of: AsOf = Non
     """Components and code numbers of groups short under confirmed supply."""
     return bal.short_group_components(shortage_flags(spark, data_dir, as_of),
                                       read_extract(spark, data_dir, GROUP_MASTER))
+
+
+# ---- allocation, demand rates, overview ---------------------------------
+
+def allocation_demand(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Weekly gross demand per component beside its opening stock rows."""
+    ctx = planning_context(spark, data_dir, as_of)
+    return demand.allocation_demand(clean_disposition(spark, data_dir),
+                                    read_extract(spark, data_dir, GROUP_MASTER), ctx.as_of)
+
+
+def clean_option_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bracketed period cells of the option forecast, numbered in sheet order."""
+    return cleaning.clean_option_forecast(read_extract(spark, data_dir, OPTION_FORECAST))
+
+
+def demand_rate_by_option(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rounded five-month demand average per option forecast row, with the option's groups."""
+    return demand.demand_rate_by_option(clean_option_forecast(spark, data_dir),
+                                        read_extract(spark, data_dir, GROUP_MASTER))
+
+
+def demand_rate_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of the rounded five-month option averages per group."""
+    return demand.demand_rate_by_group(demand_rate_by_option(spark, data_dir))
+
+
+def demand_rate_by_group_measure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of the rounded five-month option averages per group and forecast measure."""
+    return demand.demand_rate_by_group_measure(demand_rate_by_option(spark, data_dir))
+
+
+def unmapped_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast options that no master row assigns to a group."""
+    return demand.unmapped_options(read_extract(spark, data_dir, OPTION_FORECAST),
+                                   read_extract(spark, data_dir, GROUP_MASTER))
+
+
+def days_of_supply(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Opening stock per group as days of supply at the group's demand rate."""
+    return demand.days_of_supply(opening_stock_by_group(spark, data_dir, as_of),
+                                 demand_rate_by_group(spark, data_dir))
+
+
+def bom_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage per group, SOI and code number as a long bill-of-materials matrix."""
+    return master_ops.bom_matrix(read_extract(spark, data_dir, GROUP_MASTER))
+
+
+def bom_pivot_one_group(spark: SparkSession, data_dir: str,
+                        group_code: str | None = None) -> DataFrame:
+    """One group's BOM as SOI rows and (component status, code number) columns.
+
+    Without ``group_code`` the group with the largest bill of materials is shown.
+    """
+    master = read_extract(spark, data_dir, GROUP_MASTER)
+    if group_code is None:
+        group_code = overview.largest_bom_group(master)
+    return overview.bom_pivot_one_group(master, group_code)
+
+
+def group_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of the master with description and status."""
+    return master_ops.group_index(read_extract(spark, data_dir, GROUP_MASTER))
+
+
+def master_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code numbers whose master rows multiply disposition figures in joins."""
+    return master_ops.master_fanout(read_extract(spark, data_dir, GROUP_MASTER))
+
+
+def component_codenumber_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The code number each component resolves to (later listing wins)."""
+    return master_ops.component_codenumber_lookup(read_extract(spark, data_dir, GROUP_MASTER))
+
+
+def overview_disposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-measure disposition rows per group, code numbers without a group kept."""
+    return overview.overview_disposition(clean_disposition(spark, data_dir),
+                                         read_extract(spark, data_dir, GROUP_MASTER))
+
+
+def group_confirmed_supply(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Confirmed schedule lines per group with the code numbers of their component."""
+    return overview.group_confirmed_supply(build_supply_schedule(spark, data_dir, as_of),
+                                           read_extract(spark, data_dir, GROUP_MASTER))
+
+
+def group_overview(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per group the size of its overview sections (BOM, disposition, confirmed supply)."""
+    return overview.group_overview(read_extract(spark, data_dir, GROUP_MASTER),
+                                   overview_disposition(spark, data_dir),
+                                   group_confirmed_supply(spark, data_dir, as_of))
+
+
+def disposition_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned disposition restored to one column per week."""
+    ctx = planning_context(spark, data_dir)
+    return reshape.disposition_pivot(clean_disposition(spark, data_dir), list(ctx.weeks))
+
+
+def unmapped_disposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Disposition code numbers that no master row maps to a group."""
+    return audit.unmapped_disposition(clean_disposition(spark, data_dir),
+                                      read_extract(spark, data_dir, GROUP_MASTER))
+
+
+def dispo_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landings of the disposition export per file: cells, repeats and late deliveries."""
+    return audit.dispo_load_audit(read_extract(spark, data_dir, DISPO_EXPORT))
+
+
+# ---- attach rates ----------------------------------------------------------
+
+def clean_attach_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zero-filled monthly attach rates per sheet row, excluded systems dropped."""
+    return cleaning.clean_attach_rates(read_extract(spark, data_dir, ATTACH_EXPORT))
+
+
+def attach_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month headers of the attach-rate export decoded to fiscal labels and months."""
+    return cleaning.month_labels(read_extract(spark, data_dir, ATTACH_EXPORT))
+
+
+def forecast_check(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Planned attach rate of the current month beside its 3- and 6-month history."""
+    ctx = planning_context(spark, data_dir, as_of)
+    return attach.forecast_check(clean_attach_rates(spark, data_dir), ctx.current_month)
+
+
+def system_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised systems of the attach-rate export with their status."""
+    return attach.system_index(clean_attach_rates(spark, data_dir))
+
+
+def system_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """System names that the 31-character sheet key merges."""
+    return attach.system_name_collisions(clean_attach_rates(spark, data_dir))
+
+
+def excluded_cs_systems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Systems the attach-rate cleaning drops for holding ' CS'."""
+    return attach.excluded_systems(read_extract(spark, data_dir, ATTACH_EXPORT))
+
+
+def rolling_attach_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing 3- and 6-month attach-rate statistics for every month with six months of history."""
+    months = attach_months(spark, data_dir).agg(F.min("month_start").alias("lo"),
+                                                F.max("month_start").alias("hi")).first()
+    if months is None or months.lo is None:
+        raise ValueError("the attach-rate export names no month")
+    first = add_months(months.lo, attach.LONG_WINDOW)
+    return attach.rolling_attach_stats(clean_attach_rates(spark, data_dir), first, months.hi)
+
+
+def attach_rate_median_approx(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Approximate six-month median attach rate per normalised system and SOI."""
+    ctx = planning_context(spark, data_dir, as_of)
+    return attach.attach_rate_median_approx(clean_attach_rates(spark, data_dir), ctx.current_month)
+
+
+# ---- schedule edits --------------------------------------------------------
+
+def apply_schedule_edits(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Supply schedule lines with the tracking values of their latest edit."""
+    return edits.apply_schedule_edits(build_supply_schedule(spark, data_dir, as_of),
+                                      read_extract(spark, data_dir, SCHEDULE_EDITS))
+
+
+def check_tracking_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracking values on the confirmed schedule outside the dropdown lists."""
+    return edits.check_tracking_values(read_extract(spark, data_dir, SCHEDULE_EDITS))
+
+
+def late_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edits that landed after a newer edit of the same line had landed."""
+    return edits.late_edits(read_extract(spark, data_dir, SCHEDULE_EDITS))
+
+
+def confirmed_supply_by_status(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Confirmed supply per group and tracking status after the buyers' edits."""
+    return edits.confirmed_supply_by_status(apply_schedule_edits(spark, data_dir, as_of))
+
+
+def confirmed_receipts_by_eta(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Confirmed supply per group and edited arrival week."""
+    return edits.confirmed_receipts_by_eta(apply_schedule_edits(spark, data_dir, as_of))
+
+
+def schedule_edits_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current tracking state of every edited schedule line (nulls in the key compare equal)."""
+    latest = edits.latest_edits(read_extract(spark, data_dir, SCHEDULE_EDITS), null_safe=True)
+    return latest.select(*edits.LINE_KEY, "status", "shipment_id", "comment", "eta_week",
+                         "in_sap", "edited_by", "edited_at", "edit_id", "n_edits")
+
+
+# ---- purchase orders -------------------------------------------------------
+
+# Order constants of the purchasing site the order export is set up for.
+DEFAULT_ORDER_CONSTANTS = purchasing.OrderConstants(
+    ccn="C1", mas_loc="M1", request_div="R1", pur_loc="P1", delivery="D1", inspection="I1")
+
+
+def vendor_code_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vendor name to the vendor number the order export uses."""
+    return purchasing.vendor_code_lookup(read_extract(spark, data_dir, VENDOR_CODES))
+
+
+def po_vendor_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase-order vendors without a vendor number."""
+    return purchasing.po_vendor_check(read_extract(spark, data_dir, PO_REQUESTS),
+                                      read_extract(spark, data_dir, VENDOR_CODES))
+
+
+def purchase_orders(spark: SparkSession, data_dir: str, as_of: AsOf = None,
+                    constants: purchasing.OrderConstants = DEFAULT_ORDER_CONSTANTS) -> DataFrame:
+    """15-field order lines with vendor numbers; fails when a vendor has no code."""
+    ctx = planning_context(spark, data_dir, as_of)
+    lines = read_extract(spark, data_dir, PO_REQUESTS)
+    codes = read_extract(spark, data_dir, VENDOR_CODES)
+    purchasing.require_vendor_codes(lines, codes)
+    return purchasing.purchase_orders(lines, codes, constants, ctx.as_of)

@@ -317,3 +317,330 @@ SELECT f.group_code, f.group_description, p.component, p.codenumber, f.first_sho
 FROM flags f
 JOIN (SELECT DISTINCT group_code, component, codenumber FROM group_master) p ON p.group_code = f.group_code
 WHERE f.scenario = 'Forecast_confirmed' AND f.negative_balance"""
+
+# ---- allocation, overview, audits ------------------------------------------
+
+ALLOCATION_DEMAND_SQL = _with(_CALENDAR, _CLEAN_DISPO) + """
+, triples AS (SELECT DISTINCT component, codenumber, group_code FROM group_master),
+joined AS (
+  SELECT c.measure, c.week_start, c.qty, t.component
+  FROM clean_dispo c LEFT JOIN triples t ON c.codenumber = t.codenumber
+),
+dem AS (
+  SELECT component, week_start, sum(qty) AS gross FROM joined
+  WHERE measure IN ('NetForecast', 'CustOrders RDD') AND component IS NOT NULL
+  GROUP BY component, week_start
+),
+stk AS (
+  SELECT component, qty AS stock FROM joined
+  WHERE measure = 'Stock' AND week_start = (SELECT as_of FROM cal) AND component IS NOT NULL
+)
+SELECT d.component, d.week_start, s.stock, CAST(d.gross AS BIGINT) AS gross_demand
+FROM dem d LEFT JOIN stk s ON d.component = s.component"""
+
+OVERVIEW_DISPOSITION_SQL = _with(_CLEAN_DISPO) + """
+SELECT t.group_code, t.group_description, c.codenumber, c.measure, c.week_start, c.qty, c.src_file, c.src_row
+FROM clean_dispo c
+LEFT JOIN (SELECT DISTINCT codenumber, group_code, group_description FROM group_master) t
+  ON c.codenumber = t.codenumber
+WHERE c.measure IN ('Stock', 'CustOrders CDD', 'CustOrders RDD', 'NetForecast', 'Supply LP')"""
+
+GROUP_CONFIRMED_SUPPLY_SQL = _with(_CALENDAR, _LINES) + """
+SELECT k.codenumber, l.group_code, l.component, l.supplier, l.etd_week, l.qty, l.src_file, l.src_row
+FROM lines l
+LEFT JOIN (SELECT DISTINCT codenumber, component FROM group_master WHERE component IS NOT NULL) k
+  ON l.component = k.component
+WHERE l.kind = 'confirmed'"""
+
+BOM_MATRIX_SQL = """
+SELECT group_code, soi_status, soi, component_status, codenumber, sum(coalesce(usage, 0.0)) AS usage
+FROM group_master
+WHERE group_code IS NOT NULL AND soi_status IS NOT NULL AND soi IS NOT NULL
+  AND component_status IS NOT NULL AND codenumber IS NOT NULL
+GROUP BY group_code, soi_status, soi, component_status, codenumber"""
+
+GROUP_INDEX_SQL = """
+SELECT DISTINCT group_code, group_description, group_status FROM group_master"""
+
+MASTER_FANOUT_SQL = """
+SELECT codenumber, count(*) AS n_mapping_rows, count(DISTINCT group_code) AS n_groups
+FROM (SELECT DISTINCT group_code, component, codenumber, group_description, group_status
+      FROM group_master WHERE codenumber IS NOT NULL)
+GROUP BY codenumber HAVING count(*) > 1"""
+
+UNMAPPED_DISPOSITION_SQL = _with(_CLEAN_DISPO) + """
+SELECT codenumber, count(DISTINCT (src_file, src_row)) AS n_rows, count(DISTINCT src_file) AS n_files
+FROM clean_dispo
+WHERE codenumber IS NOT NULL
+  AND codenumber NOT IN (SELECT codenumber FROM group_master WHERE codenumber IS NOT NULL)
+GROUP BY codenumber"""
+
+DISPO_LOAD_AUDIT_SQL = """
+WITH blank AS (
+  SELECT src_file, count(*) AS n FROM (
+    SELECT src_file, src_row FROM dispo_export GROUP BY src_file, src_row
+    HAVING count(codenumber) + count(figure) + count(qty_text) = 0) GROUP BY src_file
+)
+SELECT d.src_file, count(DISTINCT d.src_row) AS n_rows,
+       count(DISTINCT (d.src_row, d.col_idx)) AS n_cells,
+       count(*) AS n_landed, count(DISTINCT d.loaded_at) AS n_loads,
+       min(d.loaded_at) AS first_loaded_at, max(d.loaded_at) AS last_loaded_at,
+       coalesce(any_value(b.n), 0) AS blank_rows
+FROM dispo_export d LEFT JOIN blank b ON b.src_file = d.src_file
+GROUP BY d.src_file"""
+
+# ---- option forecast and demand rates --------------------------------------
+
+_OPTION_FORECAST = """
+fc AS (
+  SELECT src_file, src_row, product_code AS soi, measure, col_idx, period_header, qty
+  FROM option_forecast WHERE contains(period_header, '[')
+),
+fci AS (
+  SELECT *, CAST(dense_rank() OVER (PARTITION BY src_file, src_row ORDER BY col_idx) - 1 AS INTEGER)
+           AS period_idx
+  FROM fc
+),
+per_option AS (
+  SELECT g.group_code, p.soi, p.measure, p.average_5mth, p.src_file, p.src_row
+  FROM (
+    SELECT src_file, src_row, any_value(soi) AS soi, any_value(measure) AS measure,
+           round_even(avg(qty) FILTER (WHERE period_idx BETWEEN 1 AND 5), 0) AS average_5mth
+    FROM fci GROUP BY src_file, src_row
+  ) p
+  LEFT JOIN (SELECT DISTINCT soi, group_code FROM group_master WHERE soi IS NOT NULL) g
+    ON p.soi = g.soi
+)"""
+
+CLEAN_OPTION_FORECAST_SQL = _with(_OPTION_FORECAST) + """
+SELECT src_file, src_row, soi, measure, period_idx, period_header AS period_label, qty FROM fci"""
+
+DEMAND_RATE_BY_OPTION_SQL = _with(_OPTION_FORECAST) + """
+SELECT * FROM per_option"""
+
+DEMAND_RATE_BY_GROUP_SQL = _with(_OPTION_FORECAST) + """
+SELECT group_code, sum(coalesce(average_5mth, 0.0)) AS average_5mth
+FROM per_option WHERE group_code IS NOT NULL GROUP BY group_code"""
+
+DEMAND_RATE_BY_GROUP_MEASURE_SQL = _with(_OPTION_FORECAST) + """
+SELECT group_code, measure, sum(coalesce(average_5mth, 0.0)) AS average_5mth, count(*) AS n_rows
+FROM per_option WHERE group_code IS NOT NULL GROUP BY group_code, measure"""
+
+UNMAPPED_OPTIONS_SQL = """
+SELECT product_code AS soi, count(DISTINCT (src_file, src_row)) AS n_rows
+FROM option_forecast
+WHERE product_code IS NOT NULL
+  AND product_code NOT IN (SELECT soi FROM group_master WHERE soi IS NOT NULL)
+GROUP BY product_code"""
+
+# ---- attach rates ------------------------------------------------------------
+
+_FISCAL_MONTH = (
+    "make_date(2000 + CAST(substring({l}, 7) AS INTEGER)"
+    " + CASE WHEN list_position(['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec'],"
+    " left({l}, 3)) < 4 THEN 1 ELSE 0 END,"
+    " list_position(['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec'], left({l}, 3)), 1)"
+)
+_LABEL = "substring(month_header, 29, length(month_header) - 29)"
+
+_ATTACH = f"""
+attach_clean AS (
+  SELECT src_file, src_row, system_submodel AS system, system_status, soi_code AS soi,
+         soi_sales_text AS soi_description, soi_status, av_comment, measure,
+         {_FISCAL_MONTH.format(l=_LABEL)} AS month_start,
+         coalesce(rate, 0.0) AS rate
+  FROM attach_export
+  WHERE system_submodel IS NOT NULL AND NOT contains(system_submodel, ' CS')
+),
+keyed AS (
+  SELECT * REPLACE (substring(replace(system, ' ', '_'), 1, 31) AS system) FROM attach_clean
+)"""
+
+CLEAN_ATTACH_RATES_SQL = _with(_ATTACH) + """
+SELECT * FROM attach_clean"""
+
+ATTACH_MONTHS_SQL = f"""
+SELECT month_header, {_LABEL} AS label,
+       {_FISCAL_MONTH.format(l=_LABEL)} AS month_start,
+       2000 + CAST(substring({_LABEL}, 7) AS INTEGER) AS fiscal_year
+FROM (SELECT DISTINCT month_header FROM attach_export)"""
+
+SYSTEM_INDEX_SQL = _with(_ATTACH) + """
+SELECT DISTINCT system, system_status FROM keyed"""
+
+SYSTEM_NAME_COLLISIONS_SQL = _with(_ATTACH) + """
+SELECT substring(replace(system, ' ', '_'), 1, 31) AS system_key,
+       count(DISTINCT system) AS n_names, count(DISTINCT (src_file, src_row)) AS n_rows
+FROM attach_clean GROUP BY 1 HAVING count(DISTINCT system) >= 2"""
+
+EXCLUDED_CS_SYSTEMS_SQL = """
+SELECT system_submodel, count(DISTINCT (src_file, src_row)) AS n_rows
+FROM attach_export
+WHERE system_submodel IS NOT NULL AND contains(system_submodel, ' CS')
+GROUP BY system_submodel"""
+
+_STATS = """
+avg(rate) FILTER (WHERE {w3}) AS average_3_mth,
+avg(rate) FILTER (WHERE {w6}) AS average_6_mth,
+median(rate) FILTER (WHERE {w3}) AS median_3_mth,
+median(rate) FILTER (WHERE {w6}) AS median_6_mth"""
+
+FORECAST_CHECK_SQL = _with(_CALENDAR, _ATTACH) + """
+, cur AS (SELECT CAST(date_trunc('month', as_of) AS DATE) AS m FROM cal),
+asis AS (
+  SELECT k.*, k.month_start >= CAST(c.m - INTERVAL 3 MONTH AS DATE) AND k.month_start < c.m AS w3,
+         k.month_start >= CAST(c.m - INTERVAL 6 MONTH AS DATE) AND k.month_start < c.m AS w6
+  FROM keyed k, cur c WHERE k.measure = 'Attach Rate As Is'
+),
+freq AS (
+  SELECT src_file, src_row, rate, count(*) FILTER (WHERE w3) AS c3, count(*) FILTER (WHERE w6) AS c6
+  FROM asis GROUP BY src_file, src_row, rate
+),
+modes AS (
+  SELECT src_file, src_row,
+         first(rate ORDER BY c3 DESC, rate) FILTER (WHERE c3 > 0) AS mode_3_mth,
+         first(rate ORDER BY c6 DESC, rate) FILTER (WHERE c6 > 0) AS mode_6_mth
+  FROM freq GROUP BY src_file, src_row
+),
+stats AS (
+  SELECT src_file, src_row, any_value(system) AS system, any_value(soi) AS soi,
+         any_value(soi_description) AS soi_description, any_value(soi_status) AS soi_status,
+         any_value(av_comment) AS av_comment,
+""" + _STATS.format(w3="w3", w6="w6") + """
+  FROM asis GROUP BY src_file, src_row
+),
+ovr AS (
+  SELECT src_file, src_row, any_value(system) AS system, any_value(soi) AS soi,
+         max(rate) FILTER (WHERE month_start = (SELECT m FROM cur)) AS actual_ar
+  FROM keyed WHERE measure = 'Attach Rate Override' GROUP BY src_file, src_row
+)
+SELECT s.system, s.soi, s.soi_description, s.soi_status, s.av_comment, o.actual_ar,
+       s.average_3_mth, s.average_6_mth, s.median_3_mth, s.median_6_mth,
+       m.mode_3_mth, m.mode_6_mth, s.src_file, s.src_row,
+       o.src_file AS override_src_file, o.src_row AS override_src_row
+FROM stats s JOIN modes m USING (src_file, src_row)
+JOIN ovr o ON o.system = s.system AND o.soi = s.soi"""
+
+ROLLING_ATTACH_STATS_SQL = _with(_ATTACH) + """
+, bounds AS (SELECT min(month_start) AS lo, max(month_start) AS hi FROM (
+    SELECT """ + _FISCAL_MONTH.format(l=_LABEL) + """ AS month_start
+    FROM (SELECT DISTINCT month_header FROM attach_export))),
+cells AS (SELECT * FROM attach_clean WHERE measure = 'Attach Rate As Is'),
+targets AS (
+  SELECT DISTINCT month_start AS m FROM cells, bounds
+  WHERE month_start >= CAST(lo + INTERVAL 6 MONTH AS DATE) AND month_start <= hi
+),
+vals AS (
+  SELECT c.src_file, c.src_row, c.system, c.soi, t.m, c.rate,
+         c.month_start >= CAST(t.m - INTERVAL 3 MONTH AS DATE) AS w3, TRUE AS w6
+  FROM cells c JOIN targets t
+    ON c.month_start >= CAST(t.m - INTERVAL 6 MONTH AS DATE) AND c.month_start < t.m
+),
+freq AS (
+  SELECT src_file, src_row, m, rate, count(*) FILTER (WHERE w3) AS c3, count(*) AS c6
+  FROM vals GROUP BY src_file, src_row, m, rate
+),
+modes AS (
+  SELECT src_file, src_row, m,
+         first(rate ORDER BY c3 DESC, rate) FILTER (WHERE c3 > 0) AS mode_3_mth,
+         first(rate ORDER BY c6 DESC, rate) AS mode_6_mth
+  FROM freq GROUP BY src_file, src_row, m
+),
+stats AS (
+  SELECT src_file, src_row, m, any_value(system) AS system, any_value(soi) AS soi,
+""" + _STATS.format(w3="w3", w6="w6") + """
+  FROM vals GROUP BY src_file, src_row, m
+)
+SELECT s.src_file, s.src_row, s.system, s.soi, s.m AS month_start,
+       s.average_3_mth, s.average_6_mth, s.median_3_mth, s.median_6_mth,
+       o.mode_3_mth, o.mode_6_mth
+FROM stats s JOIN modes o USING (src_file, src_row, m)"""
+
+# ---- schedule edits ----------------------------------------------------------
+
+_EDITS = """
+ed AS (SELECT DISTINCT ON (edit_id) * FROM schedule_edits),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY sheet, group_code, component, supplier, etd_week
+                               ORDER BY edited_at DESC, edit_id DESC) AS rk
+  FROM ed
+  WHERE group_code IS NOT NULL AND component IS NOT NULL AND supplier IS NOT NULL
+),
+applied AS (
+  SELECT l.kind, l.group_code, l.component, l.supplier, l.etd_week, l.qty,
+         w.status, w.shipment_id, w.comment, w.eta_week,
+         CASE w.in_sap WHEN 'True' THEN TRUE WHEN 'False' THEN FALSE END AS in_sap,
+         w.edit_id AS last_edit_id, l.src_file, l.src_row
+  FROM lines l
+  LEFT JOIN (SELECT * FROM ranked WHERE rk = 1) w
+    ON w.sheet = 'supply_' || l.kind AND w.group_code = l.group_code AND w.component = l.component
+   AND w.supplier = l.supplier AND w.etd_week = l.etd_week
+)"""
+
+APPLY_SCHEDULE_EDITS_SQL = _with(_CALENDAR, _LINES, _EDITS) + """
+SELECT * FROM applied"""
+
+CONFIRMED_SUPPLY_BY_STATUS_SQL = _with(_CALENDAR, _LINES, _EDITS) + """
+SELECT group_code, status, count(*) AS n_lines, sum(qty) AS qty
+FROM applied WHERE kind = 'confirmed' GROUP BY group_code, status"""
+
+CONFIRMED_RECEIPTS_BY_ETA_SQL = _with(_CALENDAR, _LINES, _EDITS) + """
+SELECT group_code, coalesce(CAST(date_trunc('week', eta_week) AS DATE), etd_week) AS arrival_week,
+       sum(qty) AS qty, count(*) AS n_lines, count(eta_week) AS n_with_eta
+FROM applied WHERE kind = 'confirmed' GROUP BY 1, 2"""
+
+CHECK_TRACKING_VALUES_SQL = """
+WITH ed AS (SELECT DISTINCT ON (edit_id) * FROM schedule_edits WHERE sheet = 'supply_confirmed')
+SELECT edit_id, 'status' AS "column", status AS value FROM ed
+WHERE status IS NOT NULL AND status NOT IN ('Shipped', 'Open_WH', 'Delivered', 'Other')
+UNION ALL
+SELECT edit_id, 'in_sap', in_sap FROM ed
+WHERE in_sap IS NOT NULL AND in_sap NOT IN ('True', 'False')"""
+
+LATE_EDITS_SQL = """
+WITH ed AS (SELECT DISTINCT ON (edit_id) * FROM schedule_edits)
+SELECT e.edit_id, e.sheet, e.group_code, e.component, e.supplier, e.etd_week, e.edited_at, e.loaded_at,
+       CAST(floor((epoch_us(e.loaded_at) - epoch_us(e.edited_at)) / 1000000.0) AS BIGINT) AS lag_seconds
+FROM ed e
+WHERE EXISTS (
+  SELECT 1 FROM ed f
+  WHERE f.sheet IS NOT DISTINCT FROM e.sheet AND f.group_code IS NOT DISTINCT FROM e.group_code
+    AND f.component IS NOT DISTINCT FROM e.component AND f.supplier IS NOT DISTINCT FROM e.supplier
+    AND f.etd_week IS NOT DISTINCT FROM e.etd_week
+    AND (f.edited_at > e.edited_at OR (f.edited_at = e.edited_at AND f.edit_id > e.edit_id))
+    AND f.loaded_at < e.loaded_at)"""
+
+SCHEDULE_EDITS_LATEST_SQL = """
+WITH ed AS (SELECT DISTINCT ON (edit_id) * FROM schedule_edits),
+ranked AS (
+  SELECT *, row_number() OVER w AS rk, count(*) OVER (PARTITION BY sheet, group_code, component, supplier, etd_week) AS n_edits
+  FROM ed
+  WINDOW w AS (PARTITION BY sheet, group_code, component, supplier, etd_week ORDER BY edited_at DESC, edit_id DESC)
+)
+SELECT sheet, group_code, component, supplier, etd_week, status, shipment_id, comment, eta_week, in_sap,
+       edited_by, edited_at, edit_id, n_edits
+FROM ranked WHERE rk = 1"""
+
+# ---- purchase orders -----------------------------------------------------------
+
+VENDOR_CODE_LOOKUP_SQL = """
+SELECT vendor, arg_max_null(code, src_row) AS code, count(DISTINCT code) AS n_codes,
+       CASE WHEN arg_max_null(code, src_row) IS NOT NULL
+            THEN '000' || CAST(arg_max_null(code, src_row) AS VARCHAR) END AS vendor_number
+FROM vendor_codes WHERE vendor IS NOT NULL GROUP BY vendor"""
+
+PO_VENDOR_CHECK_SQL = """
+SELECT vendor, count(*) AS n_lines FROM po_requests
+WHERE vendor IS NOT NULL AND vendor NOT IN (SELECT vendor FROM vendor_codes WHERE vendor IS NOT NULL)
+GROUP BY vendor"""
+
+PURCHASE_ORDERS_SQL = _with(_CALENDAR) + """
+, codes AS (SELECT vendor, arg_max_null(code, src_row) AS code FROM vendor_codes
+            WHERE vendor IS NOT NULL GROUP BY vendor)
+SELECT 'C1' AS CCN, 'M1' AS MAS_LOC, 'R1' AS REQUEST_DIV,
+       strftime((SELECT as_of FROM cal), '%Y/%m/%d') AS PLACED_DATE,
+       p.requestor AS REQUESTOR, '000' || CAST(c.code AS VARCHAR) AS VENDOR, 'P1' AS PUR_LOC,
+       p.pr_item AS PR_ITEM, ' ' AS PR_REVISION, strftime(p.reqd_date, '%Y/%m/%d') AS REQD_DATE,
+       CAST(p.order_qty AS DOUBLE) AS ORDER_QTY, ' ' AS FJ_SEIBAN, 'D1' AS DELIVERY,
+       'I1' AS INSPECTION, ' ' AS APPLY_SEC_CODE, p.vendor AS vendor_name, p.src_file, p.src_row
+FROM po_requests p LEFT JOIN codes c ON p.vendor = c.vendor"""
