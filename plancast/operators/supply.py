@@ -31,7 +31,7 @@ SCHEDULE_COLUMNS = ["kind", "group_code", "component", "supplier", "etd_week", "
                     "src_file", "src_row"]
 
 
-def _kinds(tag: F.Column, confirmed_tag: str, requested_tag: str) -> F.Column:
+def schedule_kinds(tag: F.Column, confirmed_tag: str, requested_tag: str) -> F.Column:
     """Array of the schedule kinds a row tag selects; a tag may select both or none."""
     both = F.array(F.when(tag.contains(confirmed_tag), F.lit(CONFIRMED)),
                    F.when(tag.contains(requested_tag), F.lit(REQUESTED)))
@@ -71,7 +71,7 @@ def build_supply_schedule(plan: DataFrame, master: DataFrame, as_of: dt.date,
              .select("component", "date_tag", "supplier", "week_header", "qty",
                      "src_file", "src_row", "col_idx"))
     cells = distinct_cells(cells, CELL_KEY)
-    tagged = (cells.withColumn("kind", F.explode(_kinds(F.col("date_tag"), confirmed_tag,
+    tagged = (cells.withColumn("kind", F.explode(schedule_kinds(F.col("date_tag"), confirmed_tag,
                                                         requested_tag))))
     lines = tagged.join(component_groups(master), "component", "inner")
     return with_tracking_columns(

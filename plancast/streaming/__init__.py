@@ -1,0 +1 @@
+"""Structured Streaming jobs: incremental ingestion and edit tracking."""
