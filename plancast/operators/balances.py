@@ -116,8 +116,6 @@ def weekly_flows(cells: DataFrame, master: DataFrame, lines: DataFrame,
     per_group = (per_code.join(mult, "codenumber", "inner")
                  .groupBy(*keys, "week_start")
                  .agg(*[F.sum(F.col(f) * F.col("n")).alias(f) for f in figures]))
-    stock = (per_group.groupBy(*keys).agg(F.sum("stock").alias("stock")))
-    flows = per_group.drop("stock")
 
     supply = (lines.where(F.col("group_code").isNotNull())
               .groupBy("group_code", F.col("etd_week").alias("week_start"))
@@ -125,12 +123,14 @@ def weekly_flows(cells: DataFrame, master: DataFrame, lines: DataFrame,
                    F.sum(F.when(F.col("kind") == REQUESTED, F.col("qty"))).alias("requested")))
 
     grid = group_rows(master).withColumn("week_start", F.explode(_weeks_array(weeks)))
-    out = (grid.join(stock, keys, "left")
-           .join(flows, keys + ["week_start"], "left")
+    out = (grid.join(per_group, keys + ["week_start"], "left")
            .join(supply, ["group_code", "week_start"], "left"))
+    # Opening stock sits in the first week; every week of a group row carries it.
+    stock = F.sum(F.col("stock")).over(Window.partitionBy(*GROUP_ROW))
     return out.select(
         "group_code", "group_description", "week_start",
-        *[F.coalesce(F.col(f), F.lit(0)).cast("long").alias(f) for f in figures],
+        F.coalesce(stock, F.lit(0)).cast("long").alias("stock"),
+        *[F.coalesce(F.col(f), F.lit(0)).cast("long").alias(f) for f in figures[1:]],
         *[F.coalesce(F.col(f), F.lit(0.0)).cast("double").alias(f)
           for f in ("confirmed", "requested")])
 

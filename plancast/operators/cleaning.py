@@ -28,9 +28,25 @@ EXCLUDED_SYSTEM_TOKEN = " CS"
 MONTH_HEADER_PREFIX = 28
 
 
-def distinct_cells(df: DataFrame, key: list[str] = CELL_KEY) -> DataFrame:
-    """One row per cell key; copies landed again differ only in landing time."""
-    return df.dropDuplicates(key)
+def distinct_cells(df: DataFrame) -> DataFrame:
+    """One row per cell: copies of a cell differ only in landing time, which is dropped.
+
+    Once the landing time is gone, copies are equal rows, so a plain distinct
+    (a hash aggregate, combined map-side) removes them.
+    """
+    return df.drop("loaded_at").distinct()
+
+
+_DISPO_COLUMNS = ["src_file", "src_row", "col_idx", "codenumber", "figure", "week_label", "qty_text"]
+
+
+def _cleaned(cells: DataFrame) -> DataFrame:
+    return cells.select(
+        "src_file", "src_row",
+        strip_apostrophes("codenumber").alias("codenumber"),
+        strip_apostrophes("figure").alias("measure"),
+        week_from_label("week_label").alias("week_start"),
+        to_quantity("qty_text").alias("qty"))
 
 
 def clean_disposition(raw: DataFrame) -> DataFrame:
@@ -47,23 +63,30 @@ def clean_disposition(raw: DataFrame) -> DataFrame:
     the cell de-duplication and the blank-row test, and no sheet row is wider
     than the sheet, so no partition can be dominated by one key.
     """
-    cells = (raw.select("src_file", "src_row", "col_idx", "codenumber", "figure",
-                        "week_label", "qty_text")
+    cells = (raw.select(*_DISPO_COLUMNS)
              .repartition(*ROW_KEY)
-             .dropDuplicates(CELL_KEY))
+             .distinct())
     filled = (F.col("codenumber").isNotNull() | F.col("figure").isNotNull()
               | F.col("qty_text").isNotNull())
     row_filled = F.max(filled.cast("int")).over(Window.partitionBy(*ROW_KEY))
-    return (cells
-            .withColumn("_row_filled", row_filled)
-            .where(F.col("_row_filled") == 1)
-            .select(
-                "src_file", "src_row",
-                strip_apostrophes("codenumber").alias("codenumber"),
-                strip_apostrophes("figure").alias("measure"),
-                week_from_label("week_label").alias("week_start"),
-                to_quantity("qty_text").alias("qty"),
-            ))
+    return _cleaned(cells.withColumn("_row_filled", row_filled)
+                    .where(F.col("_row_filled") == 1))
+
+
+def disposition_figures(raw: DataFrame, measures: list[str] | None = None) -> DataFrame:
+    """Cleaned disposition cells of the given measures (all cells with a code number if None).
+
+    Such a cell has a figure or a code number, so it never belongs to a wholly
+    blank sheet row and needs no row-level test: the filter runs before the one
+    exchange that removes repeated cells, and the result equals
+    ``clean_disposition`` restricted to those measures (or to non-null code
+    numbers).
+    """
+    if measures is None:
+        cond = F.col("codenumber").isNotNull()
+    else:
+        cond = strip_apostrophes("figure").isin(*measures)
+    return _cleaned(raw.select(*_DISPO_COLUMNS).where(cond).distinct())
 
 
 def month_labels(raw_attach: DataFrame) -> DataFrame:

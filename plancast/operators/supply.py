@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plancast.functions.calendar import iso_week_label, legacy_week_label
-from plancast.operators.cleaning import CELL_KEY, ROW_KEY, distinct_cells
+from plancast.operators.cleaning import ROW_KEY, distinct_cells
 from plancast.operators.master import component_groups, group_mapping_first_rows
 
 # Destination factory the schedule is built for.
@@ -70,7 +70,7 @@ def build_supply_schedule(plan: DataFrame, master: DataFrame, as_of: dt.date,
                         & F.col("qty").isNotNull() & (F.col("qty") != 0))
              .select("component", "date_tag", "supplier", "week_header", "qty",
                      "src_file", "src_row", "col_idx"))
-    cells = distinct_cells(cells, CELL_KEY)
+    cells = distinct_cells(cells)
     tagged = (cells.withColumn("kind", F.explode(schedule_kinds(F.col("date_tag"), confirmed_tag,
                                                         requested_tag))))
     lines = tagged.join(component_groups(master), "component", "inner")

@@ -10,13 +10,14 @@ the session setting ``plancast.as_of`` (ISO date).
 from __future__ import annotations
 
 import datetime as dt
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from plancast.functions.calendar import monday, week_from_label
-from plancast.sources.tables import DISPO_EXPORT, read_extract
+from plancast.sources.tables import DISPO_EXPORT, extract_path, read_extract
 
 AS_OF_SETTING = "plancast.as_of"
 
@@ -41,8 +42,32 @@ def _parse_date(value: str | dt.date) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
 
 
+_HORIZONS: dict[tuple, tuple[dt.date, ...]] = {}
+
+
+def _snapshot_key(spark: SparkSession, data_dir: str) -> tuple:
+    path = extract_path(data_dir, DISPO_EXPORT)
+    try:
+        st = os.stat(path)
+        stamp = (st.st_mtime_ns, st.st_size)
+    except OSError:
+        stamp = None
+    return spark.sparkContext.applicationId, os.path.abspath(data_dir), stamp
+
+
 def horizon_weeks(spark: SparkSession, data_dir: str) -> list[dt.date]:
-    """Mondays of the disposition export's week columns, in order."""
+    """Mondays of the disposition export's week columns, in order.
+
+    The result is remembered per application and extract snapshot, so queries
+    over the same folder read the week headers once.
+    """
+    key = _snapshot_key(spark, data_dir)
+    if key not in _HORIZONS:
+        _HORIZONS[key] = tuple(_read_horizon(spark, data_dir))
+    return list(_HORIZONS[key])
+
+
+def _read_horizon(spark: SparkSession, data_dir: str) -> list[dt.date]:
     weeks = (read_extract(spark, data_dir, DISPO_EXPORT)
              .select("week_label").distinct()
              .select(week_from_label("week_label").alias("w"))

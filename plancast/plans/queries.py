@@ -34,6 +34,15 @@ from plancast.sources.tables import (
 AsOf = str | dt.date | None
 
 
+# Measures each aggregate needs; cells of other measures are dropped at the scan.
+FLOW_MEASURES = [bal.STOCK, bal.NET_FORECAST, bal.ORDERS_CDD, bal.ORDERS_RDD]
+ALLOCATION_MEASURES = [bal.STOCK, bal.NET_FORECAST, bal.ORDERS_RDD]
+
+
+def _figures(spark: SparkSession, data_dir: str, measures: list[str] | None = None) -> DataFrame:
+    return cleaning.disposition_figures(read_extract(spark, data_dir, DISPO_EXPORT), measures)
+
+
 # ---- disposition ---------------------------------------------------------
 
 def clean_disposition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,13 +58,15 @@ def disposition_with_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def planned_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-zero ERP planned receipts by code number, group and arrival week."""
-    return bal.planned_receipts(disposition_with_groups(spark, data_dir))
+    cells = _figures(spark, data_dir, [bal.SUPPLY_LP])
+    return bal.planned_receipts(bal.disposition_with_groups(
+        cells, read_extract(spark, data_dir, GROUP_MASTER)))
 
 
 def opening_stock_by_group(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Opening stock of each group from the first disposition week."""
     ctx = planning_context(spark, data_dir, as_of)
-    return bal.opening_stock_by_group(clean_disposition(spark, data_dir),
+    return bal.opening_stock_by_group(_figures(spark, data_dir, [bal.STOCK]),
                                       read_extract(spark, data_dir, GROUP_MASTER), ctx.as_of)
 
 
@@ -107,7 +118,7 @@ def weekly_flows(spark: SparkSession, data_dir: str, as_of: AsOf = None,
     """Stock, demand and scheduled supply per group row and horizon week."""
     ctx = planning_context(spark, data_dir, as_of)
     master = read_extract(spark, data_dir, GROUP_MASTER)
-    cells = cleaning.clean_disposition(read_extract(spark, data_dir, DISPO_EXPORT))
+    cells = _figures(spark, data_dir, FLOW_MEASURES)
     lines = sup.build_supply_schedule(read_extract(spark, data_dir, SUPPLY_PLAN), master,
                                       ctx.as_of)
     return bal.weekly_flows(cells, master, lines, list(ctx.weeks), ctx.as_of, dedupe=dedupe)
@@ -144,7 +155,7 @@ def short_group_components(spark: SparkSession, data_dir: str, as_of: AsOf = Non
 def allocation_demand(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Weekly gross demand per component beside its opening stock rows."""
     ctx = planning_context(spark, data_dir, as_of)
-    return demand.allocation_demand(clean_disposition(spark, data_dir),
+    return demand.allocation_demand(_figures(spark, data_dir, ALLOCATION_MEASURES),
                                     read_extract(spark, data_dir, GROUP_MASTER), ctx.as_of)
 
 
@@ -215,7 +226,7 @@ def component_codenumber_lookup(spark: SparkSession, data_dir: str) -> DataFrame
 
 def overview_disposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-measure disposition rows per group, code numbers without a group kept."""
-    return overview.overview_disposition(clean_disposition(spark, data_dir),
+    return overview.overview_disposition(_figures(spark, data_dir, bal.OVERVIEW_MEASURES),
                                          read_extract(spark, data_dir, GROUP_MASTER))
 
 
@@ -240,7 +251,7 @@ def disposition_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmapped_disposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Disposition code numbers that no master row maps to a group."""
-    return audit.unmapped_disposition(clean_disposition(spark, data_dir),
+    return audit.unmapped_disposition(_figures(spark, data_dir),
                                       read_extract(spark, data_dir, GROUP_MASTER))
 
 
