@@ -39,11 +39,17 @@ def iso_week_monday(year: Column, week: Column) -> Column:
 
 
 def week_from_label(label: Column | str) -> Column:
-    """Monday of the week named by a header 'W{ISO week}.{ISO year}', e.g. 'W1.2026'."""
-    c = _col(label)
-    week = F.regexp_extract(c, r"^\s*W(\d+)\.(\d{4})\s*$", 1)
-    year = F.regexp_extract(c, r"^\s*W(\d+)\.(\d{4})\s*$", 2)
-    return F.when(week != "", iso_week_monday(year.cast("int"), week.cast("int")))
+    """Monday of the week named by a header 'W{ISO week}.{ISO year}', e.g. 'W1.2026'.
+
+    Parsed with plain string functions (no regular expression per row); text
+    that is not such a header gives null.
+    """
+    c = F.trim(_col(label))
+    dot = F.instr(c, ".")
+    week = c.substr(F.lit(2), dot - F.lit(2)).try_cast("int")
+    year = F.substring_index(c, ".", -1).try_cast("int")
+    ok = c.startswith("W") & (dot > 2) & week.between(1, 53) & year.between(1, 9999)
+    return F.when(ok, iso_week_monday(year, week))
 
 
 def legacy_week_label(d: Column | str) -> Column:

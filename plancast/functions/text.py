@@ -23,10 +23,13 @@ def to_quantity(c: Column | str) -> Column:
 
     Apostrophes (thousands marks) and surrounding spaces are removed, the text is
     read as a decimal number and truncated toward zero: "1'234" gives 1234,
-    "2.9" gives 2, "-2.9" gives -2. Empty or null text gives 0.
+    "2.9" gives 2, "-2.9" gives -2. Empty or null text gives 0. Whole numbers
+    (the common case) are read directly as integers; only texts with a decimal
+    point go through an exact decimal.
     """
     txt = F.trim(strip_apostrophes(c))
     return (F.when(txt.isNull() | (txt == ""), F.lit(0).cast("long"))
+            .when(F.instr(txt, ".") == 0, txt.cast("long"))
             .otherwise(txt.cast("decimal(38,10)").cast("long")))
 
 

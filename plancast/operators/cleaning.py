@@ -31,10 +31,13 @@ MONTH_HEADER_PREFIX = 28
 def distinct_cells(df: DataFrame) -> DataFrame:
     """One row per cell: copies of a cell differ only in landing time, which is dropped.
 
-    Once the landing time is gone, copies are equal rows, so a plain distinct
-    (a hash aggregate, combined map-side) removes them.
+    Once the landing time is gone, copies are equal rows, so a distinct removes
+    them. Repeated cells are rare, so a map-side combine would only spend
+    memory: rows are hash-partitioned by sheet row first (no key can exceed
+    one sheet row) and de-duplicated after the exchange, in parallel over all
+    reducers whatever the number of input splits.
     """
-    return df.drop("loaded_at").distinct()
+    return df.drop("loaded_at").repartition(*ROW_KEY).distinct()
 
 
 _DISPO_COLUMNS = ["src_file", "src_row", "col_idx", "codenumber", "figure", "week_label", "qty_text"]
@@ -63,9 +66,7 @@ def clean_disposition(raw: DataFrame) -> DataFrame:
     the cell de-duplication and the blank-row test, and no sheet row is wider
     than the sheet, so no partition can be dominated by one key.
     """
-    cells = (raw.select(*_DISPO_COLUMNS)
-             .repartition(*ROW_KEY)
-             .distinct())
+    cells = distinct_cells(raw.select(*_DISPO_COLUMNS))
     filled = (F.col("codenumber").isNotNull() | F.col("figure").isNotNull()
               | F.col("qty_text").isNotNull())
     row_filled = F.max(filled.cast("int")).over(Window.partitionBy(*ROW_KEY))
@@ -86,7 +87,7 @@ def disposition_figures(raw: DataFrame, measures: list[str] | None = None) -> Da
         cond = F.col("codenumber").isNotNull()
     else:
         cond = strip_apostrophes("figure").isin(*measures)
-    return _cleaned(raw.select(*_DISPO_COLUMNS).where(cond).distinct())
+    return _cleaned(distinct_cells(raw.select(*_DISPO_COLUMNS).where(cond)))
 
 
 def month_labels(raw_attach: DataFrame) -> DataFrame:

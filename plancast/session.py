@@ -43,6 +43,20 @@ def build_session(master: str | None = None, app_name: str = "plancast",
     return builder.getOrCreate()
 
 
+def split_conf(input_bytes: int, cores: int, max_split: int = 128 << 20,
+               min_split: int = 1 << 20) -> dict[str, str]:
+    """File-split settings that give every core several scan tasks.
+
+    The split size is the input size over three tasks per core, kept between
+    ``min_split`` and ``max_split`` (128 MiB, a size an executor holds comfortably);
+    on a large cluster the cap applies and splits are 128 MiB, on a small input
+    they shrink so that row groups of one file are read in parallel.
+    """
+    split = max(min_split, min(max_split, input_bytes // max(1, 3 * cores)))
+    return {"spark.sql.files.maxPartitionBytes": str(split),
+            "spark.sql.files.openCostInBytes": str(min(split, 4 << 20))}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
