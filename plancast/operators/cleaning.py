@@ -62,9 +62,10 @@ def clean_disposition(raw: DataFrame) -> DataFrame:
     - the week header 'Wn.yyyy' becomes the Monday of that ISO week;
     - quantities are truncated toward zero, blank cells become 0.
 
-    The rows are hash-partitioned once by sheet row: that one exchange serves both
-    the cell de-duplication and the blank-row test, and no sheet row is wider
-    than the sheet, so no partition can be dominated by one key.
+    The rows are hash-partitioned once by sheet row: that one exchange serves the
+    cell de-duplication and the blank-row test (a window over the sheet row),
+    and no sheet row is wider than the sheet, so no partition can be dominated
+    by one key and the data is scanned once.
     """
     cells = distinct_cells(raw.select(*_DISPO_COLUMNS))
     filled = (F.col("codenumber").isNotNull() | F.col("figure").isNotNull()
