@@ -17,8 +17,14 @@ def dispo_load_audit(raw: DataFrame) -> DataFrame:
     """Per source file: sheet rows, cells, landed rows, loads, first/last load and blank rows."""
     filled = (F.col("codenumber").isNotNull() | F.col("figure").isNotNull()
               | F.col("qty_text").isNotNull()).cast("int")
-    per_cell = (raw.groupBy(*CELL_KEY)
+    # One exchange of the landed rows (by sheet row, which bounds every key):
+    # landings per (cell, load), then per cell and per sheet row without further
+    # exchanges. Loads per file come from a pruned scan of two columns that
+    # combines map-side to a few rows per file.
+    per_load = (raw.repartition(*ROW_KEY).groupBy(*CELL_KEY, "loaded_at")
                 .agg(F.count(F.lit(1)).alias("landed"), F.max(filled).alias("filled")))
+    per_cell = (per_load.groupBy(*CELL_KEY)
+                .agg(F.sum("landed").alias("landed"), F.max("filled").alias("filled")))
     per_row = (per_cell.groupBy(*ROW_KEY)
                .agg(F.count(F.lit(1)).alias("cells"), F.sum("landed").alias("landed"),
                     F.max("filled").alias("filled")))
