@@ -32,16 +32,3 @@ def extract_path(data_dir: str, name: str) -> str:
 def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one extract table from ``data_dir``."""
     return spark.read.parquet(extract_path(data_dir, name))
-
-
-class Extracts:
-    """Lazy access to the extracts of one data folder."""
-
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
-        self.data_dir = data_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in EXTRACTS:
-            return read_extract(self.spark, self.data_dir, name)
-        raise AttributeError(name)
