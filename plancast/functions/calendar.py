@@ -124,6 +124,18 @@ def format_slash_date(d: Column | str) -> Column:
     return F.date_format(_col(d), "yyyy/MM/dd")
 
 
+def calendar_week_stamp(d: Column | str) -> Column:
+    """Run stamp 'CW{ww}_{yyyy}': zero-padded ISO week and calendar year, e.g. 'CW45_2025'."""
+    c = _col(d)
+    return F.concat(F.lit("CW"), F.lpad(F.weekofyear(c).cast("string"), 2, "0"), F.lit("_"),
+                    F.year(c).cast("string"))
+
+
+def day_stamp(ts: Column | str, with_time: bool = False) -> Column:
+    """Run stamp 'ddMMyyyy', or 'ddMMyyyy_HHmm' with the time of day."""
+    return F.date_format(_col(ts), "ddMMyyyy_HHmm" if with_time else "ddMMyyyy")
+
+
 def monday(d: dt.date) -> dt.date:
     """Monday of the week containing a Python date."""
     return d - dt.timedelta(days=d.weekday())
