@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plancast.sources.workbooks import excel_serial_date
+
 KEY = ["src_file", "sheet"]
 
 
@@ -33,3 +35,38 @@ def promote_header(rows: DataFrame, header_row: int, first_col: int = 0,
     data = cells.where(F.col("src_row") > header_row)
     return (data.join(header, KEY + ["col_idx"], "left")
             .select(*KEY, "src_row", F.col("col_idx").cast("int"), "header", "value"))
+
+
+# Header texts of the supplier commitment sheet's descriptive columns.
+SUPPLY_FACTORY_HEADER = "factory\n(destination)"
+SUPPLY_TAG_HEADER = "date"
+SUPPLY_SUPPLIER_HEADER = "Supplier"
+
+
+def supply_plan_from_cells(cells: DataFrame, component_header: str = "COMPONENT",
+                           factory_header: str = SUPPLY_FACTORY_HEADER,
+                           tag_header: str = SUPPLY_TAG_HEADER,
+                           supplier_header: str = SUPPLY_SUPPLIER_HEADER) -> DataFrame:
+    """Supplier-plan cells in the landed layout from a promoted commitment sheet.
+
+    ``cells`` comes from ``promote_header`` with the component column named
+    ``component_header``. Columns whose header is a date (a serial day number)
+    are ETD weeks; each becomes one cell row with the sheet row's component,
+    factory, row tag and supplier, like the landed ``supply_plan`` table.
+    """
+    h = F.col("header")
+
+    def attr(name: str) -> F.Column:
+        return F.max(F.when(h == name, F.col("value")))
+
+    attrs = (cells.where(h.isin(component_header, factory_header, tag_header, supplier_header))
+             .groupBy("src_file", "src_row")
+             .agg(attr(component_header).alias("component"), attr(factory_header).alias("factory"),
+                  attr(tag_header).alias("date_tag"), attr(supplier_header).alias("supplier")))
+    weeks = (cells.withColumn("week_header", excel_serial_date("header"))
+             .where(F.col("week_header").isNotNull())
+             .select("src_file", "src_row", "week_header", "col_idx",
+                     F.col("value").try_cast("double").alias("qty")))
+    return (weeks.join(attrs, ["src_file", "src_row"], "left")
+            .select("component", "factory", "date_tag", "supplier", "week_header", "col_idx", "qty",
+                    "src_file", "src_row"))
