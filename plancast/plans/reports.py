@@ -23,8 +23,10 @@ from plancast.operators import attach, balances, cleaning, demand, edits, overvi
 from plancast.operators.master import bom_matrix, group_index
 from plancast.plans.context import planning_context
 from plancast.sinks.writers import (
+    read_latest_version,
     report_folder,
     source_files,
+    write_next_version,
     write_po_csv,
     write_report,
     write_table,
@@ -177,3 +179,43 @@ def purchase_order_export(spark: SparkSession, data_dir: str, out_root: str,
     orders = purchasing.purchase_orders(lines, codes, constants, ctx.as_of)
     path = os.path.join(out_root, f"purchase_orders_{ctx.as_of.strftime('%d%m%Y')}")
     return write_po_csv(orders, path, purchasing.ORDER_COLUMNS)
+
+
+def clean_tables_report(spark: SparkSession, data_dir: str, out_root: str,
+                        as_of: dt.date | str | None = None) -> DataFrame:
+    """The cleaned long tables: disposition, attach rates and option forecast."""
+    ctx = planning_context(spark, data_dir, as_of)
+    dispo = read_extract(spark, data_dir, DISPO_EXPORT)
+    attach_raw = read_extract(spark, data_dir, ATTACH_EXPORT)
+    forecast = read_extract(spark, data_dir, OPTION_FORECAST)
+    return write_report(spark, {
+        "disposition": cleaning.clean_disposition(dispo),
+        "attach_rates": cleaning.clean_attach_rates(attach_raw),
+        "option_forecast": cleaning.clean_option_forecast(forecast),
+    }, out_root, "clean_tables", ctx.as_of, sources=source_files(dispo, attach_raw, forecast))
+
+
+def store_schedule(spark: SparkSession, data_dir: str, table_root: str,
+                   as_of: dt.date | str | None = None) -> int:
+    """Store the supply schedule as version 0 of a versioned table, ready for edits."""
+    ctx = planning_context(spark, data_dir, as_of)
+    lines = supply.build_supply_schedule(read_extract(spark, data_dir, SUPPLY_PLAN),
+                                         read_extract(spark, data_dir, GROUP_MASTER), ctx.as_of)
+    stored = (lines.withColumn("last_edit_id", F.lit(None).cast("long"))
+              .withColumn("last_edited_at", F.lit(None).cast("timestamp")))
+    return write_next_version(spark, stored.select(*STORED_SCHEDULE_COLUMNS), table_root)
+
+
+STORED_SCHEDULE_COLUMNS = supply.SCHEDULE_COLUMNS[:-2] + ["last_edit_id", "last_edited_at",
+                                                          "src_file", "src_row"]
+
+
+def upsert_schedule_edits(spark: SparkSession, table_root: str, edits_df: DataFrame) -> int:
+    """Merge buyers' edits into the stored schedule as its next version.
+
+    The newest edit of each line wins against the line's current edit, so a
+    rerun with the same edits writes a version equal to the previous one.
+    Returns the new version number; earlier versions are kept.
+    """
+    stored = read_latest_version(spark, table_root)
+    return write_next_version(spark, edits.merge_edits(stored, edits_df), table_root)

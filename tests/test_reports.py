@@ -108,3 +108,34 @@ def test_tracking_report_is_repeatable(spark, sf0001, scratch):
     first = {r.table: r.n_rows for r in reports.tracking_report(spark, sf0001, scratch + "/a").collect()}
     second = {r.table: r.n_rows for r in reports.tracking_report(spark, sf0001, scratch + "/b").collect()}
     assert first == second
+
+
+def test_clean_tables_report(spark, sf0001, scratch):
+    manifest = {r.table: r.n_rows for r in reports.clean_tables_report(spark, sf0001, scratch).collect()}
+    assert manifest["disposition"] == Q.clean_disposition(spark, sf0001).count()
+    assert manifest["attach_rates"] == Q.clean_attach_rates(spark, sf0001).count()
+    assert manifest["sources"] == 3
+
+
+def test_upsert_schedule_edits_is_idempotent(spark, sf0001, scratch):
+    root = os.path.join(scratch, "schedule")
+    reports.store_schedule(spark, sf0001, root)
+    edits_df = spark.read.parquet(os.path.join(sf0001, "schedule_edits.parquet"))
+    from plancast.sinks.writers import read_latest_version
+
+    first = reports.upsert_schedule_edits(spark, root, edits_df)
+    a = read_latest_version(spark, root)
+    second = reports.upsert_schedule_edits(spark, root, edits_df)
+    b = read_latest_version(spark, root)
+    assert (first, second) == (1, 2)
+    assert _multiset(a) == _multiset(b)
+    applied = Q.apply_schedule_edits(spark, sf0001)
+    assert _multiset(a.drop("last_edited_at")) == _multiset(applied)
+    # Edits applied in two halves give the same table as all at once.
+    root2 = os.path.join(scratch, "schedule2")
+    reports.store_schedule(spark, sf0001, root2)
+    early = edits_df.where("edit_id % 2 = 0")
+    late = edits_df.where("edit_id % 2 = 1")
+    reports.upsert_schedule_edits(spark, root2, late)
+    reports.upsert_schedule_edits(spark, root2, early)
+    assert _multiset(read_latest_version(spark, root2)) == _multiset(a)
