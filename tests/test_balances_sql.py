@@ -3,7 +3,7 @@
 import pytest
 
 from plancast.plans import queries as Q
-from plancast.plans import reference_sql as R
+from plancast.plans import sql_statements as R
 
 from oracle import assert_same
 
