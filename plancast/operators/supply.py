@@ -155,3 +155,23 @@ def uncounted_supply(lines: DataFrame, horizon_end: dt.date) -> DataFrame:
     return (lines.withColumn("reason", F.explode(reasons))
             .select("kind", "group_code", "component", "supplier", "etd_week", "qty",
                     "src_file", "src_row", "reason"))
+
+
+def supplier_concentration(lines: DataFrame) -> DataFrame:
+    """Per group, how much of its confirmed supply rests on its largest supplier.
+
+    Confirmed lines are summed per (group, supplier) first, then per group:
+    number of distinct suppliers, total quantity, the supplier with the largest
+    quantity (ties to the greater supplier name), its quantity and its share of
+    the total (null when the total is not positive).
+    """
+    per_supplier = (lines.where((F.col("kind") == CONFIRMED) & F.col("group_code").isNotNull())
+                    .groupBy("group_code", "supplier").agg(F.sum("qty").alias("qty")))
+    top = F.max_by("supplier", F.struct(F.col("qty"), F.col("supplier")))
+    return (per_supplier.groupBy("group_code")
+            .agg(F.count_distinct("supplier").alias("n_suppliers"),
+                 F.sum("qty").alias("total_qty"),
+                 top.alias("top_supplier"),
+                 F.max("qty").alias("top_qty"))
+            .withColumn("top_share", F.when(F.col("total_qty") > 0,
+                                            F.col("top_qty") / F.col("total_qty"))))

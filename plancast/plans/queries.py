@@ -85,6 +85,11 @@ def build_supply_schedule(spark: SparkSession, data_dir: str, as_of: AsOf = None
                                      read_extract(spark, data_dir, GROUP_MASTER), ctx.as_of)
 
 
+def supplier_concentration(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Share of each group's confirmed supply held by its largest supplier."""
+    return sup.supplier_concentration(build_supply_schedule(spark, data_dir, as_of))
+
+
 def supply_plan_rejects(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Supplier plan rows that yield no schedule line, with the first reason."""
     ctx = planning_context(spark, data_dir, as_of)

@@ -256,6 +256,17 @@ SELECT component, arg_max_null(codenumber, first_row) AS codenumber,
        count(DISTINCT codenumber) AS n_codenumbers
 FROM placed WHERE component IS NOT NULL GROUP BY component"""
 
+SUPPLIER_CONCENTRATION_SQL = _with(_CALENDAR, _LINES) + """
+, per AS (
+  SELECT group_code, supplier, sum(qty) AS q FROM lines
+  WHERE kind = 'confirmed' AND group_code IS NOT NULL GROUP BY group_code, supplier
+)
+SELECT group_code, count(DISTINCT supplier) AS n_suppliers, sum(q) AS total_qty,
+       arg_max_null(supplier, struct_pack(q := q, s := supplier)) AS top_supplier,
+       max(q) AS top_qty,
+       CASE WHEN sum(q) > 0 THEN max(q) / sum(q) END AS top_share
+FROM per GROUP BY group_code"""
+
 SUPPLY_PLAN_REJECTS_SQL = _with(_CALENDAR) + """
 , rows_ AS (
   SELECT src_file, src_row,
