@@ -52,7 +52,7 @@ def _snapshot_key(spark: SparkSession, data_dir: str) -> tuple:
         stamp = (st.st_mtime_ns, st.st_size)
     except OSError:
         stamp = None
-    return spark.sparkContext.applicationId, os.path.abspath(data_dir), stamp
+    return spark.conf.get("spark.app.id", ""), os.path.abspath(data_dir), stamp
 
 
 def horizon_weeks(spark: SparkSession, data_dir: str) -> list[dt.date]:
