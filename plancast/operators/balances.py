@@ -19,7 +19,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plancast.functions.calendar import legacy_week_label
-from plancast.operators.master import codenumber_groups, group_mapping, group_rows
+from plancast.operators.master import (
+    codenumber_groups,
+    codenumber_multiplicity,
+    group_mapping,
+    group_rows,
+)
 from plancast.operators.supply import CONFIRMED, REQUESTED
 
 # Disposition measures used by the balances.
@@ -109,9 +114,7 @@ def weekly_flows(cells: DataFrame, master: DataFrame, lines: DataFrame,
             .withColumn("n", F.lit(1).cast("long"))
         keys = GROUP_ROW
     else:
-        mult = (group_mapping(master).where(F.col("codenumber").isNotNull()
-                                            & F.col("group_code").isNotNull())
-                .groupBy("codenumber", "group_code").agg(F.count(F.lit(1)).alias("n")))
+        mult = codenumber_multiplicity(master)
         keys = ["group_code"]
     per_group = (per_code.join(mult, "codenumber", "inner")
                  .groupBy(*keys, "week_start")
@@ -210,10 +213,7 @@ def opening_stock_by_group(cells: DataFrame, master: DataFrame, as_of: dt.date)
     per_code = (cells.where((F.col("measure") == STOCK) & (F.col("week_start") == F.lit(as_of))
                             & F.col("codenumber").isNotNull())
                 .groupBy("codenumber").agg(F.sum("qty").alias("stock")))
-    mult = (group_mapping(master).where(F.col("codenumber").isNotNull()
-                                        & F.col("group_code").isNotNull())
-            .groupBy("codenumber", "group_code").agg(F.count(F.lit(1)).alias("n")))
-    per_group = (per_code.join(mult, "codenumber")
+    per_group = (per_code.join(codenumber_multiplicity(master), "codenumber")
                  .groupBy("group_code").agg(F.sum(F.col("stock") * F.col("n")).alias("stock")))
     return (group_rows(master).join(per_group, "group_code", "left")
             .select(*GROUP_ROW, F.coalesce(F.col("stock"), F.lit(0)).cast("long").alias("stock")))

@@ -24,6 +24,17 @@ def group_mapping(master: DataFrame) -> DataFrame:
     return master.select(*MAPPING_COLUMNS).distinct()
 
 
+def codenumber_multiplicity(master: DataFrame) -> DataFrame:
+    """Per (codenumber, group_code): how many mapping rows join a disposition cell to the group.
+
+    Applying this count to figures pre-aggregated per code number gives the
+    same sums as joining every cell to every mapping row, without copying cells.
+    """
+    return (group_mapping(master).where(F.col("codenumber").isNotNull()
+                                        & F.col("group_code").isNotNull())
+            .groupBy("codenumber", "group_code").agg(F.count(F.lit(1)).alias("n")))
+
+
 def group_mapping_first_rows(master: DataFrame) -> DataFrame:
     """The mapping rows, each at the smallest sheet row holding it (row order matters for lookups)."""
     return master.groupBy(*MAPPING_COLUMNS).agg(F.min("src_row").alias("first_row"))
