@@ -32,7 +32,10 @@ def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con.execute("SET TimeZone = 'UTC'")
     for name in EXTRACTS:
         path = os.path.join(data_dir, f"{name}.parquet")
-        if os.path.exists(path):
+        if os.path.isdir(path):
+            path = os.path.join(path, "*.parquet")
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        elif os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
