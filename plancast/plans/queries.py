@@ -197,6 +197,12 @@ def days_of_supply(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> Da
                                  demand_rate_by_group(spark, data_dir))
 
 
+def days_of_supply_by_week(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Weekly days of supply per group under confirmed supply and forecast demand."""
+    return demand.days_of_supply_by_week(projected_balances(spark, data_dir, as_of),
+                                         demand_rate_by_group(spark, data_dir))
+
+
 def bom_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usage per group, SOI and code number as a long bill-of-materials matrix."""
     return master_ops.bom_matrix(read_extract(spark, data_dir, GROUP_MASTER))

@@ -655,3 +655,15 @@ SELECT 'C1' AS CCN, 'M1' AS MAS_LOC, 'R1' AS REQUEST_DIV,
        CAST(p.order_qty AS DOUBLE) AS ORDER_QTY, ' ' AS FJ_SEIBAN, 'D1' AS DELIVERY,
        'I1' AS INSPECTION, ' ' AS APPLY_SEC_CODE, p.vendor AS vendor_name, p.src_file, p.src_row
 FROM po_requests p LEFT JOIN codes c ON p.vendor = c.vendor"""
+
+DAYS_OF_SUPPLY_BY_WEEK_SQL = _with(_CALENDAR, _CLEAN_DISPO, _MAPPING, _LINES, _flows(False), _BALANCES,
+                                   _OPTION_FORECAST) + """
+, rate AS (
+  SELECT group_code, sum(coalesce(average_5mth, 0.0)) AS average_5mth
+  FROM per_option WHERE group_code IS NOT NULL GROUP BY group_code
+)
+SELECT b.group_code, b.group_description, b.week_start, b.balance,
+       coalesce(r.average_5mth, 0.0) AS demand_per_month,
+       CASE WHEN r.average_5mth > 0 THEN b.balance / (r.average_5mth / 30.0) END AS days_of_supply
+FROM balances b LEFT JOIN rate r ON b.group_code = r.group_code
+WHERE b.scenario = 'Forecast_confirmed'"""
