@@ -338,6 +338,11 @@ def late_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     return edits.late_edits(read_extract(spark, data_dir, SCHEDULE_EDITS))
 
 
+def schedule_edit_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing delay of buyers' edits per buyer and week of editing."""
+    return edits.schedule_edit_lag(read_extract(spark, data_dir, SCHEDULE_EDITS))
+
+
 def confirmed_supply_by_status(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Confirmed supply per group and tracking status after the buyers' edits."""
     return edits.confirmed_supply_by_status(apply_schedule_edits(spark, data_dir, as_of))

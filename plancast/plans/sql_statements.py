@@ -621,6 +621,26 @@ WHERE EXISTS (
     AND (f.edited_at > e.edited_at OR (f.edited_at = e.edited_at AND f.edit_id > e.edit_id))
     AND f.loaded_at < e.loaded_at)"""
 
+SCHEDULE_EDIT_LAG_SQL = """
+WITH ed AS (SELECT DISTINCT ON (edit_id) * FROM schedule_edits),
+late AS (
+  SELECT e.edit_id FROM ed e
+  WHERE EXISTS (
+    SELECT 1 FROM ed f
+    WHERE f.sheet IS NOT DISTINCT FROM e.sheet AND f.group_code IS NOT DISTINCT FROM e.group_code
+      AND f.component IS NOT DISTINCT FROM e.component AND f.supplier IS NOT DISTINCT FROM e.supplier
+      AND f.etd_week IS NOT DISTINCT FROM e.etd_week
+      AND (f.edited_at > e.edited_at OR (f.edited_at = e.edited_at AND f.edit_id > e.edit_id))
+      AND f.loaded_at < e.loaded_at)
+)
+SELECT ed.edited_by, CAST(date_trunc('week', CAST(ed.edited_at AS DATE)) AS DATE) AS edit_week,
+       count(*) AS n_edits,
+       avg((epoch_us(ed.loaded_at) - epoch_us(ed.edited_at)) / 1000000.0) AS mean_lag_seconds,
+       max((epoch_us(ed.loaded_at) - epoch_us(ed.edited_at)) / 1000000.0) AS max_lag_seconds,
+       CAST(count(late.edit_id) AS BIGINT) AS n_late
+FROM ed LEFT JOIN late ON late.edit_id = ed.edit_id
+GROUP BY 1, 2"""
+
 SCHEDULE_EDITS_LATEST_SQL = """
 WITH ed AS (SELECT DISTINCT ON (edit_id) * FROM schedule_edits),
 ranked AS (
