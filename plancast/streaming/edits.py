@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from plancast.operators.edits import LINE_KEY, TRACKING
-from plancast.streaming.ingest import landing_stream, run_query, start_query
+from plancast.streaming.ingest import with_trigger, landing_stream, run_query, start_query
 
 STATE_COLUMNS = LINE_KEY + TRACKING + ["edited_by", "edited_at", "edit_id", "n_edits"]
 
@@ -47,13 +47,14 @@ def _append_versions(state_dir: str):
 def start_edits_state(spark: SparkSession, landing_dir: str, schema: StructType,
                       state_dir: str, checkpoint_dir: str, available_now: bool = True,
                       max_files_per_trigger: int | None = None,
-                      wait: bool = True, state_partitions: int | None = None) -> StreamingQuery:
+                      wait: bool = True, state_partitions: int | None = None,
+                      trigger_interval: str | None = None) -> StreamingQuery:
     """Maintain the tracking-state log at ``state_dir`` from edit files landing in ``landing_dir``."""
     state = latest_edits_stream(landing_stream(spark, landing_dir, schema, max_files_per_trigger))
     writer = (state.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_dir)
               .foreachBatch(_append_versions(state_dir)))
-    writer = writer.trigger(availableNow=True) if available_now else writer
+    writer = with_trigger(writer, available_now, trigger_interval)
     return run_query(start_query(writer, spark, state_partitions), wait)
 
 
