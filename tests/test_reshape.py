@@ -55,3 +55,16 @@ def test_run_stamps(spark):
     r = df.select(cal.calendar_week_stamp(F.to_date("t")).alias("cw"), cal.day_stamp("t").alias("d"),
                   cal.day_stamp("t", True).alias("dt")).first()
     assert (r.cw, r.d, r.dt) == ("CW45_2025", "03112025", "03112025_0905")
+
+
+def test_disposition_pivot_round_trip(spark, sf0001):
+    from plancast.plans import queries as Q
+
+    wide = Q.disposition_pivot(spark, sf0001)
+    weeks = [c for c in wide.columns if c.startswith("W")]
+    assert len(weeks) == 26 and weeks[0] == "W45_2025" and weeks[-1] == "W18_2026"
+    long = reshape.unpivot_periods(wide, ["src_file", "src_row", "codenumber", "measure"], weeks,
+                                   "week_label", "qty").where(F.col("qty").isNotNull())
+    cells = Q.clean_disposition(spark, sf0001)
+    assert long.count() == cells.count()
+    assert long.agg(F.sum("qty")).first()[0] == cells.agg(F.sum("qty")).first()[0]
