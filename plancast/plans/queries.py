@@ -284,8 +284,17 @@ def attach_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_check(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
-    """Planned attach rate of the current month beside its 3- and 6-month history."""
+    """Planned attach rate of the current month beside its 3- and 6-month history.
+
+    Fails with a clear message when the export lacks the current month or one
+    of the six months before it (the statistics would silently use fewer).
+    """
     ctx = planning_context(spark, data_dir, as_of)
+    months = {r.month_start for r in attach_months(spark, data_dir).select("month_start").collect()}
+    needed = [add_months(ctx.current_month, -k) for k in range(attach.LONG_WINDOW + 1)]
+    missing = [m.isoformat()[:7] for m in needed if m not in months]
+    if missing:
+        raise ValueError(f"the attach-rate export has no column for month(s) {', '.join(missing)}")
     return attach.forecast_check(clean_attach_rates(spark, data_dir), ctx.current_month)
 
 
