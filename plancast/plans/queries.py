@@ -1,9 +1,11 @@
 """End-to-end planning queries over a folder of landed extracts.
 
 Every function takes a ``SparkSession`` and the folder holding the extract
-tables and returns a lazy DataFrame; nothing is collected except the handful of
-horizon weeks that parameterise the plans. ``as_of`` pins the planning week
-(default: the first week of the disposition export).
+tables and returns a lazy DataFrame. Only small, bounded values reach the
+driver to parameterise the plans: the horizon weeks, the month headers of the
+attach-rate export, one group's pivot columns, the names of vendors without a
+code. ``as_of`` pins the planning week (default: the first week of the
+disposition export).
 """
 
 from __future__ import annotations
