@@ -13,6 +13,7 @@ import datetime as dt
 import os
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -78,11 +79,20 @@ def _read_horizon(spark: SparkSession, data_dir: str) -> list[dt.date]:
 
 def planning_context(spark: SparkSession, data_dir: str,
                      as_of: str | dt.date | None = None) -> PlanningContext:
-    """Resolve the planning week and horizon for the extracts in ``data_dir``."""
-    weeks = horizon_weeks(spark, data_dir)
+    """Resolve the planning week and horizon for the extracts in ``data_dir``.
+
+    With an explicit planning week, a folder without a disposition export is
+    accepted (its horizon is then that one week).
+    """
     if as_of is None:
         setting = spark.conf.get(AS_OF_SETTING, None)
         as_of = setting if setting else None
+    try:
+        weeks = horizon_weeks(spark, data_dir)
+    except AnalysisException:
+        if as_of is None:
+            raise
+        weeks = []
     if as_of is None:
         if not weeks:
             raise ValueError("the disposition export names no week; pass as_of")

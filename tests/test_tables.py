@@ -22,3 +22,14 @@ def test_csv_extract_round_trip(spark, sf0001, scratch):
     df.write.option("header", "true").csv(os.path.join(scratch, "schedule_edits.csv"))
     back = tables.read_extract(spark, scratch, tables.SCHEDULE_EDITS, fmt="csv")
     assert Counter(spark_rows(back)[1]) == Counter(spark_rows(df)[1])
+
+
+def test_orders_run_without_disposition_when_week_is_given(spark, sf0001, scratch):
+    from plancast.plans import queries as Q
+
+    for name in (tables.PO_REQUESTS, tables.VENDOR_CODES):
+        tables.read_extract(spark, sf0001, name).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    orders = Q.purchase_orders(spark, scratch, as_of="2025-11-05")
+    assert orders.first().PLACED_DATE == "2025/11/03"
+    with pytest.raises(Exception):
+        Q.purchase_orders(spark, scratch)
