@@ -22,7 +22,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from plancast.operators.edits import LINE_KEY, TRACKING
-from plancast.streaming.ingest import with_trigger, landing_stream, run_query, start_query
+from plancast.streaming.ingest import (
+    default_checkpoint,
+    landing_stream,
+    run_query,
+    start_query,
+    with_trigger,
+)
 
 STATE_COLUMNS = LINE_KEY + TRACKING + ["edited_by", "edited_at", "edit_id", "n_edits"]
 
@@ -45,11 +51,17 @@ def _append_versions(state_dir: str):
 
 
 def start_edits_state(spark: SparkSession, landing_dir: str, schema: StructType,
-                      state_dir: str, checkpoint_dir: str, available_now: bool = True,
+                      state_dir: str, checkpoint_dir: str | None = None,
+                      available_now: bool = True,
                       max_files_per_trigger: int | None = None,
                       wait: bool = True, state_partitions: int | None = None,
                       trigger_interval: str | None = None) -> StreamingQuery:
-    """Maintain the tracking-state log at ``state_dir`` from edit files landing in ``landing_dir``."""
+    """Maintain the tracking-state log at ``state_dir`` from edit files landing in ``landing_dir``.
+
+    Progress and state are kept in ``checkpoint_dir`` (default: below
+    ``spark.checkpoint.dir``).
+    """
+    checkpoint_dir = checkpoint_dir or default_checkpoint(spark, "edits_state", state_dir)
     state = latest_edits_stream(landing_stream(spark, landing_dir, schema, max_files_per_trigger))
     writer = (state.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_dir)
