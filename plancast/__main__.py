@@ -51,6 +51,7 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--out", required=True, help="new output folder (query) or output root")
         p.add_argument("--as-of", default=None, help="planning week (ISO date), default: first export week")
         p.add_argument("--master", default=None, help="Spark master URL, default: from the environment")
+    r.add_argument("--run-label", default=None, help="suffix of the report folder, for reruns")
     sub.add_parser("list", help="list queries and report jobs")
     args = parser.parse_args(argv)
 
@@ -68,7 +69,8 @@ def main(argv: list[str] | None = None) -> int:
         write_table(fn(spark, args.data, **extra), args.out)
         print(args.out)
     elif args.command == "report":
-        getattr(reports, args.name)(spark, args.data, args.out, **extra).show(truncate=False)
+        getattr(reports, args.name)(spark, args.data, args.out, run_label=args.run_label,
+                                    **extra).show(truncate=False)
     else:
         constants = OrderConstants(args.ccn, args.mas_loc, args.request_div, args.pur_loc,
                                    args.delivery, args.inspection)

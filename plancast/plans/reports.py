@@ -51,23 +51,26 @@ def _materialise(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 
 def supply_schedule_report(spark: SparkSession, data_dir: str, out_root: str,
-                           as_of: dt.date | str | None = None) -> DataFrame:
+                           as_of: dt.date | str | None = None,
+                           run_label: str | None = None) -> DataFrame:
     """Confirmed and requested schedule lines as two tables, plus the source files."""
     ctx = planning_context(spark, data_dir, as_of)
     plan = read_extract(spark, data_dir, SUPPLY_PLAN)
     master = read_extract(spark, data_dir, GROUP_MASTER)
     lines = supply.build_supply_schedule(plan, master, ctx.as_of)
-    folder = report_folder(out_root, "supply_schedule", ctx.as_of)
+    folder = report_folder(out_root, "supply_schedule", ctx.as_of, run_label)
     lines = _materialise(spark, lines, os.path.join(folder, "_lines"))
     return write_report(spark, {
         "supply_confirmed": lines.where(F.col("kind") == supply.CONFIRMED).drop("kind"),
         "supply_requested": lines.where(F.col("kind") == supply.REQUESTED).drop("kind"),
         "rejects": supply.supply_plan_rejects(plan, master, ctx.as_of),
-    }, out_root, "supply_schedule", ctx.as_of, sources=source_files(plan, master))
+    }, out_root, "supply_schedule", ctx.as_of, sources=source_files(plan, master),
+        run_label=run_label)
 
 
 def balance_report(spark: SparkSession, data_dir: str, out_root: str,
-                   as_of: dt.date | str | None = None, dedupe: bool = False) -> DataFrame:
+                   as_of: dt.date | str | None = None, dedupe: bool = False,
+                   run_label: str | None = None) -> DataFrame:
     """Projected balances with flags, planned receipts, and the inputs they came from.
 
     Written beside the balances: the planned receipts, the mapped disposition,
@@ -75,7 +78,7 @@ def balance_report(spark: SparkSession, data_dir: str, out_root: str,
     """
     ctx = planning_context(spark, data_dir, as_of)
     master = read_extract(spark, data_dir, GROUP_MASTER)
-    folder = report_folder(out_root, "group_balances", ctx.as_of)
+    folder = report_folder(out_root, "group_balances", ctx.as_of, run_label)
     cells = _materialise(spark, cleaning.clean_disposition(read_extract(spark, data_dir, DISPO_EXPORT)),
                          os.path.join(folder, "_disposition"))
     lines = _materialise(spark, supply.build_supply_schedule(read_extract(spark, data_dir, SUPPLY_PLAN),
@@ -90,11 +93,12 @@ def balance_report(spark: SparkSession, data_dir: str, out_root: str,
         "supply_confirmed": lines.where(F.col("kind") == supply.CONFIRMED),
         "supply_requested": lines.where(F.col("kind") == supply.REQUESTED),
         "groups": master,
-    }, out_root, "group_balances", ctx.as_of)
+    }, out_root, "group_balances", ctx.as_of, run_label=run_label)
 
 
 def allocation_report(spark: SparkSession, data_dir: str, out_root: str,
-                      as_of: dt.date | str | None = None) -> DataFrame:
+                      as_of: dt.date | str | None = None,
+                      run_label: str | None = None) -> DataFrame:
     """Gross demand per component and week with stock rows; mapped disposition and master beside it."""
     ctx = planning_context(spark, data_dir, as_of)
     master = read_extract(spark, data_dir, GROUP_MASTER)
@@ -103,11 +107,12 @@ def allocation_report(spark: SparkSession, data_dir: str, out_root: str,
         "demand": demand.allocation_demand(cells, master, ctx.as_of),
         "disposition": balances.disposition_with_groups(cells, master),
         "groups": master,
-    }, out_root, "allocation", ctx.as_of)
+    }, out_root, "allocation", ctx.as_of, run_label=run_label)
 
 
 def demand_rate_report(spark: SparkSession, data_dir: str, out_root: str,
-                       as_of: dt.date | str | None = None) -> DataFrame:
+                       as_of: dt.date | str | None = None,
+                       run_label: str | None = None) -> DataFrame:
     """Per-option and per-group demand rates, with the raw forecast kept beside them."""
     ctx = planning_context(spark, data_dir, as_of)
     raw = read_extract(spark, data_dir, OPTION_FORECAST)
@@ -117,11 +122,12 @@ def demand_rate_report(spark: SparkSession, data_dir: str, out_root: str,
         "demand_per_option": per_option,
         "demand_per_group": demand.demand_rate_by_group(per_option),
         "forecast": raw,
-    }, out_root, "demand_rate", ctx.as_of)
+    }, out_root, "demand_rate", ctx.as_of, run_label=run_label)
 
 
 def forecast_check_report(spark: SparkSession, data_dir: str, out_root: str,
-                          as_of: dt.date | str | None = None) -> DataFrame:
+                          as_of: dt.date | str | None = None,
+                          run_label: str | None = None) -> DataFrame:
     """Attach-rate check: one partition per system ordered by SOI, the system index, all rates."""
     ctx = planning_context(spark, data_dir, as_of)
     rates = cleaning.clean_attach_rates(read_extract(spark, data_dir, ATTACH_EXPORT))
@@ -129,11 +135,13 @@ def forecast_check_report(spark: SparkSession, data_dir: str, out_root: str,
         "check": attach.forecast_check(rates, ctx.current_month),
         "systems": attach.system_index(rates),
         "all_forecast": attach.with_system_key(rates),
-    }, out_root, "forecast_check", ctx.as_of, keyed={"check": ("system", ["soi"])})
+    }, out_root, "forecast_check", ctx.as_of, keyed={"check": ("system", ["soi"])},
+        run_label=run_label)
 
 
 def overview_report(spark: SparkSession, data_dir: str, out_root: str,
-                    as_of: dt.date | str | None = None) -> DataFrame:
+                    as_of: dt.date | str | None = None,
+                    run_label: str | None = None) -> DataFrame:
     """Group overview: index, and per group its BOM, sorted disposition and confirmed supply."""
     ctx = planning_context(spark, data_dir, as_of)
     master = read_extract(spark, data_dir, GROUP_MASTER)
@@ -148,11 +156,12 @@ def overview_report(spark: SparkSession, data_dir: str, out_root: str,
         "bom": ("group_code", ["soi_status", "soi", "component_status", "codenumber"]),
         "disposition": ("group_code", ["measure", "codenumber"]),
         "supply": ("group_code", ["component", "etd_week"]),
-    })
+    }, run_label=run_label)
 
 
 def tracking_report(spark: SparkSession, data_dir: str, out_root: str,
-                    as_of: dt.date | str | None = None) -> DataFrame:
+                    as_of: dt.date | str | None = None,
+                    run_label: str | None = None) -> DataFrame:
     """Schedule with the buyers' latest edits applied, and the tracking values to fix."""
     ctx = planning_context(spark, data_dir, as_of)
     master = read_extract(spark, data_dir, GROUP_MASTER)
@@ -162,7 +171,7 @@ def tracking_report(spark: SparkSession, data_dir: str, out_root: str,
         "schedule": edits.apply_schedule_edits(lines, raw_edits),
         "violations": edits.check_tracking_values(raw_edits),
         "late_edits": edits.late_edits(raw_edits),
-    }, out_root, "schedule_tracking", ctx.as_of)
+    }, out_root, "schedule_tracking", ctx.as_of, run_label=run_label)
 
 
 def purchase_order_export(spark: SparkSession, data_dir: str, out_root: str,
@@ -182,7 +191,8 @@ def purchase_order_export(spark: SparkSession, data_dir: str, out_root: str,
 
 
 def clean_tables_report(spark: SparkSession, data_dir: str, out_root: str,
-                        as_of: dt.date | str | None = None) -> DataFrame:
+                        as_of: dt.date | str | None = None,
+                        run_label: str | None = None) -> DataFrame:
     """The cleaned long tables: disposition, attach rates and option forecast."""
     ctx = planning_context(spark, data_dir, as_of)
     dispo = read_extract(spark, data_dir, DISPO_EXPORT)
@@ -192,7 +202,8 @@ def clean_tables_report(spark: SparkSession, data_dir: str, out_root: str,
         "disposition": cleaning.clean_disposition(dispo),
         "attach_rates": cleaning.clean_attach_rates(attach_raw),
         "option_forecast": cleaning.clean_option_forecast(forecast),
-    }, out_root, "clean_tables", ctx.as_of, sources=source_files(dispo, attach_raw, forecast))
+    }, out_root, "clean_tables", ctx.as_of, sources=source_files(dispo, attach_raw, forecast),
+        run_label=run_label)
 
 
 def store_schedule(spark: SparkSession, data_dir: str, table_root: str,

@@ -139,3 +139,16 @@ def test_upsert_schedule_edits_is_idempotent(spark, sf0001, scratch):
     reports.upsert_schedule_edits(spark, root2, late)
     reports.upsert_schedule_edits(spark, root2, early)
     assert _multiset(read_latest_version(spark, root2)) == _multiset(a)
+
+
+def test_rerun_with_run_label_writes_a_new_folder(spark, sf0001, scratch):
+    first = {r.table: r.path for r in reports.demand_rate_report(spark, sf0001, scratch).collect()}
+    again = {r.table: r.path for r in
+             reports.demand_rate_report(spark, sf0001, scratch, run_label="03112025_0905").collect()}
+    assert "demand_rate_03112025_03112025_0905" in again["demand_per_group"]
+    assert first["demand_per_group"] != again["demand_per_group"]
+    try:
+        reports.demand_rate_report(spark, sf0001, scratch)
+        raise AssertionError("an existing report must not be overwritten")
+    except Exception as exc:
+        assert "already exists" in str(exc).lower() or "path_already_exists" in str(exc).lower()
