@@ -23,16 +23,24 @@ def promote_header(rows: DataFrame, header_row: int, first_col: int = 0,
 
     ``header_row`` is the 1-based sheet row holding the header; columns before
     the 0-based ``first_col`` are skipped; ``first_name`` renames the first
-    kept column (e.g. 'COMPONENT').
+    kept column (e.g. 'COMPONENT'). Workbooks do not store a row's trailing
+    empty cells, so each data row is padded to the header's width: every
+    headed column gives a cell, null when empty.
     """
-    cells = (rows.select(*KEY, "src_row", F.posexplode("cells").alias("col_idx", "value"))
-             .where(F.col("col_idx") >= first_col))
-    header = cells.where(F.col("src_row") == header_row).select(
-        *KEY, "col_idx", F.col("value").alias("header"))
+    head_rows = rows.where(F.col("src_row") == header_row)
+    header = (head_rows.select(*KEY, F.posexplode("cells").alias("col_idx", "header"))
+              .where(F.col("col_idx") >= first_col))
     if first_name is not None:
         header = header.withColumn(
             "header", F.when(F.col("col_idx") == first_col, F.lit(first_name)).otherwise(F.col("header")))
-    data = cells.where(F.col("src_row") > header_row)
+    width = (header.where(F.col("header").isNotNull())
+             .groupBy(*KEY).agg((F.max("col_idx") + 1).alias("_width")))
+    missing = F.greatest(F.lit(0), F.coalesce(F.col("_width"), F.lit(0)) - F.size("cells"))
+    padded = F.concat(F.col("cells"), F.array_repeat(F.lit(None).cast("string"), missing))
+    data = (rows.where(F.col("src_row") > header_row)
+            .join(width, KEY, "left")
+            .select(*KEY, "src_row", F.posexplode(padded).alias("col_idx", "value"))
+            .where(F.col("col_idx") >= first_col))
     return (data.join(header, KEY + ["col_idx"], "left")
             .select(*KEY, "src_row", F.col("col_idx").cast("int"), "header", "value"))
 
@@ -70,3 +78,33 @@ def supply_plan_from_cells(cells: DataFrame, component_header: str = "COMPONENT"
     return (weeks.join(attrs, ["src_file", "src_row"], "left")
             .select("component", "factory", "date_tag", "supplier", "week_header", "col_idx", "qty",
                     "src_file", "src_row"))
+
+
+# Header texts of the disposition export's key columns.
+DISPO_CODENUMBER_HEADER = "SAP - Product Number Print"
+DISPO_FIGURE_HEADER = "Figure"
+# Week column headers: 'W{ISO week}.{ISO year}'.
+DISPO_WEEK_PATTERN = r"^\s*W\d{1,2}\.\d{4}\s*$"
+
+
+def dispo_cells_from_sheet(cells: DataFrame, codenumber_header: str = DISPO_CODENUMBER_HEADER,
+                           figure_header: str = DISPO_FIGURE_HEADER,
+                           week_pattern: str = DISPO_WEEK_PATTERN) -> DataFrame:
+    """Disposition cells in the landed layout from a promoted export sheet.
+
+    ``cells`` comes from ``promote_header`` (header on the first row). Columns
+    whose header is a week label become one cell row each, carrying the sheet
+    row's code number and figure and the raw cell text, like the landed
+    ``dispo_export`` table; descriptive columns are dropped.
+    """
+    h = F.col("header")
+    attrs = (cells.where(h.isin(codenumber_header, figure_header))
+             .groupBy("src_file", "src_row")
+             .agg(F.max(F.when(h == codenumber_header, F.col("value"))).alias("codenumber"),
+                  F.max(F.when(h == figure_header, F.col("value"))).alias("figure")))
+    weeks = (cells.where(h.rlike(week_pattern))
+             .select("src_file", "src_row", F.trim(h).alias("week_label"), "col_idx",
+                     F.col("value").alias("qty_text")))
+    return (weeks.join(attrs, ["src_file", "src_row"], "left")
+            .select("codenumber", "figure", "week_label", "col_idx", "qty_text", "src_file",
+                    "src_row"))
