@@ -45,6 +45,28 @@ def promote_header(rows: DataFrame, header_row: int, first_col: int = 0,
             .select(*KEY, "src_row", F.col("col_idx").cast("int"), "header", "value"))
 
 
+def sheet_cells(cells: DataFrame, keys: dict[str, str], is_period: F.Column,
+                period_name: str = "period_header", value_name: str = "value") -> DataFrame:
+    """Landed cell rows from a promoted sheet: one row per period column of each sheet row.
+
+    ``keys`` maps output column names to the header texts of the sheet's
+    descriptive columns, whose values are repeated on every cell of the row;
+    ``is_period`` (an expression on ``header``) picks the period columns. The
+    descriptive values come from one aggregate per sheet row, joined back on
+    the row key.
+    """
+    h = F.col("header")
+    attrs = (cells.where(h.isin(*keys.values()))
+             .groupBy("src_file", "src_row")
+             .agg(*[F.max(F.when(h == text, F.col("value"))).alias(name)
+                    for name, text in keys.items()]))
+    periods = (cells.where(is_period)
+               .select("src_file", "src_row", F.col("header").alias(period_name), "col_idx",
+                       F.col("value").alias(value_name)))
+    return (periods.join(attrs, ["src_file", "src_row"], "left")
+            .select(*keys, period_name, "col_idx", value_name, "src_file", "src_row"))
+
+
 # Header texts of the supplier commitment sheet's descriptive columns.
 SUPPLY_FACTORY_HEADER = "factory\n(destination)"
 SUPPLY_TAG_HEADER = "date"
@@ -62,22 +84,12 @@ def supply_plan_from_cells(cells: DataFrame, component_header: str = "COMPONENT"
     are ETD weeks; each becomes one cell row with the sheet row's component,
     factory, row tag and supplier, like the landed ``supply_plan`` table.
     """
-    h = F.col("header")
-
-    def attr(name: str) -> F.Column:
-        return F.max(F.when(h == name, F.col("value")))
-
-    attrs = (cells.where(h.isin(component_header, factory_header, tag_header, supplier_header))
-             .groupBy("src_file", "src_row")
-             .agg(attr(component_header).alias("component"), attr(factory_header).alias("factory"),
-                  attr(tag_header).alias("date_tag"), attr(supplier_header).alias("supplier")))
-    weeks = (cells.withColumn("week_header", excel_serial_date("header"))
-             .where(F.col("week_header").isNotNull())
-             .select("src_file", "src_row", "week_header", "col_idx",
-                     F.col("value").try_cast("double").alias("qty")))
-    return (weeks.join(attrs, ["src_file", "src_row"], "left")
-            .select("component", "factory", "date_tag", "supplier", "week_header", "col_idx", "qty",
-                    "src_file", "src_row"))
+    long = sheet_cells(cells, {"component": component_header, "factory": factory_header,
+                               "date_tag": tag_header, "supplier": supplier_header},
+                       excel_serial_date("header").isNotNull(), value_name="qty_text")
+    return long.select("component", "factory", "date_tag", "supplier",
+                       excel_serial_date("period_header").alias("week_header"), "col_idx",
+                       F.col("qty_text").try_cast("double").alias("qty"), "src_file", "src_row")
 
 
 # Header texts of the disposition export's key columns.
@@ -97,14 +109,38 @@ def dispo_cells_from_sheet(cells: DataFrame, codenumber_header: str = DISPO_CODE
     row's code number and figure and the raw cell text, like the landed
     ``dispo_export`` table; descriptive columns are dropped.
     """
-    h = F.col("header")
-    attrs = (cells.where(h.isin(codenumber_header, figure_header))
-             .groupBy("src_file", "src_row")
-             .agg(F.max(F.when(h == codenumber_header, F.col("value"))).alias("codenumber"),
-                  F.max(F.when(h == figure_header, F.col("value"))).alias("figure")))
-    weeks = (cells.where(h.rlike(week_pattern))
-             .select("src_file", "src_row", F.trim(h).alias("week_label"), "col_idx",
-                     F.col("value").alias("qty_text")))
-    return (weeks.join(attrs, ["src_file", "src_row"], "left")
-            .select("codenumber", "figure", "week_label", "col_idx", "qty_text", "src_file",
-                    "src_row"))
+    long = sheet_cells(cells, {"codenumber": codenumber_header, "figure": figure_header},
+                       F.col("header").rlike(week_pattern), value_name="qty_text")
+    return long.select("codenumber", "figure", F.trim("period_header").alias("week_label"),
+                       "col_idx", "qty_text", "src_file", "src_row")
+
+
+# Header texts of the attach-rate export's descriptive columns.
+ATTACH_HEADERS = {
+    "system_submodel": "System SubModel",
+    "system_status": "System SubModel - Sales Status Code",
+    "soi_submodel": "SOI SubModel",
+    "soi_code": "SOI SubModel - Product Code",
+    "soi_sales_text": "SOI SubModel - Sales Text",
+    "av_comment": "SOI SubModel - Availability list -Comment",
+    "soi_status": "System SubModel Sales Status Code",
+    "measure": "Measure",
+}
+
+
+def attach_cells_from_sheet(cells: DataFrame, headers: dict[str, str] | None = None) -> DataFrame:
+    """Attach-rate cells in the landed layout: month columns are headers ending in '-FYyy]'."""
+    long = sheet_cells(cells, headers or ATTACH_HEADERS,
+                       F.col("header").rlike(r"-FY\d{1,2}\]\s*$"), "month_header", "rate_text")
+    return long.select(*(headers or ATTACH_HEADERS), "month_header", "col_idx",
+                       F.col("rate_text").try_cast("double").alias("rate"), "src_file", "src_row")
+
+
+def forecast_cells_from_sheet(cells: DataFrame, product_header: str = "Product Code",
+                              measure_header: str = "Measure") -> DataFrame:
+    """Option-forecast cells in the landed layout: every column after the two keys is a period."""
+    keys = {"product_code": product_header, "measure": measure_header}
+    long = sheet_cells(cells, keys, F.col("header").isNotNull()
+                       & ~F.col("header").isin(product_header, measure_header), value_name="qty_text")
+    return long.select("product_code", "measure", "period_header", "col_idx",
+                       F.col("qty_text").try_cast("double").alias("qty"), "src_file", "src_row")

@@ -75,3 +75,27 @@ def test_column_index():
     assert wb.column_index("A1") == 0
     assert wb.column_index("E3") == 4
     assert wb.column_index("AA10") == 26
+
+
+def test_sheet_cells_for_attach_and_forecast_layouts(spark):
+    # Made-up promoted cells of one attach-rate row and one forecast row.
+    ddl = "src_file string, sheet string, src_row long, col_idx int, header string, value string"
+    attach = spark.createDataFrame([
+        ("a.xlsx", "S", 5, 0, "System SubModel", "Sys 1"),
+        ("a.xlsx", "S", 5, 1, "Measure", "Attach Rate As Is"),
+        ("a.xlsx", "S", 5, 2, "SOI SubModel - Product Code", "SOI1"),
+        ("a.xlsx", "S", 5, 8, "Attach Rate Units per Sys. [Apr-FY24]", "0.5"),
+        ("a.xlsx", "S", 5, 9, "Attach Rate Units per Sys. [May-FY24]", None),
+    ], ddl)
+    rows = hdr.attach_cells_from_sheet(attach).orderBy("col_idx").collect()
+    assert [(r.system_submodel, r.measure, r.soi_code, r.col_idx, r.rate) for r in rows] == [
+        ("Sys 1", "Attach Rate As Is", "SOI1", 8, 0.5), ("Sys 1", "Attach Rate As Is", "SOI1", 9, None)]
+    forecast = spark.createDataFrame([
+        ("f.xlsx", "S", 2, 0, "Product Code", "SOI1"),
+        ("f.xlsx", "S", 2, 1, "Measure", "Units"),
+        ("f.xlsx", "S", 2, 2, "Lead time wks", "14"),
+        ("f.xlsx", "S", 2, 3, "Units [Nov 2025]", "44"),
+    ], ddl)
+    got = [(r.product_code, r.period_header, r.qty) for r in
+           hdr.forecast_cells_from_sheet(forecast).orderBy("col_idx").collect()]
+    assert got == [("SOI1", "Lead time wks", 14.0), ("SOI1", "Units [Nov 2025]", 44.0)]
