@@ -18,7 +18,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from plancast.functions.calendar import monday, week_from_label
-from plancast.sources.tables import DISPO_EXPORT, extract_path, read_extract
+from plancast.operators.cleaning import month_labels
+from plancast.sources.tables import ATTACH_EXPORT, DISPO_EXPORT, extract_path, read_extract
 
 AS_OF_SETTING = "plancast.as_of"
 
@@ -44,16 +45,17 @@ def _parse_date(value: str | dt.date) -> dt.date:
 
 
 _HORIZONS: dict[tuple, tuple[dt.date, ...]] = {}
+_MONTHS: dict[tuple, tuple[dt.date, ...]] = {}
 
 
-def _snapshot_key(spark: SparkSession, data_dir: str) -> tuple:
-    path = extract_path(data_dir, DISPO_EXPORT)
+def _snapshot_key(spark: SparkSession, data_dir: str, table: str = DISPO_EXPORT) -> tuple:
+    path = extract_path(data_dir, table)
     try:
         st = os.stat(path)
         stamp = (st.st_mtime_ns, st.st_size)
     except OSError:
         stamp = None
-    return spark.conf.get("spark.app.id", ""), os.path.abspath(data_dir), stamp
+    return spark.conf.get("spark.app.id", ""), os.path.abspath(data_dir), table, stamp
 
 
 def horizon_weeks(spark: SparkSession, data_dir: str) -> list[dt.date]:
@@ -68,6 +70,15 @@ def horizon_weeks(spark: SparkSession, data_dir: str) -> list[dt.date]:
     return list(_HORIZONS[key])
 
 
+def attach_months(spark: SparkSession, data_dir: str) -> list[dt.date]:
+    """First days of the attach-rate export's month columns, in order (remembered per snapshot)."""
+    key = _snapshot_key(spark, data_dir, ATTACH_EXPORT)
+    if key not in _MONTHS:
+        rows = month_labels(read_extract(spark, data_dir, ATTACH_EXPORT)).select("month_start").collect()
+        _MONTHS[key] = tuple(sorted({r.month_start for r in rows if r.month_start is not None}))
+    return list(_MONTHS[key])
+
+
 def _read_horizon(spark: SparkSession, data_dir: str) -> list[dt.date]:
     weeks = (read_extract(spark, data_dir, DISPO_EXPORT)
              .select("week_label").distinct()

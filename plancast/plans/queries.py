@@ -13,13 +13,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from plancast.functions.calendar import add_months
 from plancast.operators import attach, audit, cleaning, demand, edits, overview, purchasing, reshape
 from plancast.operators import balances as bal
 from plancast.operators import master as master_ops
 from plancast.operators import supply as sup
+from plancast.plans.context import attach_months as export_months
 from plancast.plans.context import planning_context
 from plancast.sources.tables import (
     ATTACH_EXPORT,
@@ -292,7 +292,7 @@ def forecast_check(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> Da
     of the six months before it (the statistics would silently use fewer).
     """
     ctx = planning_context(spark, data_dir, as_of)
-    months = {r.month_start for r in attach_months(spark, data_dir).select("month_start").collect()}
+    months = set(export_months(spark, data_dir))
     needed = [add_months(ctx.current_month, -k) for k in range(attach.LONG_WINDOW + 1)]
     missing = [m.isoformat()[:7] for m in needed if m not in months]
     if missing:
@@ -317,12 +317,11 @@ def excluded_cs_systems(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_attach_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing 3- and 6-month attach-rate statistics for every month with six months of history."""
-    months = attach_months(spark, data_dir).agg(F.min("month_start").alias("lo"),
-                                                F.max("month_start").alias("hi")).first()
-    if months is None or months.lo is None:
+    months = export_months(spark, data_dir)
+    if not months:
         raise ValueError("the attach-rate export names no month")
-    first = add_months(months.lo, attach.LONG_WINDOW)
-    return attach.rolling_attach_stats(clean_attach_rates(spark, data_dir), first, months.hi)
+    first = add_months(months[0], attach.LONG_WINDOW)
+    return attach.rolling_attach_stats(clean_attach_rates(spark, data_dir), first, months[-1])
 
 
 def attach_rate_median_approx(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
