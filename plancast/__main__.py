@@ -3,6 +3,8 @@
     python -m plancast query projected_balances --data /extracts/2025-W45 --out /results/balances
     python -m plancast report balance_report --data /extracts/2025-W45 --out /reports
     python -m plancast orders --data /extracts/2025-W45 --out /orders --ccn C1 --mas-loc M1 ...
+    python -m plancast schedule-store --data /extracts/2025-W45 --table /tables/schedule
+    python -m plancast schedule-upsert --edits /extracts/2025-W45/schedule_edits.parquet --table /tables/schedule
     python -m plancast list
 
 A query result is written as a new Parquet folder; a report job writes its
@@ -52,6 +54,15 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--as-of", default=None, help="planning week (ISO date), default: first export week")
         p.add_argument("--master", default=None, help="Spark master URL, default: from the environment")
     r.add_argument("--run-label", default=None, help="suffix of the report folder, for reruns")
+    st = sub.add_parser("schedule-store", help="store the supply schedule as version 0 of a table")
+    st.add_argument("--data", required=True)
+    st.add_argument("--table", required=True)
+    st.add_argument("--as-of", default=None)
+    st.add_argument("--master", default=None)
+    up = sub.add_parser("schedule-upsert", help="merge an edits file into the stored schedule")
+    up.add_argument("--edits", required=True, help="Parquet file or folder of tracking edits")
+    up.add_argument("--table", required=True)
+    up.add_argument("--master", default=None)
     sub.add_parser("list", help="list queries and report jobs")
     args = parser.parse_args(argv)
 
@@ -68,6 +79,10 @@ def main(argv: list[str] | None = None) -> int:
             extra = {}
         write_table(fn(spark, args.data, **extra), args.out)
         print(args.out)
+    elif args.command == "schedule-store":
+        print(reports.store_schedule(spark, args.data, args.table, **extra))
+    elif args.command == "schedule-upsert":
+        print(reports.upsert_schedule_edits(spark, args.table, spark.read.parquet(args.edits)))
     elif args.command == "report":
         getattr(reports, args.name)(spark, args.data, args.out, run_label=args.run_label,
                                     **extra).show(truncate=False)

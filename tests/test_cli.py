@@ -15,3 +15,13 @@ def test_list_and_query(spark, sf0001, scratch, capsys):
     out2 = os.path.join(scratch, "grid")
     assert main(["query", "group_index", "--data", sf0001, "--out", out2, "--as-of", "2025-11-05"]) == 0
     assert spark.read.parquet(out2).count() > 0
+
+
+def test_schedule_store_and_upsert(spark, sf0001, scratch, capsys):
+    from plancast.sinks.writers import latest_version
+
+    table = os.path.join(scratch, "schedule")
+    assert main(["schedule-store", "--data", sf0001, "--table", table]) == 0
+    edits = os.path.join(sf0001, "schedule_edits.parquet")
+    assert main(["schedule-upsert", "--edits", edits, "--table", table]) == 0
+    assert latest_version(spark, table) == 1
