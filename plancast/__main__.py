@@ -72,7 +72,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
 
     spark = build_session(args.master)
-    extra = {"as_of": args.as_of} if args.as_of else {}
+    extra = {"as_of": args.as_of} if getattr(args, "as_of", None) else {}
     if args.command == "query":
         fn = getattr(queries, args.name)
         if "as_of" not in inspect.signature(fn).parameters:
