@@ -1,0 +1 @@
+"""DataFrame -> DataFrame transformations, one module per planning domain."""
