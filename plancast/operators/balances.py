@@ -236,3 +236,24 @@ def short_group_components(flags: DataFrame, master: DataFrame,
     return (short.join(parts, "group_code")
             .select(*GROUP_ROW, "component", "codenumber", "first_short_week",
                     "min_balance_19"))
+
+
+def net_requirements(balances: DataFrame, scenario: str = "Forecast_confirmed") -> DataFrame:
+    """Extra supply needed per group row and week to keep the balance from going negative.
+
+    The cumulative requirement by week w is the largest shortfall (negative
+    balance) of weeks up to w, since supply added earlier carries forward; the
+    net requirement of week w is its increase over the week before. Rows are
+    the weeks with a positive net requirement (the order proposals).
+    """
+    part = Window.partitionBy(*GROUP_ROW).orderBy("week_start")
+    shortfall = F.greatest(F.lit(0.0), -F.col("balance"))
+    cumulative = F.max(shortfall).over(part.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    b = (balances.where(F.col("scenario") == scenario)
+         .withColumn("cumulative_requirement", cumulative))
+    net = F.col("cumulative_requirement") - F.coalesce(
+        F.lag("cumulative_requirement").over(part), F.lit(0.0))
+    return (b.withColumn("net_requirement", net)
+            .where(F.col("net_requirement") > 0)
+            .select(*GROUP_ROW, "week_start", "balance", "cumulative_requirement",
+                    "net_requirement"))

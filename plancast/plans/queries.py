@@ -151,6 +151,11 @@ def shortage_flags_as_saved(spark: SparkSession, data_dir: str, as_of: AsOf = No
     return bal.shortage_flags_as_saved(projected_balances(spark, data_dir, as_of))
 
 
+def net_requirements(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Weekly extra supply per group that keeps the confirmed-supply balance at or above zero."""
+    return bal.net_requirements(projected_balances(spark, data_dir, as_of))
+
+
 def short_group_components(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Components and code numbers of groups short under confirmed supply."""
     return bal.short_group_components(shortage_flags(spark, data_dir, as_of),

@@ -322,6 +322,22 @@ SELECT group_code, group_description, scenario,
          AS negative_balance
 FROM balances GROUP BY group_code, group_description, scenario"""
 
+NET_REQUIREMENTS_SQL = _with(_CALENDAR, _CLEAN_DISPO, _MAPPING, _LINES, _flows(False),
+                             _BALANCES) + """
+, cum AS (
+  SELECT group_code, group_description, week_start, balance,
+         max(greatest(0.0, -balance)) OVER (PARTITION BY group_code, group_description ORDER BY week_start
+                                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+           AS cumulative_requirement
+  FROM balances WHERE scenario = 'Forecast_confirmed'
+),
+needs AS (
+  SELECT *, cumulative_requirement - coalesce(lag(cumulative_requirement) OVER
+           (PARTITION BY group_code, group_description ORDER BY week_start), 0.0) AS net_requirement
+  FROM cum
+)
+SELECT * FROM needs WHERE net_requirement > 0"""
+
 SHORT_GROUP_COMPONENTS_SQL = _with(_CALENDAR, _CLEAN_DISPO, _MAPPING, _LINES, _flows(False),
                                    _BALANCES, _FLAGS) + """
 SELECT f.group_code, f.group_description, p.component, p.codenumber, f.first_short_week, f.min_balance_19

@@ -130,3 +130,13 @@ def test_supply_tags(spark):
     lines = supply.build_supply_schedule(plan, master, dt.date(2025, 11, 3)).collect()
     assert sorted((r.src_row, r.kind) for r in lines) == [
         (4, "confirmed"), (5, "requested"), (8, "confirmed"), (8, "requested")]
+
+
+def test_net_requirements_example(spark):
+    cells, lines = _example(spark)
+    master = _master(spark, [("G", "Group G", "C1", "100", 2)])
+    bal = balances.projected_balances(balances.weekly_flows(cells, master, lines, W, W[0]))
+    rows = [(r.week_start, r.net_requirement) for r in balances.net_requirements(bal).collect()]
+    # Forecast_confirmed balances 60, 25, -25: 25 units are needed in week 3.
+    assert rows == [(W[2], 25.0)]
+

@@ -24,6 +24,7 @@ CASES = [
     ("shortage_flags", R.SHORTAGE_FLAGS_SQL),
     ("shortage_flags_as_saved", R.SHORTAGE_FLAGS_AS_SAVED_SQL),
     ("short_group_components", R.SHORT_GROUP_COMPONENTS_SQL),
+    ("net_requirements", R.NET_REQUIREMENTS_SQL),
 ]
 
 
