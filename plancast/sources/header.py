@@ -144,3 +144,37 @@ def forecast_cells_from_sheet(cells: DataFrame, product_header: str = "Product C
                        & ~F.col("header").isin(product_header, measure_header), value_name="qty_text")
     return long.select("product_code", "measure", "period_header", "col_idx",
                        F.col("qty_text").try_cast("double").alias("qty"), "src_file", "src_row")
+
+
+def table_from_sheet(cells: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """A plain table from a promoted sheet: one row per sheet row, columns picked by header text.
+
+    ``columns`` maps output names to header texts; values stay text. Used for
+    the non-wide sheets such as the purchase-order template.
+    """
+    h = F.col("header")
+    return (cells.where(h.isin(*columns.values()))
+            .groupBy("src_file", "src_row")
+            .agg(*[F.max(F.when(h == text, F.col("value"))).alias(name)
+                   for name, text in columns.items()])
+            .select(*columns, "src_file", "src_row"))
+
+
+# Header texts of the purchase-order template sheets.
+PO_HEADERS = {"requestor": "REQUESTOR", "vendor": "VENDOR", "pr_item": "PR_ITEM",
+              "reqd_date": "REQD_DATE", "order_qty": "ORDER_QTY"}
+VENDOR_CODE_HEADERS = {"vendor": "VENDOR", "code": "CODE"}
+
+
+def po_lines_from_sheet(cells: DataFrame) -> DataFrame:
+    """Purchase-order template lines in the landed layout (dates are serial day numbers)."""
+    t = table_from_sheet(cells, PO_HEADERS)
+    return t.select("requestor", "vendor", "pr_item",
+                    excel_serial_date("reqd_date").alias("reqd_date"),
+                    F.col("order_qty").try_cast("double").alias("order_qty"), "src_file", "src_row")
+
+
+def vendor_codes_from_sheet(cells: DataFrame) -> DataFrame:
+    """Vendor-code rows in the landed layout."""
+    t = table_from_sheet(cells, VENDOR_CODE_HEADERS)
+    return t.select("vendor", F.col("code").try_cast("double").cast("long").alias("code"), "src_row")
