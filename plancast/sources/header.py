@@ -178,3 +178,16 @@ def vendor_codes_from_sheet(cells: DataFrame) -> DataFrame:
     """Vendor-code rows in the landed layout."""
     t = table_from_sheet(cells, VENDOR_CODE_HEADERS)
     return t.select("vendor", F.col("code").try_cast("double").cast("long").alias("code"), "src_row")
+
+
+# Header texts of the master sheet ('groups').
+GROUP_MASTER_HEADERS = {"group_code": "GROUP", "group_description": "GROUP_DESCRIPTION",
+                        "group_status": "GROUP_STATUS", "component": "COMPONENT",
+                        "component_status": "COMPONENT_status", "codenumber": "CODENUMBER",
+                        "soi": "SOI", "soi_status": "SOI_status", "usage": "USAGE"}
+
+
+def group_master_from_sheet(cells: DataFrame) -> DataFrame:
+    """Master rows in the landed layout from a promoted 'groups' sheet."""
+    t = table_from_sheet(cells, GROUP_MASTER_HEADERS)
+    return t.withColumn("usage", F.col("usage").try_cast("double"))

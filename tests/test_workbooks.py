@@ -99,3 +99,23 @@ def test_sheet_cells_for_attach_and_forecast_layouts(spark):
     got = [(r.product_code, r.period_header, r.qty) for r in
            hdr.forecast_cells_from_sheet(forecast).orderBy("col_idx").collect()]
     assert got == [("SOI1", "Lead time wks", 14.0), ("SOI1", "Units [Nov 2025]", 44.0)]
+
+
+def test_tabular_sheets(spark):
+    # Made-up promoted cells of a master sheet and a purchase-order template.
+    ddl = "src_file string, sheet string, src_row long, col_idx int, header string, value string"
+    master = spark.createDataFrame([
+        ("m.xlsx", "groups", 2, 0, "GROUP", "G1"), ("m.xlsx", "groups", 2, 3, "COMPONENT", "C1"),
+        ("m.xlsx", "groups", 2, 5, "CODENUMBER", "100"), ("m.xlsx", "groups", 2, 8, "USAGE", "2"),
+        ("m.xlsx", "groups", 3, 0, "GROUP", None), ("m.xlsx", "groups", 3, 8, "USAGE", None),
+    ], ddl)
+    rows = {r.src_row: r for r in hdr.group_master_from_sheet(master).collect()}
+    assert (rows[2].group_code, rows[2].component, rows[2].codenumber, rows[2].usage) == ("G1", "C1", "100", 2.0)
+    assert rows[3].group_code is None and rows[3].usage is None
+    po = spark.createDataFrame([
+        ("p.xlsx", "po_data", 2, 0, "REQUESTOR", "PLN-1"), ("p.xlsx", "po_data", 2, 1, "VENDOR", "V AB"),
+        ("p.xlsx", "po_data", 2, 3, "REQD_DATE", "45964"), ("p.xlsx", "po_data", 2, 4, "ORDER_QTY", "7.0"),
+    ], ddl)
+    line = hdr.po_lines_from_sheet(po).first()
+    assert (line.requestor, line.vendor, line.reqd_date, line.order_qty) == (
+        "PLN-1", "V AB", dt.date(2025, 11, 3), 7.0)
