@@ -152,3 +152,11 @@ def test_rerun_with_run_label_writes_a_new_folder(spark, sf0001, scratch):
         raise AssertionError("an existing report must not be overwritten")
     except Exception as exc:
         assert "already exists" in str(exc).lower() or "path_already_exists" in str(exc).lower()
+
+
+def test_allocation_report_round_trip(spark, sf0001, scratch):
+    manifest = {r.table: r for r in reports.allocation_report(spark, sf0001, scratch).collect()}
+    assert set(manifest) == {"demand", "disposition", "groups"}
+    written = spark.read.parquet(manifest["demand"].path)
+    assert _multiset(written) == _multiset(Q.allocation_demand(spark, sf0001))
+    assert manifest["groups"].n_rows == spark.read.parquet(os.path.join(sf0001, "group_master.parquet")).count()
