@@ -65,3 +65,18 @@ def test_quantity_rule_matches_exact_truncation(spark, texts):
     got = [r.q for r in df.select(to_quantity(F.col("t")).alias("q")).collect()]
     want = [int(decimal.Decimal(t.strip().replace("'", ""))) for t in texts]
     assert got == want
+
+
+def test_days_of_supply_from_its_parts(spark, sf001):
+    stock = {(r.group_code, r.group_description): r.stock for r in Q.opening_stock_by_group(spark, sf001).collect()}
+    rate = {r.group_code: r.average_5mth for r in Q.demand_rate_by_group(spark, sf001).collect()}
+    rows = Q.days_of_supply(spark, sf001).collect()
+    assert len(rows) == len(stock)
+    for r in rows:
+        per_month = rate.get(r.group_code) or 0.0
+        assert r.stock == stock[(r.group_code, r.group_description)]
+        assert r.demand_per_month == per_month
+        if per_month > 0:
+            assert abs(r.days_of_supply - r.stock / (per_month / 30.0)) < 1e-6
+        else:
+            assert r.days_of_supply is None
