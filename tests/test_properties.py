@@ -80,3 +80,17 @@ def test_days_of_supply_from_its_parts(spark, sf001):
             assert abs(r.days_of_supply - r.stock / (per_month / 30.0)) < 1e-6
         else:
             assert r.days_of_supply is None
+
+
+def test_group_overview_counts_its_sections(spark, sf001):
+    from collections import Counter as C
+
+    bom = C(r.group_code for r in Q.bom_matrix(spark, sf001).collect())
+    dispo = C(r.group_code for r in Q.overview_disposition(spark, sf001).collect() if r.group_code)
+    supply = C(r.group_code for r in Q.group_confirmed_supply(spark, sf001).collect() if r.group_code)
+    rows = Q.group_overview(spark, sf001).collect()
+    assert len(rows) == Q.group_index(spark, sf001).count()
+    for r in rows:
+        assert r.bom_cells == bom.get(r.group_code, 0)
+        assert r.disposition_rows == dispo.get(r.group_code, 0)
+        assert r.supply_rows == supply.get(r.group_code, 0)
