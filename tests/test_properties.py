@@ -94,3 +94,18 @@ def test_group_overview_counts_its_sections(spark, sf001):
         assert r.bom_cells == bom.get(r.group_code, 0)
         assert r.disposition_rows == dispo.get(r.group_code, 0)
         assert r.supply_rows == supply.get(r.group_code, 0)
+
+
+def test_bom_pivot_matches_long_bom(spark, sf001):
+    from plancast.operators.overview import PIVOT_SEPARATOR, largest_bom_group
+
+    master = spark.read.parquet(f"{sf001}/group_master.parquet")
+    group = largest_bom_group(master)
+    long = {(r.soi_status, r.soi, f"{r.component_status}{PIVOT_SEPARATOR}{r.codenumber}"): r.usage
+            for r in Q.bom_matrix(spark, sf001).where(F.col("group_code") == group).collect()}
+    wide = Q.bom_pivot_one_group(spark, sf001)
+    cols = [c for c in wide.columns if c not in ("soi_status", "soi")]
+    assert {k[2] for k in long} == set(cols)
+    for r in wide.collect():
+        for c in cols:
+            assert r[c] == long.get((r.soi_status, r.soi, c), 0.0)
