@@ -1,0 +1,19 @@
+"""Lineage cuts that survive lost executors."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from plancast.session import checkpoint_root
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, keep it in the shared checkpoint folder and read it from there.
+
+    Spark deletes the files when nothing refers to them any more, if the session asks for that
+    (``spark.cleaner.referenceTracking.cleanCheckpoints``).
+    """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint()
