@@ -58,20 +58,43 @@ def _bytes_of_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
-class Vocabulary:
-    """Token bytes, merges and the tables that the encoder and the decoder look up."""
+class Tokens:
+    """The bytes of each token, end to end, with the table of offsets that the decoder looks up."""
 
-    def __init__(self, text: str):
-        spec = json.loads(text)
+    def __init__(self, spec: dict):
         letters = _bytes_of_letters()
         ids = spec["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        size = 1 + max([*ids.values(), *self.special.values()])
-        self.token: list[bytes] = [b""] * size
+        self.token: list[bytes] = [b""] * (1 + max([*ids.values(), *self.special.values()]))
         for word, i in ids.items():
             if word not in self.special:
                 self.token[i] = bytes(letters[c] for c in word)
-        self.by_bytes = {b: i for i, b in enumerate(self.token) if b}
+        for name, i in self.special.items():
+            self.token[i] = name.encode()
+        self.length = [len(b) for b in self.token]
+        self.blob = np.frombuffer(b"".join(self.token), dtype=np.uint8)
+        self.offsets = np.concatenate(([0], np.cumsum(self.length)))
+
+    def decode(self, ids: np.ndarray, step: int = 1 << 18) -> str:
+        """The text of token ids: each id's bytes lie between two entries of the offset table."""
+        out = []
+        ids = ids[(ids >= 0) & (ids < len(self.token))]
+        for part in (ids[i:i + step] for i in range(0, len(ids), step)):
+            starts = self.offsets[part]
+            lengths = self.offsets[part + 1] - starts
+            ends = np.cumsum(lengths)
+            out.append(self.blob[np.arange(ends[-1]) + np.repeat(starts - ends + lengths, lengths)].tobytes())
+        return b"".join(out).decode("utf-8", errors="replace")
+
+
+class Vocabulary(Tokens):
+    """Adds the merges and the tables that the encoder looks up."""
+
+    def __init__(self, spec: dict):
+        super().__init__(spec)
+        ids = spec["model"]["vocab"]
+        special = set(self.special.values())
+        self.by_bytes = {b: i for i, b in enumerate(self.token) if b and i not in special}
         self.rank: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int, int]] = {}
         for rank, pair in enumerate(spec["model"]["merges"]):
@@ -85,11 +108,6 @@ class Vocabulary:
         self.automaton.make_automaton()
         self.shorter = [self._longest_start(b) for b in self.token]
         self.beside: dict[tuple[int, int], bool] = {}
-        for name, i in self.special.items():
-            self.token[i] = name.encode()
-        self.length = [len(b) for b in self.token]
-        self.blob = np.frombuffer(b"".join(self.token), dtype=np.uint8)
-        self.offsets = np.concatenate(([0], np.cumsum(self.length)))
         self.split_special = re.compile("|".join(map(re.escape, self.special)))
         self.library_split = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
         self.known_words = Remembered(self._encode_word)
@@ -182,17 +200,6 @@ class Vocabulary:
             at = m.end()
         return b"".join([*out, self._encode_ordinary(text[at:])])
 
-    def decode(self, ids: np.ndarray, step: int = 1 << 18) -> str:
-        """The text of token ids: each id's bytes lie between two entries of the offset table."""
-        out = []
-        ids = ids[(ids >= 0) & (ids < len(self.token))]
-        for part in (ids[i:i + step] for i in range(0, len(ids), step)):
-            starts = self.offsets[part]
-            lengths = self.offsets[part + 1] - starts
-            ends = np.cumsum(lengths)
-            out.append(self.blob[np.arange(ends[-1]) + np.repeat(starts - ends + lengths, lengths)].tobytes())
-        return b"".join(out).decode("utf-8", errors="replace")
-
 
 class Remembered(dict):
     """Results by text, made on demand. When full, only those looked up since the last time stay."""
@@ -217,7 +224,13 @@ class Remembered(dict):
 @lru_cache(maxsize=2)
 def vocabulary(text: str) -> Vocabulary:
     """One vocabulary for each worker process."""
-    return Vocabulary(text)
+    return Vocabulary(json.loads(text))
+
+
+@lru_cache(maxsize=2)
+def tokens(text: str) -> Tokens:
+    """What decoding needs, for workers that never encode."""
+    return Tokens(json.loads(text))
 
 
 def encode(text: Column, vocabulary_text: str) -> Column:
@@ -245,7 +258,7 @@ def decode(ids: Column, vocabulary_text: str) -> Column:
 
     @F.arrow_udf("string")
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words = vocabulary(vocabulary_text)
+        words = tokens(vocabulary_text)
         for lists in batches:
             yield pa.array([words.decode(_ints(x.values)) for x in lists], pa.string())
 
