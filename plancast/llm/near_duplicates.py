@@ -173,13 +173,12 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity(), id_column:
     copies = (sketched.where("n > 0").groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
               .where("copies > 1").select("digest", "first"))
     rows = sketched.join(copies, "digest", "left").withColumn("set_id", F.coalesce("first", "id")).drop("first")
-    keyed = rows.where("n > 0 AND id = set_id").select("id", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    under = stored(keyed.join(shared.select("key", "first"), "key"))
+    keyed = rows.where("n > 0 AND id = set_id").select("id", "n", F.explode("keys").alias("key"))
+    under = stored(central_under_keys(keyed))
     links = stored(linked(under.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct(),
                           texts, like))
     groups = components(links)
-    more = linked(undecided(under, groups), texts, like)
+    more = linked(undecided(under, groups, like), texts, like)
     groups = components(links.union(more)).select(F.col("id").alias("set_id"), "root")
     component = F.coalesce("root", "set_id")
     return (rows.join(groups, "set_id", "left")
@@ -188,11 +187,27 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity(), id_column:
                     F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
 
 
-def undecided(under: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs under one key that are still in different groups and were not compared."""
+def central_under_keys(keyed: DataFrame) -> DataFrame:
+    """The rows (id, n, key) that share a key, each with ``first``, the most central text under its key.
+
+    A text from which others were derived has the keys that most of them have, so the sum of the numbers of
+    texts under its keys is larger than theirs.
+    """
+    sizes = keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("size"))
+    shared = stored(keyed.join(sizes.where("low < high").select("key", "size"), "key"))
+    weight = shared.groupBy("id").agg(F.sum("size").alias("weight"))
+    first = (shared.join(weight, "id").groupBy("key")
+             .agg(F.max(F.struct("weight", (-F.col("id")).alias("minus"))).alias("top"))
+             .select("key", (-F.col("top.minus")).alias("first")))
+    return shared.select("id", "n", "key").join(first, "key")
+
+
+def undecided(under: DataFrame, groups: DataFrame, like: Similarity) -> DataFrame:
+    """Pairs under one key that are still in different groups, were not compared and have sizes that allow a link."""
     named = under.join(groups, "id", "left").withColumn("root", F.coalesce("root", "id"))
     mixed_keys = named.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     open_rows = named.join(mixed_keys.select("key"), "key", "left_semi").where("id != first")
-    a = open_rows.select("key", F.col("id").alias("a"), F.col("root").alias("root_a"))
-    b = open_rows.select("key", F.col("id").alias("b"), F.col("root").alias("root_b"))
-    return a.join(b, "key").where("a < b AND root_a != root_b").select("a", "b").distinct()
+    a = open_rows.select("key", F.col("id").alias("a"), F.col("root").alias("root_a"), F.col("n").alias("n_a"))
+    b = open_rows.select("key", F.col("id").alias("b"), F.col("root").alias("root_b"), F.col("n").alias("n_b"))
+    near = f"100 * least(n_a, n_b) >= {like.percent} * greatest(n_a, n_b)"
+    return a.join(b, "key").where(f"a < b AND root_a != root_b AND {near}").select("a", "b").distinct()
