@@ -8,9 +8,9 @@ is computed and every pair of them makes a table key, so ``n`` signatures serve
 link is missed in less than ``MISSED`` of all cases even right at the threshold.
 
 Texts that share a key are candidates. Equal sets are joined first. Then each text under
-a key is compared with the first one there; where that leaves texts under one key in
-different groups, all of them that could still join two groups are compared. Every link
-is confirmed on the full shingle sets.
+a key is compared with the most central one there. Texts that this leaves in different
+groups are compared with each other, block by block, so that no link between them is
+lost and no list of pairs is built. Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from plancast.llm.store import stored
 
 SIGNATURE = 3
 MISSED = 3e-4
+BLOCK_TEXTS = 256
 # Ids given to rows without one start here, so that real ids name a group first.
 NO_ID = 1 << 62
 
@@ -122,11 +123,8 @@ def sketch(text: Column, like: Similarity) -> Column:
     return sketches(text)
 
 
-def linked(pairs: DataFrame, texts: DataFrame, like: Similarity) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
-    wanted = pairs.select("a").union(pairs.select("b")).distinct()
-    sets = stored(texts.join(wanted, texts["id"] == wanted["a"], "left_semi")
-                  .select("id", shingle_set(F.col("text"), like.width).alias("set")))
+def linked(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar enough; ``sets`` has id and set."""
     common = F.size(F.array_intersect("set_a", "set_b"))
     either = F.size("set_a") + F.size("set_b") - common
     return (pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("set_a")), "a")
@@ -134,6 +132,42 @@ def linked(pairs: DataFrame, texts: DataFrame, like: Similarity) -> DataFrame:
             .where(100 * common >= like.percent * either).select("a", "b").distinct())
 
 
+def links_between(left: list[dict], right: list[dict], percent: int) -> list[dict]:
+    """Links between two blocks of texts (id, root, set) that are in different groups."""
+    sizes = np.array([len(r["set"]) for r in right])
+    owners, elements = np.repeat(np.arange(len(right)), sizes), np.concatenate([r["set"] for r in right])
+    order = np.argsort(elements, kind="stable")
+    owners, elements = owners[order], elements[order]
+    roots = np.array([r["root"] for r in right])
+    found = []
+    for text in left:
+        start = np.searchsorted(elements, text["set"], "left")
+        times = np.searchsorted(elements, text["set"], "right") - start
+        at = np.arange(times.sum()) + np.repeat(start - np.cumsum(times) + times, times)
+        common = np.bincount(owners[at], minlength=len(right))
+        close = 100 * common >= percent * (len(text["set"]) + sizes - common)
+        found += [{"a": text["id"], "b": right[i]["id"]} for i in np.flatnonzero(close & (roots != text["root"]))]
+    return found
+
+
+def block_links(left: Column, right: Column, percent: int) -> Column:
+    """array<struct<a, b>>: the links between two lists of texts."""
+
+    @F.arrow_udf("array<struct<a: long, b: long>>")
+    def links(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for lefts, rights in batches:
+            yield pa.array([links_between(_texts(a), _texts(b), percent) for a, b in zip(lefts, rights, strict=True)],
+                           pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
+
+    return links(left, right)
+
+
+def _texts(block: pa.ListScalar) -> list[dict]:
+    ids, roots, sets = (block.values.field(k) for k in ("id", "root", "set"))
+    return [{"id": i, "root": r, "set": s.values.to_numpy()}
+            for i, r, s in zip(ids.to_pylist(), roots.to_pylist(), sets, strict=True)]
+
+
 def components(links: DataFrame) -> DataFrame:
     """(id, root) of every linked id: the smallest id that its links reach.
 
@@ -175,10 +209,12 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity(), id_column:
     rows = sketched.join(copies, "digest", "left").withColumn("set_id", F.coalesce("first", "id")).drop("first")
     keyed = rows.where("n > 0 AND id = set_id").select("id", "n", F.explode("keys").alias("key"))
     under = stored(central_under_keys(keyed))
-    links = stored(linked(under.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct(),
-                          texts, like))
+    wanted = under.select("id").distinct()
+    sets = stored(texts.join(wanted, "id", "left_semi").select("id", shingle_set(F.col("text"), like.width).alias("set")))
+    compared = under.where("id != first").select("first", "id").distinct()
+    links = stored(linked(compared.select(F.col("first").alias("a"), F.col("id").alias("b")), sets, like))
     groups = components(links)
-    more = linked(undecided(under, groups, like), texts, like)
+    more = links_beside(compared, groups, sets, like)
     groups = components(links.union(more)).select(F.col("id").alias("set_id"), "root")
     component = F.coalesce("root", "set_id")
     return (rows.join(groups, "set_id", "left")
@@ -202,12 +238,25 @@ def central_under_keys(keyed: DataFrame) -> DataFrame:
     return shared.select("id", "n", "key").join(first, "key")
 
 
-def undecided(under: DataFrame, groups: DataFrame, like: Similarity) -> DataFrame:
-    """Pairs under one key that are still in different groups, were not compared and have sizes that allow a link."""
-    named = under.join(groups, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    mixed_keys = named.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    open_rows = named.join(mixed_keys.select("key"), "key", "left_semi").where("id != first")
-    a = open_rows.select("key", F.col("id").alias("a"), F.col("root").alias("root_a"), F.col("n").alias("n_a"))
-    b = open_rows.select("key", F.col("id").alias("b"), F.col("root").alias("root_b"), F.col("n").alias("n_b"))
-    near = f"100 * least(n_a, n_b) >= {like.percent} * greatest(n_a, n_b)"
-    return a.join(b, "key").where(f"a < b AND root_a != root_b AND {near}").select("a", "b").distinct()
+def links_beside(compared: DataFrame, groups: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
+    """Links between texts that were compared with the same central text but are in different groups.
+
+    At least one text of such a link is outside the central text's group. These outsiders meet all texts
+    beside them in blocks of at most about ``BLOCK_TEXTS``, and only links leave a block.
+    """
+    named = (compared.join(groups, "id", "left").withColumn("root", F.coalesce("root", "id"))
+             .join(groups.select(F.col("id").alias("first"), F.col("root").alias("main")), "first", "left")
+             .withColumn("outside", F.col("root") != F.coalesce("main", "first")))
+    counts = (named.groupBy("first").agg(F.count("*").alias("n"), F.count_if("outside").alias("n_out"))
+              .where("n > 1 AND n_out > 0")
+              .select("first", F.ceil(F.col("n") / BLOCK_TEXTS).alias("blocks"), F.ceil(F.col("n_out") / BLOCK_TEXTS).alias("outs")))
+    rows = named.join(counts, "first").join(sets, "id")
+    text = F.collect_list(F.struct("id", "root", "set"))
+    beside = (rows.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks"))).groupBy("first", "block")
+              .agg(text.alias("beside")))
+    outside = (rows.where("outside").withColumn("out", F.pmod(F.xxhash64("id"), F.col("outs"))).groupBy("first", "out")
+               .agg(text.alias("outside"), F.first("blocks").alias("blocks"))
+               .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).drop("blocks"))
+    return (outside.join(beside, ["first", "block"])
+            .select(F.explode(block_links(F.col("outside"), F.col("beside"), like.percent)).alias("link"))
+            .select("link.*").distinct())
