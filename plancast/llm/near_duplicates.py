@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from plancast.llm.store import stored
 
-SIGNATURE = 3
+SIGNATURE = 2
 MISSED = 3e-4
 BLOCK_TEXTS = 256
 # Ids given to rows without one start here, so that real ids name a group first.
@@ -207,7 +207,7 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity(), id_column:
     copies = (sketched.where("n > 0").groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
               .where("copies > 1").select("digest", "first"))
     rows = sketched.join(copies, "digest", "left").withColumn("set_id", F.coalesce("first", "id")).drop("first")
-    keyed = rows.where("n > 0 AND id = set_id").select("id", "n", F.explode("keys").alias("key"))
+    keyed = rows.where("n > 0 AND id = set_id").select("id", F.explode("keys").alias("key"))
     under = stored(central_under_keys(keyed))
     wanted = under.select("id").distinct()
     sets = stored(texts.join(wanted, "id", "left_semi").select("id", shingle_set(F.col("text"), like.width).alias("set")))
@@ -224,7 +224,7 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity(), id_column:
 
 
 def central_under_keys(keyed: DataFrame) -> DataFrame:
-    """The rows (id, n, key) that share a key, each with ``first``, the most central text under its key.
+    """The rows (id, key) that share a key, each with ``first``, the most central text under its key.
 
     A text from which others were derived has the keys that most of them have, so the sum of the numbers of
     texts under its keys is larger than theirs.
@@ -235,7 +235,7 @@ def central_under_keys(keyed: DataFrame) -> DataFrame:
     first = (shared.join(weight, "id").groupBy("key")
              .agg(F.max(F.struct("weight", (-F.col("id")).alias("minus"))).alias("top"))
              .select("key", (-F.col("top.minus")).alias("first")))
-    return shared.select("id", "n", "key").join(first, "key")
+    return shared.select("id", "key").join(first, "key")
 
 
 def links_beside(compared: DataFrame, groups: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
