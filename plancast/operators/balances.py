@@ -14,6 +14,8 @@ per group and week); everything after that is groups x scenarios x weeks rows.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -126,7 +128,11 @@ def weekly_flows(cells: DataFrame, master: DataFrame, lines: DataFrame,
                    F.sum(F.when(F.col("kind") == REQUESTED, F.col("qty"))).alias("requested")))
 
     grid = group_rows(master).withColumn("week_start", F.explode(_weeks_array(weeks)))
-    out = (grid.join(per_group, keys + ["week_start"], "left")
+    # A null description is a group row of its own, so it must find its figures too.
+    joined = keys + ["week_start"]
+    per_group = per_group.withColumnsRenamed({k: f"of_{k}" for k in joined})
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"of_{k}")) for k in joined])
+    out = (grid.join(per_group, same, "left").drop(*[f"of_{k}" for k in joined])
            .join(supply, ["group_code", "week_start"], "left"))
     # Opening stock sits in the first week; every week of a group row carries it.
     stock = F.sum(F.col("stock")).over(Window.partitionBy(*GROUP_ROW))

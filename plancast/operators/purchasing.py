@@ -60,11 +60,14 @@ def po_vendor_check(po_lines: DataFrame, vendor_codes: DataFrame) -> DataFrame:
 
 
 def require_vendor_codes(po_lines: DataFrame, vendor_codes: DataFrame) -> None:
-    """Fail before any write when a vendor of the order lines has no code."""
-    missing = po_vendor_check(po_lines, vendor_codes).select("vendor").limit(20).collect()
-    if missing:
-        names = ", ".join(repr(r.vendor) for r in missing)
-        raise MissingVendorCodeError(f"vendors without a vendor code: {names}")
+    """Fail before any write when a vendor of the order lines has no code, listed or not."""
+    codes = vendor_code_lookup(vendor_codes).where(F.col("code").isNotNull()).select("vendor")
+    missing = (po_lines.where(F.col("vendor").isNotNull()).select("vendor").distinct()
+               .join(codes, "vendor", "left_anti"))
+    count, name = missing.agg(F.count(F.lit(1)), F.min("vendor")).first()
+    if count:
+        raise MissingVendorCodeError(
+            f"{count} vendors have no vendor code, {name!r} among them; po_vendor_check lists those that no row names")
 
 
 def purchase_orders(po_lines: DataFrame, vendor_codes: DataFrame, constants: OrderConstants,

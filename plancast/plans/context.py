@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -26,10 +27,11 @@ AS_OF_SETTING = "plancast.as_of"
 
 @dataclass(frozen=True)
 class PlanningContext:
-    """Planning week (a Monday) and the weeks of the disposition horizon."""
+    """Planning week (a Monday), the horizon from it on, and the day of planning."""
 
     as_of: dt.date
     weeks: tuple[dt.date, ...]
+    day: dt.date
 
     @property
     def horizon_end(self) -> dt.date:
@@ -37,7 +39,7 @@ class PlanningContext:
 
     @property
     def current_month(self) -> dt.date:
-        return self.as_of.replace(day=1)
+        return self.day.replace(day=1)
 
 
 def _parse_date(value: str | dt.date) -> dt.date:
@@ -49,12 +51,13 @@ _MONTHS: dict[tuple, tuple[dt.date, ...]] = {}
 
 
 def _snapshot_key(spark: SparkSession, data_dir: str, table: str = DISPO_EXPORT) -> tuple:
+    """Names an extract as it is now; a path that only Spark can read is never taken for unchanged."""
     path = extract_path(data_dir, table)
     try:
         st = os.stat(path)
         stamp = (st.st_mtime_ns, st.st_size)
     except OSError:
-        stamp = None
+        stamp = uuid.uuid4()
     return spark.conf.get("spark.app.id", ""), os.path.abspath(data_dir), table, stamp
 
 
@@ -66,6 +69,7 @@ def horizon_weeks(spark: SparkSession, data_dir: str) -> list[dt.date]:
     """
     key = _snapshot_key(spark, data_dir)
     if key not in _HORIZONS:
+        _HORIZONS.clear()
         _HORIZONS[key] = tuple(_read_horizon(spark, data_dir))
     return list(_HORIZONS[key])
 
@@ -74,6 +78,7 @@ def attach_months(spark: SparkSession, data_dir: str) -> list[dt.date]:
     """First days of the attach-rate export's month columns, in order (remembered per snapshot)."""
     key = _snapshot_key(spark, data_dir, ATTACH_EXPORT)
     if key not in _MONTHS:
+        _MONTHS.clear()
         rows = month_labels(read_extract(spark, data_dir, ATTACH_EXPORT)).select("month_start").collect()
         _MONTHS[key] = tuple(sorted({r.month_start for r in rows if r.month_start is not None}))
     return list(_MONTHS[key])
@@ -107,9 +112,8 @@ def planning_context(spark: SparkSession, data_dir: str,
     if as_of is None:
         if not weeks:
             raise ValueError("the disposition export names no week; pass as_of")
-        resolved = weeks[0]
+        day = weeks[0]
     else:
-        resolved = monday(_parse_date(as_of))
-    if not weeks:
-        weeks = [resolved]
-    return PlanningContext(as_of=resolved, weeks=tuple(weeks))
+        day = _parse_date(as_of)
+    week = monday(day)
+    return PlanningContext(as_of=week, weeks=tuple(w for w in weeks if w >= week) or (week,), day=day)

@@ -400,4 +400,4 @@ def purchase_orders(spark: SparkSession, data_dir: str, as_of: AsOf = None,
     lines = read_extract(spark, data_dir, PO_REQUESTS)
     codes = read_extract(spark, data_dir, VENDOR_CODES)
     purchasing.require_vendor_codes(lines, codes)
-    return purchasing.purchase_orders(lines, codes, constants, ctx.as_of)
+    return purchasing.purchase_orders(lines, codes, constants, ctx.day)

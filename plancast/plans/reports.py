@@ -176,17 +176,18 @@ def tracking_report(spark: SparkSession, data_dir: str, out_root: str,
 
 def purchase_order_export(spark: SparkSession, data_dir: str, out_root: str,
                           constants: purchasing.OrderConstants,
-                          as_of: dt.date | str | None = None) -> str:
+                          as_of: dt.date | str | None = None, run_label: str | None = None) -> str:
     """One quoted CSV file per vendor; nothing is written when a vendor has no code.
 
-    Returns the folder holding one sub-folder per vendor name.
+    Returns the folder holding one sub-folder per vendor name. A second export of a day needs a
+    ``run_label`` of its own.
     """
     ctx = planning_context(spark, data_dir, as_of)
     lines = read_extract(spark, data_dir, PO_REQUESTS)
     codes = read_extract(spark, data_dir, VENDOR_CODES)
     purchasing.require_vendor_codes(lines, codes)
-    orders = purchasing.purchase_orders(lines, codes, constants, ctx.as_of)
-    path = os.path.join(out_root, f"purchase_orders_{ctx.as_of.strftime('%d%m%Y')}")
+    orders = purchasing.purchase_orders(lines, codes, constants, ctx.day)
+    path = report_folder(out_root, "purchase_orders", ctx.day, run_label)
     return write_po_csv(orders, path, purchasing.ORDER_COLUMNS)
 
 

@@ -97,16 +97,18 @@ dfacts AS (
   FROM clean_dispo c JOIN cn_groups g ON c.codenumber = g.codenumber
 ),"""
         keys = "group_code, group_description"
-        join_stock = "USING (group_code, group_description)"
-        join_d = "USING (group_code, group_description, week_start)"
+        join_stock = """ON s.group_code = grid.group_code
+    AND s.group_description IS NOT DISTINCT FROM grid.group_description"""
+        join_d = """ON d.group_code = grid.group_code AND d.week_start = grid.week_start
+    AND d.group_description IS NOT DISTINCT FROM grid.group_description"""
     else:
         src = """
 dfacts AS (
   SELECT group_code, measure, week_start, qty FROM dwg WHERE group_code IS NOT NULL
 ),"""
         keys = "group_code"
-        join_stock = "USING (group_code)"
-        join_d = "USING (group_code, week_start)"
+        join_stock = "ON s.group_code = grid.group_code"
+        join_d = "ON d.group_code = grid.group_code AND d.week_start = grid.week_start"
     return f"""{src}
 stock AS (
   SELECT {keys}, sum(qty) AS stock FROM dfacts
@@ -127,7 +129,7 @@ sflows AS (
 ),
 grid AS (SELECT g.group_code, g.group_description, w.week_start FROM group_rows g, weeks w),
 flows AS (
-  SELECT group_code, group_description, week_start,
+  SELECT grid.group_code, grid.group_description, grid.week_start,
          CAST(coalesce(s.stock, 0) AS BIGINT) AS stock,
          CAST(coalesce(d.forecast, 0) AS BIGINT) AS forecast,
          CAST(coalesce(d.orders_cdd, 0) AS BIGINT) AS orders_cdd,
@@ -137,7 +139,7 @@ flows AS (
   FROM grid
   LEFT JOIN stock s {join_stock}
   LEFT JOIN dflows d {join_d}
-  LEFT JOIN sflows f USING (group_code, week_start)
+  LEFT JOIN sflows f ON f.group_code = grid.group_code AND f.week_start = grid.week_start
 )"""
 
 

@@ -30,6 +30,6 @@ def test_orders_run_without_disposition_when_week_is_given(spark, sf0001, scratc
     for name in (tables.PO_REQUESTS, tables.VENDOR_CODES):
         tables.read_extract(spark, sf0001, name).write.parquet(os.path.join(scratch, f"{name}.parquet"))
     orders = Q.purchase_orders(spark, scratch, as_of="2025-11-05")
-    assert orders.first().PLACED_DATE == "2025/11/03"
+    assert orders.first().PLACED_DATE == "2025/11/05"
     with pytest.raises(Exception):
         Q.purchase_orders(spark, scratch)
