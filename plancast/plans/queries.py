@@ -255,7 +255,7 @@ def group_confirmed_supply(spark: SparkSession, data_dir: str, as_of: AsOf = Non
 
 
 def group_overview(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
-    """Per group the size of its overview sections (BOM, disposition, confirmed supply)."""
+    """Every group's overview: index entry, BOM, sorted disposition and confirmed supply."""
     return overview.group_overview(read_extract(spark, data_dir, GROUP_MASTER),
                                    overview_disposition(spark, data_dir),
                                    group_confirmed_supply(spark, data_dir, as_of))

@@ -82,18 +82,20 @@ def test_days_of_supply_from_its_parts(spark, sf001):
             assert r.days_of_supply is None
 
 
-def test_group_overview_counts_its_sections(spark, sf001):
-    from collections import Counter as C
-
-    bom = C(r.group_code for r in Q.bom_matrix(spark, sf001).collect())
-    dispo = C(r.group_code for r in Q.overview_disposition(spark, sf001).collect() if r.group_code)
-    supply = C(r.group_code for r in Q.group_confirmed_supply(spark, sf001).collect() if r.group_code)
-    rows = Q.group_overview(spark, sf001).collect()
-    assert len(rows) == Q.group_index(spark, sf001).count()
-    for r in rows:
-        assert r.bom_cells == bom.get(r.group_code, 0)
-        assert r.disposition_rows == dispo.get(r.group_code, 0)
-        assert r.supply_rows == supply.get(r.group_code, 0)
+def test_group_overview_holds_its_sections_in_order(spark, sf0001):
+    rows = Q.group_overview(spark, sf0001).collect()
+    assert [r.group_code for r in rows] == sorted(r.group_code for r in rows)
+    group = next(r.group_code for r in rows if r.section == "supply")
+    mine = [r for r in rows if r.group_code == group]
+    assert list(dict.fromkeys(r.section for r in mine)) == ["group", "bom", "disposition", "supply"]
+    keys = [(r.measure, r.codenumber, r.week_start) for r in mine if r.section == "disposition"]
+    assert keys == sorted(keys)
+    parts = {"group": Q.group_index, "bom": Q.bom_matrix, "disposition": Q.overview_disposition,
+             "supply": Q.group_confirmed_supply}
+    for section, query in parts.items():
+        part = query(spark, sf0001).withColumnsRenamed({"etd_week": "week_start"})
+        want = Counter(tuple(r) for r in part.where(F.col("group_code") == group).collect())
+        assert Counter(tuple(r[c] for c in part.columns) for r in mine if r.section == section) == want
 
 
 def test_bom_pivot_matches_long_bom(spark, sf001):
