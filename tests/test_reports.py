@@ -29,6 +29,10 @@ def test_balance_report_round_trip(spark, sf0001, scratch):
     assert os.path.basename(os.path.dirname(manifest["balances"].path)) == "group_balances_03112025"
 
 
+def workbooks_of(spark, folder, *tables):
+    return sorted({r.src_file for t in tables for r in spark.read.parquet(f"{folder}/{t}.parquet").select("src_file").distinct().collect()})
+
+
 def test_supply_schedule_report_splits_kinds_and_records_sources(spark, sf0001, scratch):
     manifest = {r.table: r for r in reports.supply_schedule_report(spark, sf0001, scratch).collect()}
     lines = Q.build_supply_schedule(spark, sf0001)
@@ -37,8 +41,7 @@ def test_supply_schedule_report_splits_kinds_and_records_sources(spark, sf0001,
     assert conf.count() + req.count() == lines.count()
     assert conf.count() == lines.where("kind = 'confirmed'").count()
     sources = [r.source_file for r in spark.read.parquet(manifest["sources"].path).collect()]
-    assert any(s.endswith("supply_plan.parquet") for s in sources)
-    assert any(s.endswith("group_master.parquet") for s in sources)
+    assert sorted(sources) == workbooks_of(spark, sf0001, "supply_plan", "group_master")
 
 
 def test_forecast_check_report_one_partition_per_system(spark, sf0001, scratch):
@@ -114,7 +117,7 @@ def test_clean_tables_report(spark, sf0001, scratch):
     manifest = {r.table: r.n_rows for r in reports.clean_tables_report(spark, sf0001, scratch).collect()}
     assert manifest["disposition"] == Q.clean_disposition(spark, sf0001).count()
     assert manifest["attach_rates"] == Q.clean_attach_rates(spark, sf0001).count()
-    assert manifest["sources"] == 3
+    assert manifest["sources"] == len(workbooks_of(spark, sf0001, "dispo_export", "attach_export", "option_forecast"))
 
 
 def test_upsert_schedule_edits_is_idempotent(spark, sf0001, scratch):
