@@ -80,6 +80,10 @@ def build_supply_schedule(plan: DataFrame, master: DataFrame, as_of: dt.date,
     ).select(*SCHEDULE_COLUMNS)
 
 
+# Why a cell of the supplier plan gives no schedule line, in the order of the checks.
+REJECT_REASONS = ["factory", "tag", "no_group", "no_quantity"]
+
+
 def supply_plan_rejects(plan: DataFrame, master: DataFrame, as_of: dt.date,
                         factory: str = DEFAULT_FACTORY,
                         confirmed_tag: str = CONFIRMED_TAG,
@@ -88,29 +92,27 @@ def supply_plan_rejects(plan: DataFrame, master: DataFrame, as_of: dt.date,
 
     Reasons, checked in order: 'factory' (not exactly the factory), 'tag' (null or
     neither fragment), 'no_group' (component matches no master component),
-    'no_quantity' (every cell from ``as_of`` on is null or 0).
+    'no_quantity' (every cell from ``as_of`` on is null or 0). Each cell is judged
+    as the schedule judges it; where the cells of a row differ, the one that passes
+    the most checks gives the reason.
     """
     current = ((F.col("week_header") >= F.lit(as_of)) & F.col("qty").isNotNull()
                & (F.col("qty") != 0))
-    rows = (plan.groupBy(*ROW_KEY)
-            .agg(F.first("component", ignorenulls=True).alias("component"),
-                 F.first("factory", ignorenulls=True).alias("factory"),
-                 F.first("date_tag", ignorenulls=True).alias("date_tag"),
-                 F.first("supplier", ignorenulls=True).alias("supplier"),
-                 F.max(current.cast("int")).alias("has_qty")))
+    copied = ["component", "factory", "date_tag", "supplier"]
+    # Equal cells of a row are one from here on, so the master meets few rows.
+    kinds = plan.groupBy(*ROW_KEY, *copied).agg(F.max(F.coalesce(current, F.lit(False))).alias("has_qty"))
     known = (master.where(F.col("component").isNotNull())
-             .select("component").distinct().withColumn("_known", F.lit(True)))
+             .select("component").distinct().withColumn("known", F.lit(True)))
     tag = F.col("date_tag")
-    reason = (F.when(~F.coalesce(F.col("factory") == factory, F.lit(False)), F.lit("factory"))
-              .when(tag.isNull() | ~(tag.contains(confirmed_tag) | tag.contains(requested_tag)),
-                    F.lit("tag"))
-              .when(F.col("_known").isNull(), F.lit("no_group"))
-              .when(F.coalesce(F.col("has_qty"), F.lit(0)) == 0, F.lit("no_quantity")))
-    return (rows.join(known, "component", "left")
-            .withColumn("reason", reason)
-            .where(F.col("reason").isNotNull())
-            .select("src_file", "src_row", "component", "factory", "date_tag", "supplier",
-                    "reason"))
+    passed = (F.when(~F.col("factory").eqNullSafe(factory), 0)
+              .when(tag.isNull() | ~(tag.contains(confirmed_tag) | tag.contains(requested_tag)), 1)
+              .when(F.col("known").isNull(), 2)
+              .when(~F.col("has_qty"), 3)
+              .otherwise(len(REJECT_REASONS)))
+    return (kinds.join(known, "component", "left")
+            .groupBy(*ROW_KEY).agg(*[F.max(c).alias(c) for c in copied], F.max(passed).alias("passed"))
+            .where(F.col("passed") < len(REJECT_REASONS))
+            .select(*ROW_KEY, *copied, F.get(F.array(*map(F.lit, REJECT_REASONS)), "passed").alias("reason")))
 
 
 def label_supply_schedule(lines: DataFrame, master: DataFrame) -> DataFrame:

@@ -12,9 +12,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -27,11 +28,21 @@ AS_OF_SETTING = "plancast.as_of"
 
 @dataclass(frozen=True)
 class PlanningContext:
-    """Planning week (a Monday), the horizon from it on, and the day of planning."""
+    """The day of planning, its week (a Monday) and the horizon from that week on.
+
+    The horizon is read from the disposition export when it is first asked for.
+    """
 
-    as_of: dt.date
-    weeks: tuple[dt.date, ...]
     day: dt.date
+    export_weeks: Callable[[], list[dt.date]]
+
+    @property
+    def as_of(self) -> dt.date:
+        return monday(self.day)
+
+    @cached_property
+    def weeks(self) -> tuple[dt.date, ...]:
+        return tuple(w for w in self.export_weeks() if w >= self.as_of) or (self.as_of,)
 
     @property
     def horizon_end(self) -> dt.date:
@@ -97,23 +108,16 @@ def planning_context(spark: SparkSession, data_dir: str,
                      as_of: str | dt.date | None = None) -> PlanningContext:
     """Resolve the planning week and horizon for the extracts in ``data_dir``.
 
-    With an explicit planning week, a folder without a disposition export is
-    accepted (its horizon is then that one week).
+    The disposition export is only read for what it has to tell: the planning week
+    where none is given, and the horizon where a job uses it.
     """
-    if as_of is None:
-        setting = spark.conf.get(AS_OF_SETTING, None)
-        as_of = setting if setting else None
-    try:
-        weeks = horizon_weeks(spark, data_dir)
-    except AnalysisException:
-        if as_of is None:
-            raise
-        weeks = []
-    if as_of is None:
-        if not weeks:
-            raise ValueError("the disposition export names no week; pass as_of")
-        day = weeks[0]
-    else:
-        day = _parse_date(as_of)
-    week = monday(day)
-    return PlanningContext(as_of=week, weeks=tuple(w for w in weeks if w >= week) or (week,), day=day)
+    def export_weeks() -> list[dt.date]:
+        return horizon_weeks(spark, data_dir)
+
+    given = as_of or spark.conf.get(AS_OF_SETTING, None)
+    if given:
+        return PlanningContext(_parse_date(given), export_weeks)
+    weeks = export_weeks()
+    if not weeks:
+        raise ValueError("the disposition export names no week; pass as_of")
+    return PlanningContext(weeks[0], export_weeks)

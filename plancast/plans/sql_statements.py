@@ -270,25 +270,21 @@ SELECT group_code, count(DISTINCT supplier) AS n_suppliers, sum(q) AS total_qty,
 FROM per GROUP BY group_code"""
 
 SUPPLY_PLAN_REJECTS_SQL = _with(_CALENDAR) + """
-, rows_ AS (
-  SELECT src_file, src_row,
-         any_value(component) AS component, any_value(factory) AS factory,
-         any_value(date_tag) AS date_tag, any_value(supplier) AS supplier,
-         bool_or(week_header >= (SELECT as_of FROM cal) AND qty IS NOT NULL AND qty <> 0) AS has_qty
-  FROM supply_plan GROUP BY src_file, src_row
-),
-judged AS (
-  SELECT r.*,
+, judged AS (
+  SELECT p.*,
     CASE
-      WHEN r.factory IS NULL OR r.factory <> 'CZ' THEN 'factory'
-      WHEN r.date_tag IS NULL OR NOT (contains(r.date_tag, ': C') OR contains(r.date_tag, ':B')) THEN 'tag'
-      WHEN NOT EXISTS (SELECT 1 FROM group_master g WHERE g.component = r.component) THEN 'no_group'
-      WHEN NOT coalesce(r.has_qty, false) THEN 'no_quantity'
-    END AS reason
-  FROM rows_ r
+      WHEN p.factory IS NULL OR p.factory <> 'CZ' THEN 1
+      WHEN p.date_tag IS NULL OR NOT (contains(p.date_tag, ': C') OR contains(p.date_tag, ':B')) THEN 2
+      WHEN NOT EXISTS (SELECT 1 FROM group_master g WHERE g.component = p.component) THEN 3
+      WHEN p.week_header >= (SELECT as_of FROM cal) AND p.qty <> 0 THEN 5
+      ELSE 4
+    END AS step
+  FROM supply_plan p
 )
-SELECT src_file, src_row, component, factory, date_tag, supplier, reason
-FROM judged WHERE reason IS NOT NULL"""
+SELECT src_file, src_row, max(component) AS component, max(factory) AS factory,
+       max(date_tag) AS date_tag, max(supplier) AS supplier,
+       ['factory', 'tag', 'no_group', 'no_quantity'][max(step)] AS reason
+FROM judged GROUP BY src_file, src_row HAVING max(step) < 5"""
 
 # ---- balances ------------------------------------------------------------
 
