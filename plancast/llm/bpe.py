@@ -39,9 +39,12 @@ SPLIT = regex.compile(
 UNSETTLED = re.compile("[՘֋֌࢏౜೜₏₝-₟꟎-\U0010ffff]")
 # In these texts every space stands between two words, so that they can be looked up word by word.
 LOOSE_SPACE = re.compile(r"^ |\s \s?| \s| $")
+# Signs that often follow a word; a run of them is one piece.
+ENDING_SIGNS = ".,;:!?#$%&*)"
 # Bounds on what a worker remembers.
 REMEMBERED_WORDS = 150_000
 LONGEST_REMEMBERED = 64
+SEEN_MARKS = 1 << 21
 REMEMBERED_PAIRS = 500_000
 
 
@@ -155,6 +158,8 @@ class Vocabulary(Tokens):
             while token >= 0:
                 end = at + length[token]
                 if end not in failed:
+                    if last < 0:
+                        break
                     fits = beside.get((last, token))
                     if fits or fits is None and self.may_follow(last, token):
                         break
@@ -179,9 +184,13 @@ class Vocabulary(Tokens):
         return array("i", [i for piece in self.split(text) for i in self.encode_piece(piece.encode())]).tobytes()
 
     def _encode_word(self, word: str) -> bytes:
-        """A word with the space before it; letters alone are one piece."""
-        if word.isascii() and word.isalpha():
-            return array("i", self.encode_piece(b" " + word.encode())).tobytes()
+        """A word with the space before it; its letters are one piece, signs that end it another."""
+        if not UNSETTLED.search(word):
+            if word.isalpha():
+                return array("i", self.encode_piece(b" " + word.encode())).tobytes()
+            letters = word.rstrip(ENDING_SIGNS)
+            if letters.isalpha():
+                return self.known_words[letters] + self.known_pieces[word[len(letters):]]
         return self._encode_split(" " + word)
 
     def _encode_ordinary(self, text: str) -> bytes:
@@ -202,21 +211,30 @@ class Vocabulary(Tokens):
 
 
 class Remembered(dict):
-    """Results by text, made on demand. When full, only those looked up since the last time stay."""
+    """Results by text, made on demand and kept from the second time on, as most words of a corpus are rare.
+
+    When full, only those looked up since the last time stay.
+    """
 
     def __init__(self, make: Callable):
         super().__init__()
         self.make = make
         self.before: dict = {}
+        self.seen = bytearray(SEEN_MARKS)
 
     def __missing__(self, text):
         made = self.before.get(text)
         if made is None:
             made = self.make(text)
+            mark = hash(text) % SEEN_MARKS
+            if not self.seen[mark]:
+                self.seen[mark] = 1
+                return made
         if len(text) <= LONGEST_REMEMBERED:
             if len(self) >= REMEMBERED_WORDS:
                 self.before = dict(self)
                 self.clear()
+                self.seen = bytearray(SEEN_MARKS)
             self[text] = made
         return made
 
