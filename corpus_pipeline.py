@@ -25,7 +25,7 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the model of good text hardly produces."""
-    return _without(docs, quality.resample(docs, table(spark, data_dir, "labels")).where("NOT kept"))
+    return quality.resampled(docs, table(spark, data_dir, "labels"))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -80,17 +80,11 @@ def position(done: Column, early: Column) -> Column:
     return F.when(early + root > 0, 2 * done / (early + root)).otherwise(F.lit(0.0))
 
 
-def plan_mix(docs: DataFrame, schedule: Schedule = Schedule(), id_column: str = "doc_id", text_column: str = "text",
-             source_column: str = "source") -> DataFrame:
-    """For each row its size, source_size, target, taken words and training ``positions``.
-
-    A document is read once for each of its positions. Where a source's target ends inside a document, the
-    document counts if more than half of it lies before the end. Documents without words take no position. The order within
-    a source depends on ids and sizes alone, so that a rerun gives the same mix; rows that share both are
-    interchangeable. An empty table gives an empty mix.
-    """
+def placed(docs: DataFrame, schedule: Schedule, id_column: str, text_column: str, source_column: str,
+           whole_rows: bool = False) -> DataFrame:
+    """``plan_mix``; with ``whole_rows`` each row of ``docs`` stands beside its plan as the struct ``row``."""
     sizes = docs.select(F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"),
-                        word_count(F.col(text_column)).alias("size"))
+                        word_count(F.col(text_column)).alias("size"), *[F.struct("*").alias("row")] * whole_rows)
     order = F.xxhash64("doc_id", "size", F.lit(17))
     sizes = sizes.withColumn("order", order).withColumn("slice", F.pmod(F.col("order"), F.lit(SLICES)))
     slices = (sizes.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
@@ -101,7 +95,9 @@ def plan_mix(docs: DataFrame, schedule: Schedule = Schedule(), id_column: str =
     rows = sizes.join(facts.select(F.col("source").alias("of_source"), F.col("slice").alias("of_slice"),
                                    "before", "source_size", "target", "early"),
                       F.col("source").eqNullSafe(F.col("of_source")) & (F.col("slice") == F.col("of_slice")))
-    inside = Window.partitionBy("source", "slice").orderBy("order", "doc_id", "size")
+    # Texts settle ties between whole rows, so that a task that runs again gives each text the same place.
+    ties = [F.col("row")[text_column]] * whole_rows
+    inside = Window.partitionBy("source", "slice").orderBy("order", "doc_id", "size", *ties)
     start = F.col("before") + F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     rounds = F.when(F.col("size") > 0, F.greatest(F.lit(0.0), F.ceil(
         (F.col("target") - F.col("start") - F.col("size") / 2) / F.col("source_size")))).otherwise(0).cast("int")
@@ -109,18 +105,27 @@ def plan_mix(docs: DataFrame, schedule: Schedule = Schedule(), id_column: str =
         (F.col("start") + k * F.col("source_size")) / F.col("target"), F.col("early")))).otherwise(F.array().cast("array<double>"))
     return (rows.withColumn("start", start).withColumn("rounds", rounds)
             .select("doc_id", "source", "size", "source_size", "target",
-                    (F.col("size") * F.col("rounds")).alias("taken"), places.alias("positions")))
+                    (F.col("size") * F.col("rounds")).alias("taken"), places.alias("positions"), *["row"] * whole_rows))
+
+
+def plan_mix(docs: DataFrame, schedule: Schedule = Schedule(), id_column: str = "doc_id", text_column: str = "text",
+             source_column: str = "source") -> DataFrame:
+    """For each row its size, source_size, target, taken words and training ``positions``.
+
+    A document is read once for each of its positions. Where a source's target ends inside a document, the
+    document counts if more than half of it lies before the end. Documents without words take no position. The order within
+    a source depends on ids and sizes alone, so that a rerun gives the same mix; rows that share both are
+    interchangeable. An empty table gives an empty mix.
+    """
+    return placed(docs, schedule, id_column, text_column, source_column)
 
 
 def mix(docs: DataFrame, schedule: Schedule = Schedule(), id_column: str = "doc_id", text_column: str = "text",
         source_column: str = "source") -> DataFrame:
     """The documents in training order, each as often as the mix reads it, with all their columns.
 
-    Rows that share an id take the same positions.
+    Every row takes its own positions, also where rows share an id or have none.
     """
-    plan = plan_mix(docs, schedule, id_column, text_column, source_column)
-    places = (plan.groupBy(F.col("doc_id").alias("of_doc")).agg(F.min("positions").alias("positions"))
-              .select("of_doc", F.explode("positions").alias("at")).alias("places"))
-    return (docs.alias("docs").join(places, F.col(f"docs.{id_column}").eqNullSafe(F.col("places.of_doc")))
-            .repartitionByRange(F.col("places.at"), F.col("places.of_doc"))
-            .sortWithinPartitions(F.col("places.at"), F.col("places.of_doc")).select("docs.*"))
+    plan = placed(docs, schedule, id_column, text_column, source_column, whole_rows=True)
+    return (plan.select("doc_id", "row", F.explode("positions").alias("at"))
+            .repartitionByRange("at", "doc_id").sortWithinPartitions("at", "doc_id").select("row.*"))

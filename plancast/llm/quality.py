@@ -94,6 +94,25 @@ def kth_largest(rows: DataFrame, column: str, k: int, few: int = 10_000, parts:
         low, high = inside.agg(F.min(column), F.max(column)).first()
 
 
+def draw(doc_id: Column, weight: Column, seed: int) -> Column:
+    """The log weight with Gumbel noise, which depends on the id and the weight."""
+    even = (F.shiftrightunsigned(F.xxhash64(doc_id, weight, F.lit(seed)), 11) + 0.5) / float(1 << 53)
+    return weight - F.log(-F.log(even))
+
+
+def scored_texts(docs: DataFrame, labels: DataFrame, margin: float, labelled: int, seed: int, id_column: str,
+                 text_column: str) -> tuple[DataFrame, np.ndarray, float]:
+    """The weights and draws of all documents, the log ratio behind them, and the least draw that is kept."""
+    texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    good = (labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
+            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled))
+    ratio = log_ratio(bin_counts(texts.join(F.broadcast(good), "doc_id", "left_semi")), bin_counts(texts))
+    scored = stored(texts.select("doc_id", log_weight(F.col("text"), ratio).alias("log_weight"))
+                    .withColumn("draw", draw(F.col("doc_id"), F.col("log_weight"), seed)))
+    k = scored.where(F.col("log_weight") >= -margin).count()
+    return scored, ratio, kth_largest(scored, "draw", k) if k else float("inf")
+
+
 def resample(docs: DataFrame, labels: DataFrame, margin: float = 4.0, labelled: int = 20_000, seed: int = 1,
              id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row for each document: doc_id, log_weight, draw (log weight with noise) and kept.
@@ -102,13 +121,15 @@ def resample(docs: DataFrame, labels: DataFrame, margin: float = 4.0, labelled:
     documents at most, chosen by a hash of their ids; the raw model counts every document. Without a good
     document all weights are equal and all documents stay. Rows that share an id get noise by their weight too.
     """
-    texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    good = (labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled))
-    ratio = log_ratio(bin_counts(texts.join(F.broadcast(good), "doc_id", "left_semi")), bin_counts(texts))
-    even = (F.shiftrightunsigned(F.xxhash64("doc_id", "log_weight", F.lit(seed)), 11) + 0.5) / float(1 << 53)
-    scored = stored(texts.select("doc_id", log_weight(F.col("text"), ratio).alias("log_weight"))
-                    .withColumn("draw", F.col("log_weight") - F.log(-F.log(even))))
-    k = scored.where(F.col("log_weight") >= -margin).count()
-    least = kth_largest(scored, "draw", k) if k else float("inf")
+    scored, _, least = scored_texts(docs, labels, margin, labelled, seed, id_column, text_column)
     return scored.withColumn("kept", F.col("draw") >= least)
+
+
+def resampled(docs: DataFrame, labels: DataFrame, margin: float = 4.0, labelled: int = 20_000, seed: int = 1,
+              id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The documents that ``resample`` keeps, with all their columns.
+
+    Each row is judged by its own text, so rows without an id or with the same one don't share a fate.
+    """
+    _, ratio, least = scored_texts(docs, labels, margin, labelled, seed, id_column, text_column)
+    return docs.where(draw(F.col(id_column), log_weight(F.col(text_column), ratio), seed) >= least)
