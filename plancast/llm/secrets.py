@@ -4,7 +4,9 @@ Patterns find assignments to password-like names, cloud access keys and long
 hexadecimal strings. A second test finds random strings that no pattern knows: a
 vocabulary learnt from prose covers words with few tokens and random characters
 with many, so a string with few characters per token is suspicious. Words, known
-digests and identifiers (UUIDs) are left out of that test.
+digests and identifiers (UUIDs) are left out of that test. Paths and hyphenated names
+can hold a random string between words, so each stretch of a string is judged too, and
+the whole string is reported if one is suspicious.
 
 All positions are code points of the whole text, the end exclusive. A null text has none.
 """
@@ -34,11 +36,42 @@ WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 # MD5, SHA-1, SHA-224, SHA-256, SHA-384 and SHA-512 digests, and UUIDs.
 KNOWN = re.compile(r"(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
                    r"|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})")
-VALUE = re.compile(r"[A-Za-z0-9+/_-]{20,}=*")
-
-
-def find_in(text: str, encode, characters_per_token: float) -> list[tuple[str, int, int]]:
-    """Spans of one text by start, then in the order of ``KINDS``."""
+VALUE = re.compile(r"[A-Za-z0-9+/_-]{16,}=*")
+# Shorter strings are judged by their stretches alone: in dates and numbers of that length signs outweigh the rest.
+WHOLE = 20
+STRETCH = 16
+# What is left out as a whole string is also left out between the signs of a longer one.
+CLEAN = re.compile(rf"(?<![A-Za-z0-9])(?:{KNOWN.pattern}|[A-Z]?[a-z]{{{STRETCH},}}|[A-Z]{{{STRETCH},}}|[0-9]{{{STRETCH},}})(?![A-Za-z0-9])")
+SIGNS = b"+/_=-"
+
+
+def has_random_stretch(value: str, pieces, characters_per_token: float) -> bool:
+    """Whether some neighbouring tokens with ``STRETCH`` characters or more have few characters each.
+
+    Tokens of signs alone belong to a stretch, up to a quarter of it, but are not judged, or names of many
+    short words would look random.
+    """
+    at = 0
+    for start, end in [*(m.span() for m in CLEAN.finditer(value)), (len(value), len(value))]:
+        tokens = pieces(value[at:start]) if start - at >= STRETCH else []
+        first = total = judged = n = 0
+        for token in tokens:
+            total += len(token)
+            if token.strip(SIGNS):
+                judged, n = judged + len(token), n + 1
+            while total - len(tokens[first]) >= STRETCH:
+                total -= len(tokens[first])
+                if tokens[first].strip(SIGNS):
+                    judged, n = judged - len(tokens[first]), n - 1
+                first += 1
+            if total >= STRETCH and STRETCH * 3 / 4 <= judged < characters_per_token * n:
+                return True
+        at = end
+    return False
+
+
+def find_in(text: str, pieces, characters_per_token: float) -> list[tuple[str, int, int]]:
+    """Spans of one text by start, then in the order of ``KINDS``; ``pieces`` cuts a string into its tokens' bytes."""
     found = []
     lower = text.lower()
     if any(name in lower for name in NAMES):
@@ -51,7 +84,8 @@ def find_in(text: str, encode, characters_per_token: float) -> list[tuple[str, i
             value = m[0]
             if WORD.fullmatch(value) or KNOWN.fullmatch(value):
                 continue
-            if len(value) < characters_per_token * len(encode(value)):
+            if (len(value) >= WHOLE and len(value) < characters_per_token * len(pieces(value))
+                    or has_random_stretch(value, pieces, characters_per_token)):
                 found.append(("random", *m.span()))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
@@ -61,11 +95,12 @@ def find_secrets(text: Column, ranks: bytes, characters_per_token: float = 1.75)
 
     @F.arrow_udf(SPANS)
     def spans(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = encoding(ranks).encode_ordinary
+        vocabulary = encoding(ranks)
+        pieces = lambda value: vocabulary.decode_tokens_bytes(vocabulary.encode_ordinary(value))
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
         for texts in batches:
             yield pa.array([[dict(zip(("kind", "start", "end"), x, strict=True))
-                             for x in find_in(t.as_py() or "", encode, characters_per_token)] for t in texts], kind)
+                             for x in find_in(t.as_py() or "", pieces, characters_per_token)] for t in texts], kind)
 
     return spans(text)
 
