@@ -2,6 +2,9 @@
 
 STAGES lists them in order. Each function takes (spark, docs, data_dir); all but the last
 return the columns of ``docs``. ``run`` applies them to a folder's documents.
+
+Documents may lack an id or share one. To choose one of several copies, the first stage
+adds a number for each row, which is written with the rows; the second uses and drops it.
 """
 
 from __future__ import annotations
@@ -16,21 +19,19 @@ from plancast.llm.near_duplicates import near_duplicates
 from plancast.llm.queries import table
 from plancast.session import checkpoint_path
 
-
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose id is rejected; few are, so the ids are the small side."""
-    gone = rejected.select(F.col("doc_id").alias("gone")).distinct()
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone"]), "left_anti")
+# The number of a row, for the choice among copies.
+ROW = "row_number"
 
 
 def good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the model of good text hardly produces."""
-    return quality.resampled(docs, table(spark, data_dir, "labels"))
+    """Drop documents that the model of good text hardly produces; ``ROW`` numbers those that stay."""
+    return quality.resampled(docs, table(spark, data_dir, "labels")).withColumn(ROW, F.monotonically_increasing_id())
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return _without(docs, near_duplicates(docs).where("NOT kept"))
+    """Keep one document of each group of near duplicates, the one with the lowest ``ROW``."""
+    copies = near_duplicates(docs, id_column=ROW).where("NOT kept").select(F.col("doc_id").alias(ROW))
+    return docs.join(copies, ROW, "left_anti").drop(ROW)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

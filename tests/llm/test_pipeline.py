@@ -44,3 +44,21 @@ def test_every_row_has_its_own_place_in_the_mix(spark):
     mixed = [r.text for r in corpus_pipeline.in_training_order(spark, spark.createDataFrame(rows, COLUMNS), "").collect()]
     assert set(mixed) == {r[1] for r in rows} - {" "}
     assert max(map(mixed.count, mixed)) <= 2
+
+
+def test_one_row_of_each_group_stays(spark):
+    """Copies without an id, a row that was loaded twice, and different texts under one id."""
+    pick = random.Random(3)
+    a, b, c, d, e = (" ".join(f"w{pick.randrange(500)}" for _ in range(60)) for _ in range(5))
+    rows = [(None, a), (None, a), (None, a + " end"), (1, b), (1, b), (2, c), (None, c), (None, d), (2, e), (None, None), (None, None)]
+    docs = spark.createDataFrame([(i, t, "s", 1, n) for n, (i, t) in enumerate(rows)], f"{COLUMNS}, {corpus_pipeline.ROW} long")
+    kept = corpus_pipeline.one_of_each(spark, docs, "")
+    assert kept.columns == ["doc_id", "text", "source", "n_chars"]
+    assert sorted(str(r.text) for r in kept.collect()) == sorted(map(str, (a, b, c, d, e, None, None)))
+
+
+def test_stages_hand_on_all_clean_rows(spark, folder):
+    """The mix reads two of the three sources whole."""
+    found = corpus_pipeline.run(spark, folder)
+    assert found.columns == ["doc_id", "source", "token_ids"]
+    assert found.where("doc_id IS NULL AND source != 's1'").select("token_ids").distinct().count() >= 78
