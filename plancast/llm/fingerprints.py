@@ -29,7 +29,7 @@ CELLS = 8  # in each part of a fingerprint
 GROW = 4
 TEXTS_AT_ONCE = 256
 PASSAGE = re.compile(rb"(?:[^\s.!?|]+[^\S\n]*){1,3}[.!?|\s]*|[.!?|\s]+")
-COMPARED = "fingerprint: string, n_passages: int, likeness: double, n_removed: int, n_added: int"
+COMPARED = "fingerprint: string, n_passages: int, likeness: double, n_removed: int, n_added: int, removed: array<long>, added: array<long>"
 
 
 def passages(text: str | None) -> np.ndarray:
@@ -63,9 +63,9 @@ class Sketches:
         self.digest -= other.digest
         self.check -= other.check
 
-    def peel(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def peel(self) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
         """(solved, removed, added) for each text: digests only in the first or only in the second version."""
-        sides = np.zeros((2, self.texts), np.int64)
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64))]
         while True:
             at = np.flatnonzero(np.abs(self.count) == 1)
             sign = self.count[at]
@@ -80,10 +80,16 @@ class Sketches:
             new[1:] = (text[1:] != text[:-1]) | (digests[1:] != digests[:-1])
             text, digests, sign = text[new], digests[new], sign[new]
             self.add(text, digests, -sign)
-            np.add.at(sides[0], text[sign > 0], 1)
-            np.add.at(sides[1], text[sign < 0], 1)
+            found.append((text, digests, sign))
         left = (self.count != 0) | (self.digest != 0)
-        return ~left.reshape(self.texts, -1).any(axis=1), sides[0], sides[1]
+        text, digests, sign = map(np.concatenate, zip(*found, strict=True))
+        removed, added = (by_text(text[side], digests[side], self.texts) for side in (sign > 0, sign < 0))
+        return ~left.reshape(self.texts, -1).any(axis=1), removed, added
+
+
+def by_text(text: np.ndarray, digests: np.ndarray, texts: int) -> list[np.ndarray]:
+    """The digests of each text, ascending."""
+    return np.split(digests[np.lexsort((digests, text))], np.cumsum(np.bincount(text, minlength=texts))[:-1])
 
 
 def build(sets: list[np.ndarray], cells: int) -> Sketches:
@@ -98,28 +104,37 @@ def written(sketches: Sketches) -> list[str]:
     return [base64.b64encode(b"".join(a.tobytes() for a in row)).decode() for row in zip(*rows, strict=True)]
 
 
-def differences(first: list[np.ndarray], second: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """How many digests each pair of sets has on one side only, found by peeling."""
-    removed, added = np.zeros(len(first), np.int64), np.zeros(len(first), np.int64)
+def differing(first: list[np.ndarray], second: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The digests that each pair of sets has only in the first and only in the second, found by peeling."""
+    removed, added = [np.zeros(0, np.uint64)] * len(first), [np.zeros(0, np.uint64)] * len(first)
     todo, cells = np.arange(len(first)), CELLS
     while len(todo):
         both = build([first[i] for i in todo], cells)
         both.subtract(build([second[i] for i in todo], cells))
         solved, out, new = both.peel()
-        removed[todo[solved]], added[todo[solved]] = out[solved], new[solved]
+        for k in np.flatnonzero(solved):
+            removed[todo[k]], added[todo[k]] = out[k], new[k]
         todo, cells = todo[~solved], cells * GROW
     return removed, added
 
 
-def compare(text: Column, *others: Column) -> Column:
+def differences(first: list[np.ndarray], second: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """How many digests each pair of sets has on one side only."""
+    removed, added = differing(first, second)
+    return np.array([len(d) for d in removed], np.int64), np.array([len(d) for d in added], np.int64)
+
+
+def compare(text: Column, *others: Column, digests: bool = False) -> Column:
     """array<struct>: the text's fingerprint first, then those of the ``others``, compared with it.
 
     ``likeness`` is the share of all passages of the two texts that both have, 1 for equal sets, also for
     two empty texts, and 0 if they share none. ``n_removed`` and ``n_added`` count the passages that only
-    the text or only the other one has. A null text counts as empty.
+    the text or only the other one has; with ``digests``, ``removed`` and ``added`` are their
+    digests, as ``passages`` gives them but signed, else null. A null text counts as empty.
     """
     kind = pa.list_(pa.struct([("fingerprint", pa.string()), ("n_passages", pa.int32()), ("likeness", pa.float64()),
-                               ("n_removed", pa.int32()), ("n_added", pa.int32())]))
+                               ("n_removed", pa.int32()), ("n_added", pa.int32()),
+                               ("removed", pa.list_(pa.int64())), ("added", pa.list_(pa.int64()))]))
 
     @F.arrow_udf(f"array<struct<{COMPARED}>>")
     def fingerprints(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
@@ -129,12 +144,14 @@ def compare(text: Column, *others: Column) -> Column:
                 sets = [[passages(t.as_py()) for t in c.slice(start, TEXTS_AT_ONCE)] for c in columns]
                 out: list[list[dict]] = [[] for _ in sets[0]]
                 for k, side in enumerate(sets):
-                    removed, added = differences(sets[0], side) if k else (np.zeros(len(side), int),) * 2
+                    removed, added = differing(sets[0], side) if k else ([np.zeros(0, np.uint64)] * len(side),) * 2
                     for row, mark, a, b, gone, new in zip(
-                            out, written(build(side, CELLS)), sets[0], side, removed.tolist(), added.tolist(), strict=True):
-                        every = len(a) + new
-                        row.append({"fingerprint": mark, "n_passages": len(b), "n_removed": gone, "n_added": new,
-                                    "likeness": (len(a) - gone) / every if every else 1.0})
+                            out, written(build(side, CELLS)), sets[0], side, removed, added, strict=True):
+                        every = len(a) + len(new)
+                        row.append({"fingerprint": mark, "n_passages": len(b), "n_removed": len(gone), "n_added": len(new),
+                                    "removed": gone.view(np.int64) if digests else None,
+                                    "added": new.view(np.int64) if digests else None,
+                                    "likeness": (len(a) - len(gone)) / every if every else 1.0})
                 rows += out
             yield pa.array(rows, kind)
 
