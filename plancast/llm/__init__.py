@@ -11,6 +11,9 @@ Spark. Python runs only inside tasks, on Arrow batches.
 - ``quality``: importance resampling towards good text
 - ``secrets``: credentials and random strings
 - ``neighbours``: approximate nearest neighbours by cosine
+- ``near_vectors``: groups of near-equal vectors
+- ``conversations``: the cheapest repair of damaged chat turns
+- ``spelling``: spelling variants of the words of a corpus
 - ``warc``: web archives compressed with a dictionary of their own
 - ``fingerprints``: set sketches of passages that tell versions apart
 - ``queries``: the operations applied to a folder of tables

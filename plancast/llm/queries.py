@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from plancast.llm import bpe, fingerprints, mixing, neighbours, packing, quality, secrets, token_counts, warc
 from plancast.llm import near_duplicates as near
+from plancast.llm.near_vectors import near_vectors
 from plancast.session import checkpoint_path
 
 COPIES = near.Similarity(width=3, percent=85)
@@ -54,6 +55,11 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near.near_duplicates(table(spark, data_dir, "documents"), COPIES)
 
 
+def near_equal_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of vectors with a cosine of 0.95 or more, one of each kept."""
+    return near_vectors(table(spark, data_dir, "embeddings"))
+
+
 def document_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words and longest-match pieces of each document."""
     counts = token_counts.count_pieces(F.col("text"), bpe.vocabulary_json()).alias("counts")
