@@ -5,6 +5,7 @@
     python -m plancast orders --data /extracts/2025-W45 --out /orders --ccn C1 --mas-loc M1 ...
     python -m plancast schedule-store --data /extracts/2025-W45 --table /tables/schedule
     python -m plancast schedule-upsert --edits /extracts/2025-W45/schedule_edits.parquet --table /tables/schedule
+    python -m plancast planning-week --data /extracts/2025-W45 --out /reports --result /results/worklist
     python -m plancast list
 
 A query result is written as a new Parquet folder; a report job writes its
@@ -19,6 +20,7 @@ import sys
 
 from plancast.operators.purchasing import OrderConstants
 from plancast.plans import queries, reports
+from plancast.plans.planning_week import weekly_planning_run
 from plancast.session import build_session
 from plancast.sinks.writers import write_table
 
@@ -48,7 +50,9 @@ def main(argv: list[str] | None = None) -> int:
     o = sub.add_parser("orders", help="write one purchase-order CSV file per vendor")
     for fld in ("ccn", "mas-loc", "request-div", "pur-loc", "delivery", "inspection"):
         o.add_argument(f"--{fld}", required=True)
-    for p in (q, r, o):
+    w = sub.add_parser("planning-week", help="publish all reports of the planning week as one edition")
+    w.add_argument("--result", required=True, help="new folder for the worklist of short groups")
+    for p in (q, r, o, w):
         p.add_argument("--data", required=True, help="folder holding the extract tables")
         p.add_argument("--out", required=True, help="new output folder (query) or output root")
         p.add_argument("--as-of", default=None, help="planning week (ISO date), default: first export week")
@@ -79,6 +83,8 @@ def main(argv: list[str] | None = None) -> int:
             extra = {}
         write_table(fn(spark, args.data, **extra), args.out)
         print(args.out)
+    elif args.command == "planning-week":
+        print(write_table(weekly_planning_run(spark, args.data, args.out, **extra), args.result))
     elif args.command == "schedule-store":
         print(reports.store_schedule(spark, args.data, args.table, **extra))
     elif args.command == "schedule-upsert":

@@ -102,6 +102,13 @@ def month_from_fiscal_label(label: Column | str) -> Column:
     return F.when(yy != "", F.make_date(year, month, F.lit(1)))
 
 
+def month_from_units_header(header: Column | str) -> Column:
+    """First day of the month in a forecast header such as 'Units [Nov 2025]'; other text gives null."""
+    pattern = r"\[([A-Za-z]{3}) (\d{4})\]"
+    year = F.regexp_extract(_col(header), pattern, 2)
+    return F.when(year != "", F.make_date(year.try_cast("int"), _month_number(F.regexp_extract(_col(header), pattern, 1)), F.lit(1)))
+
+
 def fiscal_year_from_label(label: Column | str) -> Column:
     """Fiscal year named by 'Mon-FYyy' as 2000 + yy."""
     yy = F.regexp_extract(_col(label), r"^([A-Za-z]{3})-FY(\d{1,2})$", 2)

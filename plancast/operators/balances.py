@@ -195,6 +195,20 @@ def shortage_flags(balances: DataFrame, flag_weeks: int = FLAG_WEEKS) -> DataFra
                  .alias("closing_balance")))
 
 
+def shortage_worklist(flags: DataFrame) -> DataFrame:
+    """Group rows that run short under confirmed supply, with the quantity they lack at worst.
+
+    ``requested_covers`` tells whether the shortage would not arise if suppliers delivered as requested.
+    """
+    confirmed, requested = (F.col("scenario") == name for name in ("Forecast_confirmed", "Forecast_requested"))
+    return (flags.groupBy(*GROUP_ROW)
+            .agg(F.max(F.when(confirmed, F.col("negative_balance"))).alias("short"),
+                 F.max(F.when(confirmed, F.col("first_short_week"))).alias("first_short_week"),
+                 F.max(F.when(confirmed, -F.col("min_balance_19"))).alias("missing_qty"),
+                 F.max(F.when(requested, ~F.col("negative_balance"))).alias("requested_covers"))
+            .where("short").drop("short"))
+
+
 def shortage_flags_as_saved(balances: DataFrame, weeks: int = SAVED_FLAG_WEEKS) -> DataFrame:
     """The flag as the saved report evaluates it: only its first ``weeks`` weeks have formulas."""
     return (shortage_flags_window(balances, weeks)

@@ -106,11 +106,14 @@ def clean_attach_rates(raw: DataFrame, excluded_token: str = EXCLUDED_SYSTEM_TOK
 
     Sheet rows whose system is null or contains ``excluded_token`` are dropped,
     blank rates count as 0 and the month header becomes the first day of its
-    month.
+    month. The cells of a sheet row repeat its system and measure; a cell that
+    lacks them takes those of its row, so a row is kept or dropped as a whole.
     """
     label = fiscal_label_from_header("month_header", MONTH_HEADER_PREFIX)
-    return (raw.where(F.col("system_submodel").isNotNull()
-                      & ~F.col("system_submodel").contains(excluded_token))
+    row = Window.partitionBy(*ROW_KEY)
+    whole = raw.withColumns({c: F.coalesce(c, F.max(c).over(row)) for c in ("system_submodel", "measure")})
+    return (whole.where(F.col("system_submodel").isNotNull()
+                        & ~F.col("system_submodel").contains(excluded_token))
             .select(
                 "src_file", "src_row",
                 F.col("system_submodel").alias("system"),

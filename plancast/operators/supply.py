@@ -80,6 +80,15 @@ def build_supply_schedule(plan: DataFrame, master: DataFrame, as_of: dt.date,
     ).select(*SCHEDULE_COLUMNS)
 
 
+def require_planning_week(plan: DataFrame, as_of: dt.date) -> None:
+    """Raise ValueError unless the supplier plan has a column for the planning week.
+
+    Without it, the schedule would silently begin with a later week.
+    """
+    if plan.where(F.col("week_header") == F.lit(as_of)).isEmpty():
+        raise ValueError(f"the supplier plan has no column for the planning week {as_of.isoformat()}")
+
+
 # Why a cell of the supplier plan gives no schedule line, in the order of the checks.
 REJECT_REASONS = ["factory", "tag", "no_group", "no_quantity"]
 

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from plancast.functions.calendar import add_months
-from plancast.operators import attach, audit, cleaning, demand, edits, overview, purchasing, reshape
+from plancast.operators import allocation, attach, audit, cleaning, demand, edits, overview, purchasing, receipts, reshape
 from plancast.operators import balances as bal
 from plancast.operators import master as master_ops
 from plancast.operators import supply as sup
@@ -171,6 +171,28 @@ def allocation_demand(spark: SparkSession, data_dir: str, as_of: AsOf = None) ->
                                     read_extract(spark, data_dir, GROUP_MASTER), ctx.as_of)
 
 
+def allocation_proposal(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Each component's opening stock split over its weekly demand, first come, first served."""
+    ctx = planning_context(spark, data_dir, as_of)
+    return allocation.allocation_proposal(_figures(spark, data_dir, ALLOCATION_MEASURES),
+                                          read_extract(spark, data_dir, GROUP_MASTER), ctx.as_of)
+
+
+def clear_to_build(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Units of each option that the opening stock allows, and the code number that limits them."""
+    ctx = planning_context(spark, data_dir, as_of)
+    return allocation.clear_to_build(_figures(spark, data_dir, [bal.STOCK]),
+                                     read_extract(spark, data_dir, GROUP_MASTER), ctx.as_of)
+
+
+def option_demand_vs_erp_forecast(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Monthly need of each code number from the option forecast beside its ERP forecast."""
+    ctx = planning_context(spark, data_dir, as_of)
+    return allocation.option_demand_vs_erp_forecast(
+        clean_option_forecast(spark, data_dir), _figures(spark, data_dir, [bal.NET_FORECAST]),
+        read_extract(spark, data_dir, GROUP_MASTER), ctx.as_of, ctx.horizon_end)
+
+
 def clean_option_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bracketed period cells of the option forecast, numbered in sheet order."""
     return cleaning.clean_option_forecast(read_extract(spark, data_dir, OPTION_FORECAST))
@@ -329,6 +351,15 @@ def rolling_attach_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach.rolling_attach_stats(clean_attach_rates(spark, data_dir), first, months[-1])
 
 
+BACKTEST_MONTHS = 13
+
+
+def attach_rate_backtest(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Error of the planned rate and of each trailing figure over the 13 months before the current one."""
+    last = add_months(planning_context(spark, data_dir, as_of).current_month, -1)
+    return attach.attach_rate_backtest(clean_attach_rates(spark, data_dir), add_months(last, 1 - BACKTEST_MONTHS), last)
+
+
 def attach_rate_median_approx(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Approximate six-month median attach rate per normalised system and SOI."""
     ctx = planning_context(spark, data_dir, as_of)
@@ -368,6 +399,25 @@ def confirmed_receipts_by_eta(spark: SparkSession, data_dir: str, as_of: AsOf =
     return edits.confirmed_receipts_by_eta(apply_schedule_edits(spark, data_dir, as_of))
 
 
+def erp_receipts_vs_supplier_plan(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Planned receipts against confirmed deliveries per group and arrival week."""
+    ctx = planning_context(spark, data_dir, as_of)
+    return receipts.erp_receipts_vs_supplier_plan(
+        _figures(spark, data_dir, [bal.SUPPLY_LP]), apply_schedule_edits(spark, data_dir, as_of),
+        read_extract(spark, data_dir, GROUP_MASTER), ctx.as_of, ctx.horizon_end)
+
+
+def unconfirmed_requests(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """How far confirmed deliveries lag behind requested ones, per component, supplier and week."""
+    ctx = planning_context(spark, data_dir, as_of)
+    return receipts.unconfirmed_requests(read_extract(spark, data_dir, SUPPLY_PLAN), ctx.as_of)
+
+
+def eta_slippage_by_supplier(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Weeks that confirmed lines arrive after their departure week, per supplier."""
+    return receipts.eta_slippage_by_supplier(apply_schedule_edits(spark, data_dir, as_of))
+
+
 def schedule_edits_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current tracking state of every edited schedule line (nulls in the key compare equal)."""
     latest = edits.latest_edits(read_extract(spark, data_dir, SCHEDULE_EDITS), null_safe=True)

@@ -469,12 +469,18 @@ _FISCAL_MONTH = (
 _LABEL = "substring(month_header, 29, length(month_header) - 29)"
 
 _ATTACH = f"""
+attach_rows AS (
+  SELECT * REPLACE (
+    coalesce(system_submodel, max(system_submodel) OVER (PARTITION BY src_file, src_row)) AS system_submodel,
+    coalesce(measure, max(measure) OVER (PARTITION BY src_file, src_row)) AS measure)
+  FROM attach_export
+),
 attach_clean AS (
   SELECT src_file, src_row, system_submodel AS system, system_status, soi_code AS soi,
          soi_sales_text AS soi_description, soi_status, av_comment, measure,
          {_FISCAL_MONTH.format(l=_LABEL)} AS month_start,
          coalesce(rate, 0.0) AS rate
-  FROM attach_export
+  FROM attach_rows
   WHERE system_submodel IS NOT NULL AND NOT contains(system_submodel, ' CS')
 ),
 keyed AS (
@@ -701,3 +707,146 @@ SELECT b.group_code, b.group_description, b.week_start, b.balance,
        CASE WHEN r.average_5mth > 0 THEN b.balance / (r.average_5mth / 30.0) END AS days_of_supply
 FROM balances b LEFT JOIN rate r ON b.group_code = r.group_code
 WHERE b.scenario = 'Forecast_confirmed'"""
+
+# ---- scarce parts, receipts and suppliers --------------------------------------
+
+_USAGE = """
+option_usage AS (
+  SELECT soi, codenumber, max(usage) AS usage FROM (
+    SELECT soi, codenumber, group_code, sum(coalesce(usage, 0.0)) AS usage
+    FROM group_master WHERE soi IS NOT NULL AND codenumber IS NOT NULL GROUP BY ALL)
+  GROUP BY soi, codenumber
+)"""
+
+ALLOCATION_PROPOSAL_SQL = _with(_CALENDAR, _CLEAN_DISPO) + """
+, figures AS (
+  SELECT p.component, c.measure, c.week_start, c.qty
+  FROM clean_dispo c
+  JOIN (SELECT DISTINCT component, codenumber FROM group_master WHERE component IS NOT NULL) p USING (codenumber)
+),
+demand AS (
+  SELECT component, week_start, CAST(sum(qty) AS BIGINT) AS gross_demand FROM figures
+  WHERE measure IN ('NetForecast', 'CustOrders RDD') GROUP BY component, week_start
+),
+opening AS (
+  SELECT component, CAST(sum(qty) AS BIGINT) AS stock FROM figures
+  WHERE measure = 'Stock' AND week_start = (SELECT as_of FROM cal) GROUP BY component
+),
+earlier AS (
+  SELECT d.component, d.week_start, coalesce(o.stock, 0) AS opening_stock, d.gross_demand,
+         coalesce((SELECT sum(greatest(e.gross_demand, 0)) FROM demand e
+                   WHERE e.component = d.component AND e.week_start < d.week_start), 0) AS taken
+  FROM demand d LEFT JOIN opening o ON o.component = d.component
+),
+split AS (
+  SELECT *, least(greatest(gross_demand, 0), greatest(greatest(opening_stock, 0) - taken, 0)) AS allocated FROM earlier
+)
+SELECT component, week_start, opening_stock, gross_demand, CAST(allocated AS BIGINT) AS allocated,
+       CAST(greatest(gross_demand, 0) - allocated AS BIGINT) AS uncovered
+FROM split"""
+
+CLEAR_TO_BUILD_SQL = _with(_CALENDAR, _CLEAN_DISPO, _USAGE) + """
+, needs AS (
+  SELECT u.soi, u.codenumber, greatest(coalesce(sum(c.qty), 0), 0) AS stock,
+         floor(greatest(coalesce(sum(c.qty), 0), 0) / u.usage) AS units
+  FROM option_usage u
+  LEFT JOIN clean_dispo c ON c.codenumber = u.codenumber AND c.measure = 'Stock' AND c.week_start = (SELECT as_of FROM cal)
+  WHERE u.usage > 0 GROUP BY u.soi, u.codenumber, u.usage
+)
+SELECT soi, CAST(min(units) AS BIGINT) AS buildable, first(codenumber ORDER BY units, codenumber) AS limiting_codenumber,
+       CAST(first(stock ORDER BY units, codenumber) AS BIGINT) AS limiting_stock, count(*) AS n_codenumbers
+FROM needs GROUP BY soi"""
+
+OPTION_DEMAND_VS_ERP_FORECAST_SQL = _with(_CALENDAR, _CLEAN_DISPO, _USAGE) + """
+, months AS (SELECT DISTINCT CAST(date_trunc('month', week_start) AS DATE) AS month_start FROM weeks),
+forecast AS (
+  SELECT product_code AS soi, measure, qty,
+         CAST(strptime(regexp_extract(period_header, '\\[(.*)\\]', 1), '%b %Y') AS DATE) AS month_start
+  FROM option_forecast WHERE contains(period_header, '[')
+),
+need AS (
+  SELECT u.codenumber, f.measure, f.month_start, sum(coalesce(f.qty, 0) * u.usage) AS option_need
+  FROM forecast f JOIN option_usage u ON u.soi = f.soi SEMI JOIN months m ON m.month_start = f.month_start
+  GROUP BY u.codenumber, f.measure, f.month_start
+),
+erp AS (
+  SELECT codenumber, CAST(date_trunc('month', week_start) AS DATE) AS month_start, CAST(sum(qty) AS BIGINT) AS qty
+  FROM clean_dispo WHERE measure = 'NetForecast' GROUP BY ALL
+)
+SELECT n.codenumber, n.measure, n.month_start, n.option_need, coalesce(e.qty, 0) AS erp_forecast,
+       n.option_need - coalesce(e.qty, 0) AS difference
+FROM need n LEFT JOIN erp e ON e.codenumber = n.codenumber AND e.month_start = n.month_start"""
+
+ERP_RECEIPTS_VS_SUPPLIER_PLAN_SQL = _with(_CALENDAR, _CLEAN_DISPO, _LINES, _EDITS) + """
+, both_sides AS (
+  SELECT g.group_code, c.week_start AS arrival_week, c.qty AS erp, 0.0 AS confirmed, 0.0 AS in_sap
+  FROM clean_dispo c
+  JOIN (SELECT DISTINCT codenumber, group_code FROM group_master WHERE group_code IS NOT NULL) g ON g.codenumber = c.codenumber
+  WHERE c.measure = 'Supply LP' AND c.qty <> 0
+  UNION ALL
+  SELECT group_code, coalesce(CAST(date_trunc('week', eta_week) AS DATE), etd_week), 0, qty, CASE WHEN in_sap THEN qty ELSE 0 END
+  FROM applied WHERE kind = 'confirmed' AND group_code IS NOT NULL
+),
+weekly AS (
+  SELECT group_code, arrival_week, CAST(sum(erp) AS BIGINT) AS erp_qty, CAST(sum(confirmed) AS DOUBLE) AS confirmed_qty,
+         CAST(sum(in_sap) AS DOUBLE) AS in_sap_qty
+  FROM both_sides, cal WHERE arrival_week BETWEEN as_of AND horizon_end GROUP BY group_code, arrival_week
+)
+SELECT *, (SELECT sum(e.confirmed_qty - e.erp_qty) FROM weekly e
+           WHERE e.group_code = w.group_code AND e.arrival_week <= w.arrival_week) AS open_difference
+FROM weekly w"""
+
+UNCONFIRMED_REQUESTS_SQL = _with(_CALENDAR) + """
+, cells AS (
+  SELECT DISTINCT ON (src_file, src_row, col_idx) * FROM supply_plan
+  WHERE factory = 'CZ' AND week_header >= (SELECT as_of FROM cal) AND qty <> 0
+    AND (contains(date_tag, ': C') OR contains(date_tag, ':B'))
+),
+weekly AS (
+  SELECT component, supplier, week_header AS etd_week,
+         sum(CASE WHEN contains(date_tag, ':B') THEN qty ELSE 0 END) AS requested,
+         sum(CASE WHEN contains(date_tag, ': C') THEN qty ELSE 0 END) AS confirmed
+  FROM cells GROUP BY ALL
+)
+SELECT *, (SELECT sum(e.requested - e.confirmed) FROM weekly e
+           WHERE e.component IS NOT DISTINCT FROM w.component AND e.supplier IS NOT DISTINCT FROM w.supplier
+             AND e.etd_week <= w.etd_week) AS open_qty
+FROM weekly w"""
+
+ETA_SLIPPAGE_BY_SUPPLIER_SQL = _with(_CALENDAR, _LINES, _EDITS) + """
+, slips AS (
+  SELECT supplier, eta_week, datediff('day', date_trunc('week', etd_week), date_trunc('week', eta_week)) // 7 AS slip
+  FROM applied WHERE kind = 'confirmed'
+)
+SELECT supplier, count(*) AS n_lines, count(eta_week) AS n_with_eta, avg(slip) AS avg_slip_weeks,
+       min(slip) AS min_slip_weeks, max(slip) AS max_slip_weeks
+FROM slips GROUP BY supplier"""
+
+ATTACH_RATE_BACKTEST_SQL = ROLLING_ATTACH_STATS_SQL.replace("SELECT s.src_file", """, rolled AS (
+SELECT s.src_file""", 1) + """
+), """ + _CALENDAR.strip() + """,
+whole AS (
+  SELECT * REPLACE (coalesce(soi, max(soi) OVER (PARTITION BY src_file, src_row)) AS soi) FROM keyed
+),
+pairs AS (
+  SELECT a.src_file, a.src_row, a.system, a.month_start, a.rate AS actual, o.rate AS planned
+  FROM whole a JOIN whole o ON o.system = a.system AND o.soi = a.soi AND o.month_start = a.month_start, cal
+  WHERE a.measure = 'Attach Rate As Is' AND o.measure = 'Attach Rate Override'
+    AND a.month_start >= CAST(date_trunc('month', as_of) - INTERVAL 13 MONTH AS DATE) AND a.month_start < date_trunc('month', as_of)
+),
+predictions AS (
+  SELECT system, method, actual, predicted FROM (
+    SELECT p.system, p.actual, p.planned AS override, r.average_3_mth, r.average_6_mth, r.median_3_mth, r.median_6_mth,
+           r.mode_3_mth, r.mode_6_mth
+    FROM pairs p JOIN rolled r USING (src_file, src_row, month_start))
+  UNPIVOT (predicted FOR method IN (override, average_3_mth, average_6_mth, median_3_mth, median_6_mth, mode_3_mth, mode_6_mth))
+)
+SELECT system, method, count(*) AS n, avg(abs(predicted - actual)) AS mean_abs_error, avg(predicted) AS mean_predicted,
+       avg(actual) AS mean_actual
+FROM predictions GROUP BY system, method"""
+
+SHORTAGE_WORKLIST_SQL = _with(_CALENDAR, _CLEAN_DISPO, _MAPPING, _LINES, _flows(False), _BALANCES, _FLAGS) + """
+SELECT c.group_code, c.group_description, c.first_short_week, -c.min_balance_19 AS missing_qty,
+       NOT r.negative_balance AS requested_covers
+FROM flags c JOIN flags r ON r.group_code = c.group_code AND r.group_description IS NOT DISTINCT FROM c.group_description
+WHERE c.scenario = 'Forecast_confirmed' AND r.scenario = 'Forecast_requested' AND c.negative_balance"""
