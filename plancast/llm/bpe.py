@@ -20,6 +20,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import ahocorasick
 import numpy as np
@@ -41,8 +42,9 @@ UNSETTLED = re.compile("[՘֋֌࢏౜೜₏₝-₟꟎-\U0010ffff]")
 LOOSE_SPACE = re.compile(r"^ |\s \s?| \s| $")
 # Signs that often follow a word; a run of them is one piece.
 ENDING_SIGNS = ".,;:!?#$%&*)"
-# Bounds on what a worker remembers.
-REMEMBERED_WORDS = 150_000
+# Bounds on what a worker remembers. A word counts with what Python needs to hold it.
+REMEMBERED_BYTES = 64 << 20
+WORD_BYTES = 250
 LONGEST_REMEMBERED = 64
 SEEN_MARKS = 1 << 21
 REMEMBERED_PAIRS = 500_000
@@ -74,6 +76,8 @@ class Tokens:
                 self.token[i] = bytes(letters[c] for c in word)
         for name, i in self.special.items():
             self.token[i] = name.encode()
+        special = set(self.special.values())
+        self.by_bytes = {b: i for i, b in enumerate(self.token) if b and i not in special}
         self.length = [len(b) for b in self.token]
         self.blob = np.frombuffer(b"".join(self.token), dtype=np.uint8)
         self.offsets = np.concatenate(([0], np.cumsum(self.length)))
@@ -96,8 +100,6 @@ class Vocabulary(Tokens):
     def __init__(self, spec: dict):
         super().__init__(spec)
         ids = spec["model"]["vocab"]
-        special = set(self.special.values())
-        self.by_bytes = {b: i for i, b in enumerate(self.token) if b and i not in special}
         self.rank: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int, int]] = {}
         for rank, pair in enumerate(spec["model"]["merges"]):
@@ -220,6 +222,7 @@ class Remembered(dict):
         super().__init__()
         self.make = make
         self.before: dict = {}
+        self.held = 0
         self.seen = bytearray(SEEN_MARKS)
 
     def __missing__(self, text):
@@ -231,9 +234,11 @@ class Remembered(dict):
                 self.seen[mark] = 1
                 return made
         if len(text) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED_WORDS:
+            self.held += WORD_BYTES + len(text)
+            if self.held >= REMEMBERED_BYTES:
                 self.before = dict(self)
                 self.clear()
+                self.held = 0
                 self.seen = bytearray(SEEN_MARKS)
             self[text] = made
         return made
@@ -283,5 +288,28 @@ def decode(ids: Column, vocabulary_text: str) -> Column:
     return texts(ids)
 
 
+def round_trips(text: Column, vocabulary_text: str) -> Column:
+    """struct<n_tokens, ids_sha256, decoded_sha256>: a text encoded and decoded again, in one step.
+
+    The digests are of the decimal ids joined by commas and of the decoded text in UTF-8. Ids and text stay in
+    the worker, so corpora can be compared between versions of a vocabulary without moving either.
+    """
+    kind = {"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()}
+
+    @F.arrow_udf("struct<n_tokens: long, ids_sha256: string, decoded_sha256: string>")
+    def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        words = vocabulary(vocabulary_text)
+        names = [str(i) for i in range(len(words.token))]
+        for texts in batches:
+            rows = []
+            for t in texts:
+                ids = np.frombuffer(words.encode(t.as_py() or ""), dtype=np.int32)
+                written = ",".join([names[i] for i in ids.tolist()]).encode()
+                rows.append((len(ids), sha256(written).hexdigest(), sha256(words.decode(ids).encode()).hexdigest()))
+            yield pa.StructArray.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(kind.values())], names=list(kind))
+
+    return digests(text)
+
+
 def _ints(values: pa.Array | None) -> np.ndarray:
     return np.zeros(0, dtype=np.int64) if values is None else values.drop_null().to_numpy(zero_copy_only=False)

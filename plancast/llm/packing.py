@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from plancast.llm.bpe import SPLIT
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+LONG_SPACE = regex.compile(r"\p{White_Space}{50000,}")
 PACKED_SCHEMA = ("row_id string, n_tokens int, input_ids binary, position_ids binary, "
                  "cu_seqlens array<int>, doc_ids array<long>, doc_offsets array<long>")
 
@@ -42,6 +44,19 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT.pattern, mergeable_ranks=by_bytes, special_tokens={})
 
 
+def token_ids(text: str, words: tiktoken.Encoding) -> list[int]:
+    """The ids of a text; white space too long for the encoder's splitting is cut out and encoded apart.
+
+    The split pattern makes all of it one piece but for the last character, which may belong to what follows.
+    """
+    ids, at = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        ids += words.encode_ordinary(text[at:run.start()]) + words._encode_single_piece(text[run.start():end])
+        at = end
+    return ids + words.encode_ordinary(text[at:])
+
+
 class RoomIndex:
     """Rows by the room left in them; a segment tree tells which amounts of room occur."""
 
@@ -126,13 +141,13 @@ def pack_documents(docs: DataFrame, ranks: bytes, length: int = 2048, window_tok
     kind = np.dtype("<u2") if len(ranks.splitlines()) <= 65536 else np.dtype("<u4")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(ranks).encode_ordinary
+        words = encoding(ranks)
         window: list[tuple[int | None, np.ndarray]] = []
         held, part, number = 0, None, 0
         for batch in batches:
             for doc, text, where in zip(*(batch.column(i) for i in range(3)), strict=True):
                 part = where.as_py() if part is None else part
-                ids = np.array(encode(text.as_py() or ""), dtype=kind)
+                ids = np.array(token_ids(text.as_py() or "", words), dtype=kind)
                 if len(ids):
                     window.append((doc.as_py(), ids))
                     held += len(ids)

@@ -35,12 +35,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digest of each document's token ids, and the digest of the text that they decode to."""
-    vocabulary = bpe.vocabulary_json()
-    docs = table(spark, data_dir, "documents").select("doc_id", bpe.encode(F.col("text"), vocabulary).alias("ids"))
-    return docs.withColumn("decoded", bpe.decode(F.col("ids"), vocabulary)).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    trip = bpe.round_trips(F.col("text"), bpe.vocabulary_json()).alias("trip")
+    return table(spark, data_dir, "documents").select("doc_id", trip).select("doc_id", "trip.*")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from plancast.llm.bpe import Remembered, vocabulary
+from plancast.llm.bpe import Remembered, tokens
 
 ROOT = 0
 
@@ -87,7 +87,7 @@ class PieceCounter:
 @lru_cache(maxsize=2)
 def piece_counter(vocabulary_text: str) -> PieceCounter:
     """One counter for each worker process."""
-    return PieceCounter(list(vocabulary(vocabulary_text).by_bytes))
+    return PieceCounter(list(tokens(vocabulary_text).by_bytes))
 
 
 def count_pieces(text: Column, vocabulary_text: str) -> Column:

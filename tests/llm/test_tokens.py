@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import os
 import random
+from hashlib import sha256
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -81,3 +83,34 @@ def test_best_fit_takes_the_tightest_row():
     rows = packing.best_fit_decreasing(sizes, 50)
     assert sorted(50 - sizes[row].sum() for row in rows) == sorted(rooms)
     assert sorted(sum(rows, [])) == list(range(400))
+
+
+def test_very_long_white_space_is_packed_whole():
+    """Longer than the encoder can split by itself; shorter runs show that the cut changes nothing."""
+    ranks = packing.read_ranks()
+    words = packing.encoding(ranks)
+    for space in (" ", "\n", "\u3000", "\t \n"):
+        for before, after in (("", ""), ("a", "b"), (" a", ""), ("", "!"), ("1 ", "\n2")):
+            text = before + space * 60_000 + after
+            assert packing.token_ids(text, words) == words.encode_ordinary(text)
+    long = "start" + " " * 2_000_000 + "end"
+    assert words.decode(packing.token_ids(long, words)) == long
+
+
+def test_round_trips_equal_the_library(documents):
+    spec, theirs = bpe.vocabulary_json(), library()
+    for r in documents.select("text", bpe.round_trips(F.col("text"), spec).alias("trip")).collect():
+        ids = theirs.encode(r.text or "", add_special_tokens=False).ids
+        assert r.trip == (len(ids), sha256(",".join(map(str, ids)).encode()).hexdigest(), sha256(
+            theirs.decode(ids, skip_special_tokens=False).encode()).hexdigest())
+
+
+def test_little_memory_gives_the_same_tokens(monkeypatch):
+    """A worker that forgets all the time."""
+    monkeypatch.setattr(bpe, "REMEMBERED_BYTES", 2000)
+    monkeypatch.setattr(bpe, "REMEMBERED_PAIRS", 5)
+    words, theirs = bpe.Vocabulary(json.loads(bpe.vocabulary_json())), library()
+    pick = random.Random(4)
+    for _ in range(200):
+        text = " ".join(pick.choices(["the", "mill.", "Étion", "unusual-word", "42", "thth"], k=20))
+        assert np.frombuffer(words.encode(text), dtype=np.int32).tolist() == theirs.encode(text, add_special_tokens=False).ids
