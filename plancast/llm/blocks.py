@@ -19,19 +19,20 @@ def in_blocks(rows: DataFrame, key: list[str], size: int, name: str) -> DataFram
             .groupBy(*key, "block").agg(F.collect_list(F.struct(*others)).alias(name)))
 
 
-def with_found(rows: DataFrame, found: DataFrame, key: str, share: float = 0.001) -> DataFrame:
+def with_found(rows: DataFrame, found: DataFrame, key: str, share: float = 0.001, parts: int | None = None) -> DataFrame:
     """Left join of ``rows`` with ``found``, which has one row for each ``key`` and says in ``copies`` how many rows have it.
 
     Keys with more than ``share`` of all rows are sent to every task, as there are at most ``1 / share`` of
-    them. Their rows then need no exchange by key and are dealt out evenly. The key column is not returned.
+    them. Their rows then need no exchange by key and are dealt out evenly, like those without a key, over ``parts``
+    partitions if that is given. The key column is not returned.
     """
     values = [c for c in found.columns if c not in (key, "copies")]
     few = share * rows.count()
-    hot = found.where(F.col("copies") > few).select(F.col(key), F.struct(*values).alias("hot"))
-    rest = found.where(F.col("copies") <= few).select(F.col(key).alias("sought"), F.struct(*values).alias("rest"))
-    sought = F.when(F.col("hot").isNull(), F.col(key))
-    return (rows.join(F.broadcast(hot), key, "left").withColumn("sought", sought).drop(key)
-            .withColumn("dealt", F.when(F.col("sought").isNull(), F.monotonically_increasing_id()).otherwise(F.xxhash64("sought")))
-            .join(rest.withColumn("dealt", F.xxhash64("sought")), ["dealt", "sought"], "left")
-            .withColumn("hot", F.coalesce("hot", "rest"))
-            .select(*[c for c in rows.columns if c != key], *[F.col(f"hot.{v}").alias(v) for v in values]))
+    hot = found.where(F.col("copies") > few).select(F.col(key), F.struct(*values).alias("of_hot"))
+    rest = found.where(F.col("copies") <= few).select(F.xxhash64(key).alias("dealt"), F.col(key).alias("sought"), F.struct(*values).alias("of_rest"))
+    dealt = F.when(F.col("sought").isNull(), F.xxhash64(F.monotonically_increasing_id())).otherwise(F.xxhash64("sought"))
+    spread = (rows.join(F.broadcast(hot), key, "left").withColumn("sought", F.when(F.col("of_hot").isNull(), F.col(key))).drop(key)
+              .withColumn("dealt", dealt))
+    spread = spread.repartition(parts, "dealt", "sought") if parts else spread
+    return (spread.join(rest, ["dealt", "sought"], "left").withColumn("of_hot", F.coalesce("of_hot", "of_rest"))
+            .select(*[c for c in rows.columns if c != key], *[F.col(f"of_hot.{v}").alias(v) for v in values]))

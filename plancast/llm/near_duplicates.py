@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plancast.llm.blocks import with_found
 from plancast.llm.store import stored
 
 SIGNATURE = 2
@@ -204,9 +205,11 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity(), id_column:
         "id", F.coalesce("doc_id", F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(NO_ID)))
     sketched = stored(texts.select("doc_id", "id", sketch(F.col("text"), like).alias("s"))
                       .select("doc_id", "id", "s.n", "s.digest", "s.keys"))
-    copies = (sketched.where("n > 0").groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
-              .where("copies > 1").select("digest", "first"))
-    rows = sketched.join(copies, "digest", "left").withColumn("set_id", F.coalesce("first", "id")).drop("first")
+    copies = stored(sketched.where("n > 0").groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+                    .where("copies > 1"))
+    # Large groups of copies are dealt out evenly; texts without words look for none.
+    rows = (with_found(sketched.withColumn("digest", F.when(F.col("n") > 0, F.col("digest"))), copies, "digest")
+            .withColumn("set_id", F.coalesce("first", "id")).drop("first"))
     keyed = rows.where("n > 0 AND id = set_id").select("id", F.explode("keys").alias("key"))
     under = stored(central_under_keys(keyed))
     wanted = under.select("id").distinct()
@@ -217,7 +220,9 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity(), id_column:
     more = links_beside(compared, groups, sets, like)
     groups = components(links.union(more)).select(F.col("id").alias("set_id"), "root")
     component = F.coalesce("root", "set_id")
-    return (rows.join(groups, "set_id", "left")
+    groups = stored(groups.join(copies.select(F.col("first").alias("set_id"), "copies"), "set_id", "left")
+                    .select(F.col("set_id").alias("key"), "root", F.coalesce("copies", F.lit(1)).alias("copies")))
+    return (with_found(rows.withColumn("key", F.col("set_id")), groups, "key")
             .withColumn("component_id", F.when(component < NO_ID, component))
             .select("doc_id", F.col("n").alias("n_shingles"), "component_id",
                     F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))

@@ -29,8 +29,8 @@ from plancast.llm.store import stored
 
 # Vectors that the codebooks are fitted to, all others are only indexed; the entries of a codebook.
 SAMPLE = 20_000
-MOST_ENTRIES = 512
-ROWS_PER_CELL = 50
+MOST_ENTRIES = 32
+ROWS_PER_CELL = 8
 BLOCK_ROWS = 1024
 
 

@@ -105,15 +105,37 @@ def find_secrets(text: Column, ranks: bytes, characters_per_token: float = 1.75)
     return spans(text)
 
 
+def redacted(text: str, spans: list[tuple[int, int]], mark: str) -> str:
+    """The text with each of the ascending spans replaced; spans that overlap share one mark."""
+    parts, at = [], 0
+    for start, end in spans:
+        if start >= at:
+            parts += text[at:start], mark
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
+
+
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
-    """The text with each span replaced by ``mark``; spans that overlap share one. Null stays null."""
-    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
+    """The text with each span of ``find_secrets`` replaced by ``mark``. Null stays null."""
+
+    @F.arrow_udf("string")
+    def clean(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, found in batches:
+            yield pa.array([t if not t or not f else redacted(t, [(s["start"], s["end"]) for s in f], mark)
+                            for t, f in zip(texts.to_pylist(), found.to_pylist(), strict=True)], pa.string())
+
+    return clean(text, spans)
+
 
-    def step(done: Column, span: Column) -> Column:
-        between = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        return F.when(span["start"] < done["at"],
-                      F.struct(done["out"].alias("out"), F.greatest(done["at"], span["end"]).alias("at"))) \
-            .otherwise(F.struct(F.concat(done["out"], between, F.lit(mark)).alias("out"), span["end"].alias("at")))
+def without_secrets(text: Column, ranks: bytes, characters_per_token: float = 1.75, mark: str = "[secret]") -> Column:
+    """``find_secrets`` and ``redact`` in one step, for texts whose spans aren't needed."""
+
+    @F.arrow_udf("string")
+    def clean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        vocabulary = encoding(ranks)
+        pieces = lambda value: vocabulary.decode_tokens_bytes(vocabulary.encode_ordinary(value))
+        for texts in batches:
+            yield pa.array([t and redacted(t, [s[1:] for s in find_in(t, pieces, characters_per_token)], mark)
+                            for t in texts.to_pylist()], pa.string())
 
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(
-        spans, start, step, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))))
+    return clean(text)

@@ -21,11 +21,16 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plancast.llm.blocks import with_found
+from plancast.llm.store import stored
+
 DICTIONARY_FRAME = 0x184D2A5D  # the magic number that names a dictionary
 EMPTY_FRAME = struct.pack("<II", 0x184D2A50, 0)
 SKIPPABLE = range(0x184D2A50, 0x184D2A60)
 SMALLEST_SHARED = 100
 READ_BYTES = 16 << 10
+ARCHIVE_BYTES = 512 << 20
+SMALL_ARCHIVE = 16 << 20
 PAGE = "urn:page:"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS_SCHEMA = ("page_id long, url string, payload_bytes long, payload_digest string, record_type string, "
@@ -82,18 +87,23 @@ def compressed(records: Iterator[bytes], sample_bytes: int, dictionary_bytes: in
 
 
 def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z", sample_bytes: int = 4 << 20,
-                   dictionary_bytes: int = 64 << 10) -> None:
+                   dictionary_bytes: int = 64 << 10, archive_bytes: int = ARCHIVE_BYTES) -> None:
     """Write one record for each row of ``pages`` (page_id, url, html) below ``path``, which must not exist.
 
     A null html is an empty payload. Payloads under ``SMALLEST_SHARED`` bytes are always stored. Rows that repeat
-    the smallest id of a payload are responses too.
+    the smallest id of a payload are responses too. Pages are dealt out to archives of about ``archive_bytes`` of
+    payload, so that each can be read by one task; small tables get an archive for each core instead.
     """
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
                         F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256))
     shared = (rows.where(F.length("payload") >= SMALLEST_SHARED).groupBy("digest")
-              .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first"))
-    rows = rows.join(shared, "digest", "left").select(
+              .agg(F.min("page_id").alias("first"), F.count("*").alias("copies"))
+              .where("copies > 1").withColumnRenamed("digest", "sought_digest"))
+    total = rows.agg(F.sum(F.length("payload"))).first()[0] or 0
+    archives = max(total // archive_bytes + 1, min(pages.sparkSession.sparkContext.defaultParallelism, total // SMALL_ARCHIVE + 1))
+    sought = F.when(F.length("payload") >= SMALLEST_SHARED, F.col("digest"))
+    rows = with_found(rows.withColumn("sought_digest", sought), stored(shared), "sought_digest", parts=archives).select(
         "page_id", "url", "payload", "digest",
         F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first")).alias("refers_to"))
 

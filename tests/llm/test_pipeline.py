@@ -6,6 +6,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -51,7 +52,7 @@ def test_one_row_of_each_group_stays(spark):
     pick = random.Random(3)
     a, b, c, d, e = (" ".join(f"w{pick.randrange(500)}" for _ in range(60)) for _ in range(5))
     rows = [(None, a), (None, a), (None, a + " end"), (1, b), (1, b), (2, c), (None, c), (None, d), (2, e), (None, None), (None, None)]
-    docs = spark.createDataFrame([(i, t, "s", 1, n) for n, (i, t) in enumerate(rows)], f"{COLUMNS}, {corpus_pipeline.ROW} long")
+    docs = spark.createDataFrame([(i, t, "s", 1) for i, t in rows], COLUMNS)
     kept = corpus_pipeline.one_of_each(spark, docs, "")
     assert kept.columns == ["doc_id", "text", "source", "n_chars"]
     assert sorted(str(r.text) for r in kept.collect()) == sorted(map(str, (a, b, c, d, e, None, None)))
@@ -62,3 +63,21 @@ def test_stages_hand_on_all_clean_rows(spark, folder):
     found = corpus_pipeline.run(spark, folder)
     assert found.columns == ["doc_id", "source", "token_ids"]
     assert found.where("doc_id IS NULL AND source != 's1'").select("token_ids").distinct().count() >= 78
+
+
+def test_columns_with_clashing_names_come_through(spark, folder):
+    """Every stage but the last returns the columns of the documents, whatever they are called."""
+    mine = {"row": "r", "row_number": 5, "secret_spans": "mine", "clean": 1.5, "id": "x", "kept": False, "digest": "d"}
+    docs = spark.read.parquet(f"{folder}/documents.parquet").where("doc_id < 400").withColumns({k: F.lit(v) for k, v in mine.items()})
+    columns = docs.columns
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, folder)
+        assert [c for c in docs.columns if c != "row_"] == columns
+        assert docs.select(*mine).distinct().collect() == [tuple(mine.values())]
+
+
+def test_stages_take_an_empty_table(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, folder)
+        assert docs.count() == 0

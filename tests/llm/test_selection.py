@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from plancast.llm import mixing, quality
+from plancast.llm.blocks import with_found
 from plancast.llm.near_duplicates import Similarity, near_duplicates
 
 
@@ -93,3 +94,18 @@ def test_mix_of_odd_documents(documents, no_documents):
     assert len(plan) == 11 and sum(r.size for r in plan if r.doc_id in (4, 5, 7)) == 0
     assert mixing.mix(documents).columns == documents.columns
     assert mixing.mix(no_documents).count() == 0
+
+
+def test_large_groups_of_copies_are_dealt_out(spark):
+    """Half of all texts are equal and a tenth has no words: no task gets many more rows than others."""
+    rows = [(i, "one text that many documents repeat" if i % 2 else "" if i % 5 == 0 else " ".join(f"w{i * k}" for k in range(9)))
+            for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates(docs, Similarity(3, 85))
+    groups = {r.doc_id: r.component_id for r in found.collect()}
+    assert {groups[i] for i in range(1, 4000, 2)} == {groups[1]} and all(groups[i] == i for i in range(0, 4000, 10))
+    keys = docs.select("doc_id", F.col("text").alias("key"))
+    copies = keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    joined = with_found(keys.withColumn("key", F.when(F.col("key") != "", F.col("key"))), copies, "key", parts=8)
+    sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert joined.where("first IS NOT NULL").count() == 2000 and max(sizes) <= 2 * sorted(sizes)[len(sizes) // 2]
