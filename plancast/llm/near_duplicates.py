@@ -249,13 +249,15 @@ def links_beside(compared: DataFrame, groups: DataFrame, sets: DataFrame, like:
     At least one text of such a link is outside the central text's group. These outsiders meet all texts
     beside them in blocks of at most about ``BLOCK_TEXTS``, and only links leave a block.
     """
-    named = (compared.join(groups, "id", "left").withColumn("root", F.coalesce("root", "id"))
-             .join(groups.select(F.col("id").alias("first"), F.col("root").alias("main")), "first", "left")
-             .withColumn("outside", F.col("root") != F.coalesce("main", "first")))
-    counts = (named.groupBy("first").agg(F.count("*").alias("n"), F.count_if("outside").alias("n_out"))
-              .where("n > 1 AND n_out > 0")
-              .select("first", F.ceil(F.col("n") / BLOCK_TEXTS).alias("blocks"), F.ceil(F.col("n_out") / BLOCK_TEXTS).alias("outs")))
-    rows = named.join(counts, "first").join(sets, "id")
+    key = F.col("first").alias("key")
+    mains = (compared.groupBy("first").agg(F.count("*").alias("copies")).join(groups.withColumnRenamed("id", "first"), "first")
+             .select(key, F.col("root").alias("main"), "copies"))
+    grouped = compared.join(groups, "id", "left").select("id", "first", F.coalesce("root", "id").alias("root"), key)
+    named = stored(with_found(grouped, mains, "key").withColumn("outside", F.col("root") != F.coalesce("main", "first")))
+    counts = (named.groupBy("first").agg(F.count("*").alias("copies"), F.count_if("outside").alias("n_out"))
+              .where("copies > 1 AND n_out > 0")
+              .select(key, "copies", F.ceil(F.col("copies") / BLOCK_TEXTS).alias("blocks"), F.ceil(F.col("n_out") / BLOCK_TEXTS).alias("outs")))
+    rows = with_found(named.withColumn("key", F.col("first")), counts, "key").where("blocks IS NOT NULL").join(sets, "id")
     text = F.collect_list(F.struct("id", "root", "set"))
     beside = (rows.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks"))).groupBy("first", "block")
               .agg(text.alias("beside")))
