@@ -28,16 +28,27 @@ EXCLUDED_SYSTEM_TOKEN = " CS"
 MONTH_HEADER_PREFIX = 28
 
 
-def distinct_cells(df: DataFrame) -> DataFrame:
+def distinct_cells(df: DataFrame, by_row: bool = False) -> DataFrame:
     """One row per cell: copies of a cell differ only in landing time, which is dropped.
 
     Once the landing time is gone, copies are equal rows, so a distinct removes
     them. Repeated cells are rare, so a map-side combine would only spend
     memory: rows are hash-partitioned by sheet row first (no key can exceed
     one sheet row) and de-duplicated after the exchange, in parallel over all
-    reducers whatever the number of input splits.
+    reducers whatever the number of input splits. With ``by_row`` the table is stored
+    by sheet row (``store_by_row``), and nothing has to move.
     """
-    return df.drop("loaded_at").repartition(*ROW_KEY).distinct()
+    cells = df.drop("loaded_at")
+    return (cells if by_row else cells.repartition(*ROW_KEY)).distinct()
+
+
+def store_by_row(raw: DataFrame, table: str, buckets: int) -> None:
+    """Save an extract as a table in ``buckets`` buckets by sheet row, for jobs that clean it again and again.
+
+    Removing repeated cells and testing for blank rows then need no exchange. A bucket is read by one task, so
+    choose buckets of a few hundred MB. The table must not exist.
+    """
+    raw.write.bucketBy(buckets, *ROW_KEY).sortBy(*ROW_KEY).saveAsTable(table)
 
 
 _DISPO_COLUMNS = ["src_file", "src_row", "col_idx", "codenumber", "figure", "week_label", "qty_text"]
@@ -52,7 +63,7 @@ def _cleaned(cells: DataFrame) -> DataFrame:
         to_quantity("qty_text").alias("qty"))
 
 
-def clean_disposition(raw: DataFrame) -> DataFrame:
+def clean_disposition(raw: DataFrame, by_row: bool = False) -> DataFrame:
     """Integer weekly quantities per sheet row, code number and measure.
 
     - a cell landed several times counts once;
@@ -65,9 +76,10 @@ def clean_disposition(raw: DataFrame) -> DataFrame:
     The rows are hash-partitioned once by sheet row: that one exchange serves the
     cell de-duplication and the blank-row test (a window over the sheet row),
     and no sheet row is wider than the sheet, so no partition can be dominated
-    by one key and the data is scanned once.
+    by one key and the data is scanned once. ``by_row`` says that ``raw`` is a table
+    of ``store_by_row``, which needs no exchange at all.
     """
-    cells = distinct_cells(raw.select(*_DISPO_COLUMNS))
+    cells = distinct_cells(raw.select(*_DISPO_COLUMNS), by_row)
     filled = (F.col("codenumber").isNotNull() | F.col("figure").isNotNull()
               | F.col("qty_text").isNotNull())
     row_filled = F.max(filled.cast("int")).over(Window.partitionBy(*ROW_KEY))
@@ -75,7 +87,7 @@ def clean_disposition(raw: DataFrame) -> DataFrame:
                     .where(F.col("_row_filled") == 1))
 
 
-def disposition_figures(raw: DataFrame, measures: list[str] | None = None) -> DataFrame:
+def disposition_figures(raw: DataFrame, measures: list[str] | None = None, by_row: bool = False) -> DataFrame:
     """Cleaned disposition cells of the given measures (all cells with a code number if None).
 
     Such a cell has a figure or a code number, so it never belongs to a wholly
@@ -88,7 +100,7 @@ def disposition_figures(raw: DataFrame, measures: list[str] | None = None) -> Da
         cond = F.col("codenumber").isNotNull()
     else:
         cond = strip_apostrophes("figure").isin(*measures)
-    return _cleaned(distinct_cells(raw.select(*_DISPO_COLUMNS).where(cond)))
+    return _cleaned(distinct_cells(raw.select(*_DISPO_COLUMNS).where(cond), by_row))
 
 
 def month_labels(raw_attach: DataFrame) -> DataFrame:

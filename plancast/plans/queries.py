@@ -41,15 +41,26 @@ FLOW_MEASURES = [bal.STOCK, bal.NET_FORECAST, bal.ORDERS_CDD, bal.ORDERS_RDD]
 ALLOCATION_MEASURES = [bal.STOCK, bal.NET_FORECAST, bal.ORDERS_RDD]
 
 
+# Names a table of ``cleaning.store_by_row`` that stands in for the disposition export of the folder.
+DISPOSITION_TABLE_SETTING = "plancast.disposition_table"
+
+
+def _disposition(spark: SparkSession, data_dir: str) -> tuple[DataFrame, bool]:
+    """The raw disposition, and whether it is stored by sheet row."""
+    table = spark.conf.get(DISPOSITION_TABLE_SETTING, None)
+    return (spark.table(table), True) if table else (read_extract(spark, data_dir, DISPO_EXPORT), False)
+
+
 def _figures(spark: SparkSession, data_dir: str, measures: list[str] | None = None) -> DataFrame:
-    return cleaning.disposition_figures(read_extract(spark, data_dir, DISPO_EXPORT), measures)
+    raw, by_row = _disposition(spark, data_dir)
+    return cleaning.disposition_figures(raw, measures, by_row)
 
 
 # ---- disposition ---------------------------------------------------------
 
 def clean_disposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Integer weekly quantities per disposition sheet row, code number and measure."""
-    return cleaning.clean_disposition(read_extract(spark, data_dir, DISPO_EXPORT))
+    return cleaning.clean_disposition(*_disposition(spark, data_dir))
 
 
 def disposition_with_groups(spark: SparkSession, data_dir: str) -> DataFrame:
