@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from plancast.llm import bpe, mixing, packing, quality, secrets
 from plancast.llm.near_duplicates import near_duplicates
 from plancast.llm.queries import table
-from plancast.llm.store import stored
-from plancast.session import checkpoint_path
+from plancast.session import checkpoint_path, stored
 
 # Marks the column that numbers the rows, for the choice among copies.
 ROW = "corpus_pipeline.row"

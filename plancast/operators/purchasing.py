@@ -10,11 +10,12 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plancast.functions.calendar import format_slash_date
-from plancast.functions.text import vendor_number
+from plancast.functions.calendar import format_slash_date, week_start
+from plancast.functions.text import strip_apostrophes, vendor_number
+from plancast.operators.balances import NET_FORECAST, ORDERS_RDD, STOCK, SUPPLY_LP
 
 # Columns of an order file, in file order.
 ORDER_COLUMNS = ["CCN", "MAS_LOC", "REQUEST_DIV", "PLACED_DATE", "REQUESTOR", "VENDOR", "PUR_LOC",
@@ -99,3 +100,41 @@ def purchase_orders(po_lines: DataFrame, vendor_codes: DataFrame, constants: Ord
                 F.lit(BLANK_FIELD).alias("APPLY_SEC_CODE"),
                 F.col("vendor").alias("vendor_name"),
                 "src_file", "src_row"))
+
+
+def listed_vendors(dispo: DataFrame) -> DataFrame:
+    """The vendor name that the raw disposition lists with each code number, the smallest text of several."""
+    return (dispo.where(F.col("codenumber").isNotNull() & F.col("vendor_name").isNotNull())
+            .groupBy(strip_apostrophes("codenumber").alias("codenumber")).agg(F.min("vendor_name").alias("vendor")))
+
+
+def purchase_proposal(cells: DataFrame, requests: DataFrame, vendors: DataFrame, vendor_codes: DataFrame,
+                      first: dt.date, last: dt.date) -> DataFrame:
+    """Orders that keep the stock of each code number at or above zero from week ``first`` to ``last``.
+
+    ``cells`` is the cleaned disposition, ``requests`` the purchase-order lines requested already, ``vendors`` the
+    result of ``listed_vendors``. The balance of a week is the opening stock plus planned receipts and requested
+    orders minus demand, up to and including it. Requests dated before ``first`` count in it; without date or
+    quantity, or for code numbers that ``cells`` lacks, they don't count. A proposal is what the largest shortfall
+    so far grows by, so the proposals of a code number add up to its largest shortfall.
+    """
+    measure, qty = F.col("measure"), F.col("qty")
+    sign = (F.when((measure == STOCK) & (F.col("week_start") == F.lit(first)) | (measure == SUPPLY_LP), qty)
+            .when(measure.isin(NET_FORECAST, ORDERS_RDD), -qty))
+    in_horizon = F.col("week_start").between(F.lit(first), F.lit(last))
+    erp = (cells.where(F.col("codenumber").isNotNull()).groupBy("codenumber", "week_start")
+           .agg(F.sum(sign).cast("double").alias("change"), F.lit(True).alias("listed")))
+    requested = (requests.where(F.col("pr_item").isNotNull() & F.col("reqd_date").isNotNull() & F.col("order_qty").isNotNull())
+                 .groupBy(F.col("pr_item").alias("codenumber"), F.greatest(week_start("reqd_date"), F.lit(first)).alias("week_start"))
+                 .agg(F.sum("order_qty").cast("double").alias("change"), F.lit(False).alias("listed")))
+    code = Window.partitionBy("codenumber")
+    so_far = code.orderBy("week_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = code.orderBy("week_start").rowsBetween(Window.unboundedPreceding, -1)
+    weekly = (erp.unionByName(requested).where(in_horizon).groupBy("codenumber", "week_start")
+              .agg(F.coalesce(F.sum("change"), F.lit(0.0)).alias("change"), F.max("listed").alias("listed")))
+    short = (weekly.withColumns({"listed": F.max("listed").over(code), "short": -F.sum("change").over(so_far)}).where("listed")
+             .withColumn("covered", F.greatest(F.max("short").over(earlier), F.lit(0.0))).where("short > covered"))
+    numbers = vendor_code_lookup(vendor_codes).select("vendor", "vendor_number")
+    return (short.join(vendors, "codenumber", "left").join(numbers, "vendor", "left")
+            .select("vendor", "vendor_number", F.col("codenumber").alias("pr_item"), F.col("week_start").alias("reqd_date"),
+                    (F.col("short") - F.col("covered")).alias("order_qty")))

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from plancast.functions.calendar import add_months
-from plancast.operators import allocation, attach, audit, cleaning, demand, edits, overview, purchasing, receipts, reshape
+from plancast.operators import allocation, attach, audit, build_plan, cleaning, demand, edits, overview, purchasing, receipts, reshape
 from plancast.operators import balances as bal
 from plancast.operators import master as master_ops
 from plancast.operators import supply as sup
@@ -51,7 +51,8 @@ def _disposition(spark: SparkSession, data_dir: str) -> tuple[DataFrame, bool]:
     return (spark.table(table), True) if table else (read_extract(spark, data_dir, DISPO_EXPORT), False)
 
 
-def _figures(spark: SparkSession, data_dir: str, measures: list[str] | None = None) -> DataFrame:
+def disposition_figures(spark: SparkSession, data_dir: str, measures: list[str] | None = None) -> DataFrame:
+    """Cleaned disposition cells of the given measures, by default all that have a code number."""
     raw, by_row = _disposition(spark, data_dir)
     return cleaning.disposition_figures(raw, measures, by_row)
 
@@ -71,7 +72,7 @@ def disposition_with_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def planned_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-zero ERP planned receipts by code number, group and arrival week."""
-    cells = _figures(spark, data_dir, [bal.SUPPLY_LP])
+    cells = disposition_figures(spark, data_dir, [bal.SUPPLY_LP])
     return bal.planned_receipts(bal.disposition_with_groups(
         cells, read_extract(spark, data_dir, GROUP_MASTER)))
 
@@ -79,7 +80,7 @@ def planned_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
 def opening_stock_by_group(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Opening stock of each group from the first disposition week."""
     ctx = planning_context(spark, data_dir, as_of)
-    return bal.opening_stock_by_group(_figures(spark, data_dir, [bal.STOCK]),
+    return bal.opening_stock_by_group(disposition_figures(spark, data_dir, [bal.STOCK]),
                                       read_extract(spark, data_dir, GROUP_MASTER), ctx.as_of)
 
 
@@ -136,7 +137,7 @@ def weekly_flows(spark: SparkSession, data_dir: str, as_of: AsOf = None,
     """Stock, demand and scheduled supply per group row and horizon week."""
     ctx = planning_context(spark, data_dir, as_of)
     master = read_extract(spark, data_dir, GROUP_MASTER)
-    cells = _figures(spark, data_dir, FLOW_MEASURES)
+    cells = disposition_figures(spark, data_dir, FLOW_MEASURES)
     lines = sup.build_supply_schedule(read_extract(spark, data_dir, SUPPLY_PLAN), master,
                                       ctx.as_of)
     return bal.weekly_flows(cells, master, lines, list(ctx.weeks), ctx.as_of, dedupe=dedupe)
@@ -178,29 +179,36 @@ def short_group_components(spark: SparkSession, data_dir: str, as_of: AsOf = Non
 def allocation_demand(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Weekly gross demand per component beside its opening stock rows."""
     ctx = planning_context(spark, data_dir, as_of)
-    return demand.allocation_demand(_figures(spark, data_dir, ALLOCATION_MEASURES),
+    return demand.allocation_demand(disposition_figures(spark, data_dir, ALLOCATION_MEASURES),
                                     read_extract(spark, data_dir, GROUP_MASTER), ctx.as_of)
 
 
 def allocation_proposal(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Each component's opening stock split over its weekly demand, first come, first served."""
     ctx = planning_context(spark, data_dir, as_of)
-    return allocation.allocation_proposal(_figures(spark, data_dir, ALLOCATION_MEASURES),
+    return allocation.allocation_proposal(disposition_figures(spark, data_dir, ALLOCATION_MEASURES),
                                           read_extract(spark, data_dir, GROUP_MASTER), ctx.as_of)
 
 
 def clear_to_build(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Units of each option that the opening stock allows, and the code number that limits them."""
     ctx = planning_context(spark, data_dir, as_of)
-    return allocation.clear_to_build(_figures(spark, data_dir, [bal.STOCK]),
+    return allocation.clear_to_build(disposition_figures(spark, data_dir, [bal.STOCK]),
                                      read_extract(spark, data_dir, GROUP_MASTER), ctx.as_of)
 
 
+def shared_build_plan(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Share of each option's forecast that can be built when scarce stock is shared fairly."""
+    ctx = planning_context(spark, data_dir, as_of)
+    return build_plan.shared_build_plan(clean_option_forecast(spark, data_dir), disposition_figures(spark, data_dir, [bal.STOCK]),
+                                        read_extract(spark, data_dir, GROUP_MASTER), ctx.as_of)
+
+
 def option_demand_vs_erp_forecast(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Monthly need of each code number from the option forecast beside its ERP forecast."""
     ctx = planning_context(spark, data_dir, as_of)
     return allocation.option_demand_vs_erp_forecast(
-        clean_option_forecast(spark, data_dir), _figures(spark, data_dir, [bal.NET_FORECAST]),
+        clean_option_forecast(spark, data_dir), disposition_figures(spark, data_dir, [bal.NET_FORECAST]),
         read_extract(spark, data_dir, GROUP_MASTER), ctx.as_of, ctx.horizon_end)
 
 
@@ -277,7 +285,7 @@ def component_codenumber_lookup(spark: SparkSession, data_dir: str) -> DataFrame
 
 def overview_disposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-measure disposition rows per group, code numbers without a group kept."""
-    return overview.overview_disposition(_figures(spark, data_dir, bal.OVERVIEW_MEASURES),
+    return overview.overview_disposition(disposition_figures(spark, data_dir, bal.OVERVIEW_MEASURES),
                                          read_extract(spark, data_dir, GROUP_MASTER))
 
 
@@ -302,7 +310,7 @@ def disposition_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmapped_disposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Disposition code numbers that no master row maps to a group."""
-    return audit.unmapped_disposition(_figures(spark, data_dir),
+    return audit.unmapped_disposition(disposition_figures(spark, data_dir),
                                       read_extract(spark, data_dir, GROUP_MASTER))
 
 
@@ -414,7 +422,7 @@ def erp_receipts_vs_supplier_plan(spark: SparkSession, data_dir: str, as_of: AsO
     """Planned receipts against confirmed deliveries per group and arrival week."""
     ctx = planning_context(spark, data_dir, as_of)
     return receipts.erp_receipts_vs_supplier_plan(
-        _figures(spark, data_dir, [bal.SUPPLY_LP]), apply_schedule_edits(spark, data_dir, as_of),
+        disposition_figures(spark, data_dir, [bal.SUPPLY_LP]), apply_schedule_edits(spark, data_dir, as_of),
         read_extract(spark, data_dir, GROUP_MASTER), ctx.as_of, ctx.horizon_end)
 
 

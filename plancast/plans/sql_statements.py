@@ -850,3 +850,76 @@ SELECT c.group_code, c.group_description, c.first_short_week, -c.min_balance_19
        NOT r.negative_balance AS requested_covers
 FROM flags c JOIN flags r ON r.group_code = c.group_code AND r.group_description IS NOT DISTINCT FROM c.group_description
 WHERE c.scenario = 'Forecast_confirmed' AND r.scenario = 'Forecast_requested' AND c.negative_balance"""
+
+
+RESCHEDULE_PROPOSAL_SQL = _with(_CALENDAR, _CLEAN_DISPO, _MAPPING, _LINES, _flows(False)) + """
+, needs AS (
+  SELECT group_code, week_start, sum(demand) OVER (PARTITION BY group_code ORDER BY week_start) - stock AS needed
+  FROM (SELECT DISTINCT group_code, week_start, stock, forecast + orders_rdd AS demand FROM flows)
+),
+placed AS (
+  SELECT *, coalesce(sum(qty) OVER (PARTITION BY group_code ORDER BY etd_week, src_file, src_row
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS earlier
+  FROM lines WHERE kind = 'confirmed' AND group_code IS NOT NULL
+),
+judged AS (
+  SELECT *, (SELECT min(n.week_start) FROM needs n WHERE n.group_code = p.group_code AND n.needed > p.earlier) AS need_week
+  FROM placed p WHERE qty > 0
+)
+SELECT group_code, component, supplier, etd_week, qty, need_week, datediff('day', etd_week, need_week) // 7 AS shift_weeks,
+       CASE WHEN need_week < etd_week THEN 'pull_in' WHEN need_week > etd_week THEN 'push_out'
+            WHEN need_week = etd_week OR etd_week > horizon_end THEN 'keep' ELSE 'cancel' END AS action, src_file, src_row
+FROM judged, cal"""
+
+PURCHASE_PROPOSAL_SQL = _with(_CALENDAR, _CLEAN_DISPO) + """
+, changes AS (
+  SELECT codenumber, week_start, CASE WHEN measure IN ('NetForecast', 'CustOrders RDD') THEN -qty ELSE qty END AS change
+  FROM clean_dispo, cal
+  WHERE codenumber IS NOT NULL AND (measure IN ('NetForecast', 'CustOrders RDD', 'Supply LP') OR measure = 'Stock' AND week_start = as_of)
+  UNION ALL
+  SELECT pr_item, greatest(CAST(date_trunc('week', reqd_date) AS DATE), as_of), order_qty FROM po_requests, cal
+  WHERE reqd_date IS NOT NULL AND order_qty IS NOT NULL AND pr_item IN (SELECT codenumber FROM clean_dispo)
+),
+balance AS (
+  SELECT w.codenumber, w.week_start, (SELECT sum(c.change) FROM changes c WHERE c.codenumber = w.codenumber AND c.week_start <= w.week_start) AS balance
+  FROM (SELECT DISTINCT codenumber, week_start FROM changes, cal WHERE week_start <= horizon_end) w
+),
+short AS (
+  SELECT *, coalesce(greatest(-min(balance) OVER (PARTITION BY codenumber ORDER BY week_start
+                                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0), 0) AS covered
+  FROM balance
+),
+vendors AS (SELECT replace(codenumber, '''', '') AS codenumber, min(vendor_name) AS vendor FROM dispo_export GROUP BY ALL)
+SELECT v.vendor, n.vendor_number, s.codenumber AS pr_item, s.week_start AS reqd_date, CAST(-s.balance - s.covered AS DOUBLE) AS order_qty
+FROM short s LEFT JOIN vendors v ON v.codenumber = s.codenumber LEFT JOIN (""" + VENDOR_CODE_LOOKUP_SQL + """) n ON n.vendor = v.vendor
+WHERE -s.balance > s.covered"""
+
+# What the shared build plan starts from: each option's forecast and needed code numbers with their stock.
+OPTION_NEEDS_SQL = _with(_CALENDAR, _CLEAN_DISPO, _USAGE) + """
+, wanted AS (
+  SELECT product_code AS soi, measure, sum(qty) AS forecast_qty FROM option_forecast
+  WHERE contains(period_header, '[') GROUP BY ALL HAVING sum(qty) > 0
+),
+stock AS (
+  SELECT codenumber, sum(qty) AS stock FROM clean_dispo, cal WHERE measure = 'Stock' AND week_start = as_of GROUP BY codenumber
+)
+SELECT w.soi, w.measure, u.codenumber, w.forecast_qty, u.usage, CAST(greatest(coalesce(s.stock, 0), 0) AS DOUBLE) AS stock
+FROM wanted w JOIN option_usage u ON u.soi = w.soi AND u.usage > 0 LEFT JOIN stock s ON s.codenumber = u.codenumber"""
+
+CURRENT_SHORTAGES_SQL = f"""
+WITH figures AS (SELECT DISTINCT group_code, week_start, stock, forecast + orders_rdd AS demand FROM ({WEEKLY_FLOWS_SQL})),
+span AS (SELECT min(week_start) AS first_week, max(week_start) AS last_week FROM figures),
+arrivals AS (
+  SELECT group_code, greatest(coalesce(CAST(date_trunc('week', eta_week) AS DATE), etd_week), first_week) AS week_start, qty
+  FROM ({APPLY_SCHEDULE_EDITS_SQL}), span WHERE kind = 'confirmed'
+),
+balances AS (
+  SELECT group_code, week_start, stock - sum(demand) OVER (PARTITION BY group_code ORDER BY week_start)
+         + coalesce((SELECT sum(qty) FROM arrivals a WHERE a.group_code = f.group_code AND a.week_start <= f.week_start), 0) AS balance
+  FROM figures f
+)
+SELECT group_code, min(balance) FILTER (week_start < first_week + 7 * 19) < 0 AS negative_balance,
+       CAST(min(balance) FILTER (week_start < first_week + 7 * 19) AS DOUBLE) AS min_balance_19,
+       min(week_start) FILTER (balance < 0) AS first_short_week,
+       CAST(max(balance) FILTER (week_start = last_week) AS DOUBLE) AS closing_balance
+FROM balances, span GROUP BY group_code"""

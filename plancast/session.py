@@ -7,8 +7,9 @@ scripts and tests that want the settings the operators are designed for.
 from __future__ import annotations
 
 import os
+import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the operators rely on: adaptive execution re-plans joins from
 # runtime sizes (broadcast only when a side is measured small), coalesces small
@@ -66,11 +67,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
     Streaming progress and lineage cuts are kept there so that they survive the
-    loss of an executor. Raises when the session names none.
+    loss of an executor. Where the session names none, a local session gets a new
+    temporary folder; on a cluster that is an error, since executors would not share it.
     """
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    path = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not path and context.master.startswith("local"):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="plancast-"))
+        path = context.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; streaming jobs and "
                            "lineage cuts need a shared checkpoint folder")
@@ -80,3 +84,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def checkpoint_path(spark: SparkSession, *parts: str) -> str:
     """A path below the checkpoint root."""
     return os.path.join(checkpoint_root(spark), *parts)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, keep it in the shared checkpoint folder and read it from there.
+
+    Spark deletes the files when nothing refers to them any more, if the session asks for that
+    (``spark.cleaner.referenceTracking.cleanCheckpoints``).
+    """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint()
