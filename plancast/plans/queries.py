@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from plancast.functions.calendar import add_months
-from plancast.operators import allocation, attach, audit, build_plan, cleaning, demand, edits, overview, purchasing, receipts, reshape
+from plancast.operators import allocation, attach, attach_forecast, audit, build_plan, cleaning, demand, edits, overview, purchasing, receipts, reshape
 from plancast.operators import balances as bal
 from plancast.operators import master as master_ops
 from plancast.operators import supply as sup
@@ -379,6 +379,16 @@ def attach_rate_backtest(spark: SparkSession, data_dir: str, as_of: AsOf = None)
     return attach.attach_rate_backtest(clean_attach_rates(spark, data_dir), add_months(last, 1 - BACKTEST_MONTHS), last)
 
 
+FORECAST_TEST_MONTHS = 6
+
+
+def attach_rate_forecast(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Expected attach rates from the current month on, and what was expected for the six months before it."""
+    current, months = planning_context(spark, data_dir, as_of).current_month, export_months(spark, data_dir)
+    return attach_forecast.attach_rate_forecast(clean_attach_rates(spark, data_dir), current,
+                                                add_months(current, -FORECAST_TEST_MONTHS), max([current, *months]))
+
+
 def attach_rate_median_approx(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Approximate six-month median attach rate per normalised system and SOI."""
     ctx = planning_context(spark, data_dir, as_of)
