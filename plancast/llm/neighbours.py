@@ -6,6 +6,9 @@ share an axis. Each of a few tables uses a rotation of its own; a query looks at
 ``probes`` axes nearest to it in every table, and all candidates found are ranked by their
 exact cosine.
 
+Tables of one row per axis are the only ones sent to every task; queries, which are repeated
+for each axis that they look at, never are.
+
 Candidates and queries meet in blocks of bounded size, one matrix product each, so no
 table of pairs is built. Of equal vectors the smallest ids are enough to answer every
 query, so large groups of copies don't fill a bucket.
@@ -136,7 +139,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, nearest: int = 5, ta
              .select("id", "vector", "length", "at.table", "at.axis", "at.turn")
              .where((F.col("turn") < probes) | (F.col("table") == 0)))
     met = Window.partitionBy("id", "vector", "table").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
-    probed = (every.join(sizes, ["length", "table", "axis"])
+    probed = (every.join(F.broadcast(sizes), ["length", "table", "axis"])
               .withColumn("met", F.coalesce(F.sum("rows").over(met), F.lit(0)))
               .where((F.col("turn") < probes) | (F.col("met") <= nearest)))
 
@@ -145,7 +148,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, nearest: int = 5, ta
     def blocks(df: DataFrame, name: str) -> DataFrame:
         """Lists of at most about ``BLOCK_ROWS`` vectors of one axis."""
         count = df.groupBy(key).agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
-        return (df.join(count, key).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+        return (df.join(F.broadcast(count), key).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
                 .groupBy(*key, "block").agg(F.collect_list(F.struct("id", "vector")).alias(name)).drop("block"))
 
     found = (blocks(probed, "queries").join(blocks(placed, "rows"), key)
