@@ -43,3 +43,8 @@ def test_scans_read_only_needed_columns(spark, sf001):
     assert "col_a" not in plan and "loaded_at" not in plan
     plan = _plan(Q.clean_disposition(spark, sf001))
     assert "material_description" not in plan and "vendor_name" not in plan
+
+
+def test_cleaning_needs_no_sort_of_all_cells(spark, sf001):
+    for name in ("clean_disposition",):
+        assert "Window" not in _plan(getattr(Q, name)(spark, sf001)), name
