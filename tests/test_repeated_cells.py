@@ -1,6 +1,6 @@
 """Removal of cells that landed more than once, and of blank sheet rows."""
 
-from plancast.operators.cleaning import clean_disposition, distinct_cells
+from plancast.operators.cleaning import clean_attach_rates, clean_disposition, distinct_cells
 
 CELLS = "src_file string, src_row long, col_idx int, codenumber string, figure string, week_label string, qty_text string"
 
@@ -18,3 +18,13 @@ def test_blank_rows_go_whether_repeated_or_not(spark):
     partly = [("a", 3, 1, None, None, "W45.2025", None), ("a", 3, 2, None, None, "W46.2025", "5")]
     found = clean_disposition(spark.createDataFrame(blank + partly + partly[:1], CELLS)).collect()
     assert sorted((r.src_row, str(r.week_start), r.qty) for r in found) == [(3, "2025-11-03", 0), (3, "2025-11-10", 5)]
+
+
+def test_attach_cells_take_what_they_lack_from_their_row(spark):
+    columns = ("src_file string, src_row long, col_idx int, system_submodel string, system_status string, soi_code string, "
+               "soi_sales_text string, soi_status string, av_comment string, measure string, month_header string, rate double")
+    header = " " * 28 + "Nov-FY26"
+    rows = [("a", r, c, system, None, "s", None, None, None, measure, header, 1.0)
+            for r, c, system, measure in ((1, 1, "X1", None), (1, 2, None, "m"), (2, 1, None, "m"), (3, 1, "Y CS", "m"), (3, 2, None, "m"))]
+    found = clean_attach_rates(spark.createDataFrame(rows, columns)).collect()
+    assert [(r.src_row, r.system, r.measure) for r in found] == [(1, "X1", "m")] * 2
