@@ -46,5 +46,9 @@ def test_scans_read_only_needed_columns(spark, sf001):
 
 
 def test_cleaning_needs_no_sort_of_all_cells(spark, sf001):
-    for name in ("clean_disposition",):
+    for name in ("clean_disposition", "clean_attach_rates"):
         assert "Window" not in _plan(getattr(Q, name)(spark, sf001)), name
+
+
+def test_weeks_of_a_sheet_row_are_summed_together(spark, sf001):
+    assert "pivotfirst" not in _plan(Q.disposition_pivot(spark, sf001))
