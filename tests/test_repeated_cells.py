@@ -1,5 +1,6 @@
 """Removal of cells that landed more than once, and of blank sheet rows."""
 
+from plancast.operators import cleaning
 from plancast.operators.cleaning import clean_attach_rates, clean_disposition, distinct_cells
 
 CELLS = "src_file string, src_row long, col_idx int, codenumber string, figure string, week_label string, qty_text string"
@@ -28,3 +29,18 @@ def test_attach_cells_take_what_they_lack_from_their_row(spark):
             for r, c, system, measure in ((1, 1, "X1", None), (1, 2, None, "m"), (2, 1, None, "m"), (3, 1, "Y CS", "m"), (3, 2, None, "m"))]
     found = clean_attach_rates(spark.createDataFrame(rows, columns)).collect()
     assert [(r.src_row, r.system, r.measure) for r in found] == [(1, "X1", "m")] * 2
+
+
+def test_cells_of_rows_without_copies_do_not_move(spark):
+    rows = [("a", r, c, "x", "Stock", "W45.2025", "1") for r in range(1, 201) for c in (1, 2)]
+    cells = distinct_cells(spark.createDataFrame(rows + [rows[7]], CELLS))
+    assert sorted(map(tuple, cells.collect())) == rows
+    plan = cells._jdf.queryExecution().executedPlan().toString()
+    kept, compared = plan.split("Union")[-1].split("hashpartitioning(src_file")
+    assert "BroadcastHashJoin" in kept and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
+def test_more_marks_than_a_task_should_hold_give_the_same_cells(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "MARKS_FOR_EVERY_TASK", 0)
+    test_repeated_cells_count_once_in_rows_of_any_width(spark)
+    test_blank_rows_go_whether_repeated_or_not(spark)
