@@ -1,9 +1,13 @@
 """Removal of cells that landed more than once, and of blank sheet rows."""
 
-from plancast.operators import cleaning
+import datetime as dt
+
+from plancast.operators import attach, cleaning
 from plancast.operators.cleaning import clean_attach_rates, clean_disposition, distinct_cells
 
 CELLS = "src_file string, src_row long, col_idx int, codenumber string, figure string, week_label string, qty_text string"
+ATTACH_CELLS = ("src_file string, src_row long, col_idx int, system_submodel string, system_status string, soi_code string, "
+                "soi_sales_text string, soi_status string, av_comment string, measure string, month_header string, rate double")
 
 
 def test_repeated_cells_count_once_in_rows_of_any_width(spark):
@@ -22,12 +26,10 @@ def test_blank_rows_go_whether_repeated_or_not(spark):
 
 
 def test_attach_cells_take_what_they_lack_from_their_row(spark):
-    columns = ("src_file string, src_row long, col_idx int, system_submodel string, system_status string, soi_code string, "
-               "soi_sales_text string, soi_status string, av_comment string, measure string, month_header string, rate double")
     header = " " * 28 + "Nov-FY26"
     rows = [("a", r, c, system, None, "s", None, None, None, measure, header, 1.0)
             for r, c, system, measure in ((1, 1, "X1", None), (1, 2, None, "m"), (2, 1, None, "m"), (3, 1, "Y CS", "m"), (3, 2, None, "m"))]
-    found = clean_attach_rates(spark.createDataFrame(rows, columns)).collect()
+    found = clean_attach_rates(spark.createDataFrame(rows, ATTACH_CELLS)).collect()
     assert [(r.src_row, r.system, r.measure) for r in found] == [(1, "X1", "m")] * 2
 
 
@@ -44,3 +46,16 @@ def test_more_marks_than_a_task_should_hold_give_the_same_cells(spark, monkeypat
     monkeypatch.setattr(cleaning, "MARKS_FOR_EVERY_TASK", 0)
     test_repeated_cells_count_once_in_rows_of_any_width(spark)
     test_blank_rows_go_whether_repeated_or_not(spark)
+
+
+def test_texts_of_attach_rows_are_gathered_after_an_exchange(spark):
+    header = " " * 28 + "Nov-FY25]"
+    rows = [("a", r, 1, system, None, "s", None, None, None, "Attach Rate As Is", header, 1.0) for r, system in ((1, "X"), (2, None))]
+    rates = clean_attach_rates(spark.createDataFrame(rows, ATTACH_CELLS))
+    start, end = dt.date(2025, 1, 1), dt.date(2025, 11, 1)
+    for found in (rates, attach.forecast_check(rates, end), attach.rolling_attach_stats(rates, start, end),
+                  attach.attach_rate_backtest(rates, start, end)):
+        plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
+        for at, line in enumerate(plan):
+            if "SortAggregate" in line or "ObjectHashAggregate" in line:
+                assert "Exchange" in next(below for below in plan[at:] if "Exchange" in below or "Scan" in below)
